@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.dates import month_start, parse_order_date
 from orderlens.functions.owners import main_owner, owner_rank, split_owners
@@ -140,7 +141,7 @@ def canonical_owner_name(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical_names(names: pd.Series) -> pd.Series:
     return names.map(canonical_owner_name)
 

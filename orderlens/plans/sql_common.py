@@ -67,7 +67,7 @@ clean_orders AS (
 INVOICES_CTE = r"""
 readable_docs AS (
     SELECT doc_id, file_name, received_at, body FROM invoice_docs
-    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
 ),
 invoice_elements AS (
     SELECT d.doc_id, d.file_name, d.received_at, CAST(e.key AS BIGINT) AS position, e.value AS inv

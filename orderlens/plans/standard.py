@@ -247,3 +247,11 @@ pairs AS (SELECT DISTINCT company_name, salesowner FROM owner_rows)
 SELECT c.company_id, p.company_name, p.salesowner
 FROM pairs p JOIN canon c ON p.company_name IS NOT DISTINCT FROM c.company_name
 """
+
+
+COMPANY_ROW_NUMBER_SQL = f"""
+WITH {CLEAN_ORDERS_CTE}
+SELECT company_name, company_id, order_id, CAST(row_number() OVER (PARTITION BY company_name
+    ORDER BY company_id NULLS FIRST, order_id NULLS FIRST) AS INTEGER) AS row_number
+FROM clean_orders
+"""
