@@ -23,6 +23,7 @@ PLAN_MODULES = [
     "invoice_reports",
     "version_reports",
     "quality_reports",
+    "entity_reports",
 ]
 
 ORDERED = {"crate_distribution"}
