@@ -95,3 +95,33 @@ def orders_upsert_by_file(spark: SparkSession, data_dir: str, state_dir: str | N
     state_dir = state_dir or new_work_dir(spark, "current-orders")
     current = merge_order_files(read_crate_orders(spark, data_dir), state_dir)
     return current.select(*[f.name for f in schemas.CRATE_ORDERS.fields])
+
+
+def _sql():
+    from orderlens.plans import standard
+    from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, order_date_sql
+    from orderlens.plans.version_reports import ORDERS_LATEST_VERSION_SQL
+
+    export = f"""
+WITH {CLEAN_ORDERS_CTE}
+SELECT CAST(date_trunc('month', {order_date_sql('date')}) AS DATE) AS order_month, count(*) AS row_count
+FROM clean_orders GROUP BY 1
+"""
+    parts = {
+        "crate_distribution": standard.CRATE_DISTRIBUTION_SQL,
+        "contact_full_name": standard.CONTACT_FULL_NAME_SQL,
+        "contact_address": standard.CONTACT_ADDRESS_SQL,
+        "sales_commissions": standard.SALES_COMMISSIONS_SQL,
+        "company_owners": standard.COMPANY_OWNERS_SQL,
+        "owner_plastic_counts": standard.OWNER_PLASTIC_COUNTS_SQL,
+    }
+    runs = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql.strip()})) AS row_count" for name, sql in parts.items()
+    )
+    return ORDERS_LATEST_VERSION_SQL, export, runs
+
+
+# Reference SQL: the merged table equals the latest version of every order;
+# the export writes every clean row once into its order month; the report
+# run writes each standard report whole.
+ORDERS_UPSERT_BY_FILE_SQL, ORDERS_PARTITIONED_EXPORT_SQL, REPORTS_BATCH_RUN_SQL = _sql()

@@ -24,6 +24,7 @@ PLAN_MODULES = [
     "version_reports",
     "quality_reports",
     "entity_reports",
+    "file_jobs",
 ]
 
 ORDERED = {"crate_distribution"}
