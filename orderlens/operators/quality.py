@@ -60,7 +60,11 @@ def invoices_quarantine(docs: DataFrame, orders: DataFrame) -> DataFrame:
     )
     inv = flatten_invoices(docs, keep=["doc_id"])
     known = orders.select(F.col("order_id").alias("_known_id")).distinct()
-    looked_up = inv.join(known, inv["orderId"] == known["_known_id"], "left")
+    # Only non-NULL ids are looked up, so NULL keys never pile into one shuffle partition.
+    with_id = inv.where(F.col("orderId").isNotNull())
+    looked_up = with_id.join(known, with_id["orderId"] == known["_known_id"], "left").unionByName(
+        inv.where(F.col("orderId").isNull()).withColumn("_known_id", F.lit(None).cast("string"))
+    )
     rules = _rules(
         ("missing_order_id", F.col("orderId").isNull()),
         ("unknown_order", F.col("orderId").isNotNull() & F.col("_known_id").isNull()),

@@ -67,7 +67,10 @@ def merge_order_files(
         latest_versions(chunk).write.mode("overwrite").parquet(os.path.join(log_dir, f"step={s}"))
         files = chunk.select("source_file").distinct().withColumn("step", F.lit(s))
         files.write.mode("overwrite").parquet(os.path.join(progress_dir, f"marker={s}"))
-    current = latest_versions(spark.read.schema(orders.select(*ORDER_COLUMNS).schema).parquet(log_dir))
-    current_dir = os.path.join(state_dir, "current")
-    current.write.mode("overwrite").parquet(current_dir)
+    # The compacted table is named after the last merged step and written
+    # once, so a later run never overwrites a table that may still be read.
+    current_dir = os.path.join(state_dir, "current", f"through={steps[-1] if steps else 'none'}")
+    if not _path_exists(spark, os.path.join(current_dir, "_SUCCESS")):
+        log = spark.read.schema(orders.select(*ORDER_COLUMNS).schema).parquet(log_dir)
+        latest_versions(log).write.mode("overwrite").parquet(current_dir)
     return spark.read.parquet(current_dir).select(*ORDER_COLUMNS)
