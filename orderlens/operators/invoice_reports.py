@@ -92,3 +92,21 @@ def invoices_before_orders(docs: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("received_at").alias("doc_received_at"),
         "order_received_at",
     )
+
+
+def invoice_company_mismatch(docs: DataFrame, latest_orders: DataFrame) -> DataFrame:
+    """Invoices whose companyId differs from the company_id of their order's current version.
+
+    Only invoices and orders that both name a company are compared; the
+    join uses non-NULL order ids only.
+    """
+    inv = flatten_invoices(docs, keep=["doc_id"]).where(F.col("orderId").isNotNull() & F.col("companyId").isNotNull())
+    orders = latest_orders.where(F.col("company_id").isNotNull()).select("order_id", "company_id")
+    joined = inv.join(orders, inv["orderId"] == orders["order_id"], "inner")
+    return joined.where(F.col("companyId") != F.col("company_id")).select(
+        F.col("id").alias("invoice_id"),
+        "orderId",
+        "doc_id",
+        F.col("companyId").alias("invoice_company_id"),
+        F.col("company_id").alias("order_company_id"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import invoice_reports as R
+from orderlens.operators.versions import latest_versions
 from orderlens.plans.loading import load_invoices
 from orderlens.plans.sql_common import INVOICES_CTE, amount_sql
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
@@ -97,3 +98,21 @@ WITH {INVOICES_CTE}, first_seen AS (
 SELECT i.id AS invoice_id, i.orderId, i.doc_id, i.received_at AS doc_received_at, f.order_received_at
 FROM invoices i JOIN first_seen f ON i.orderId = f.order_id WHERE i.received_at < f.order_received_at
 """
+
+
+def invoice_company_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices billed to a company other than the one on their order's current version."""
+    return R.invoice_company_mismatch(read_invoice_docs(spark, data_dir), latest_versions(read_crate_orders(spark, data_dir)))
+
+
+INVOICE_COMPANY_MISMATCH_SQL = f"""
+WITH {INVOICES_CTE},
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, source_file DESC) AS _rn
+        FROM crate_orders) WHERE _rn = 1
+)
+SELECT i.id AS invoice_id, i.orderId, i.doc_id, i.companyId AS invoice_company_id, l.company_id AS order_company_id
+FROM invoices i JOIN latest l ON i.orderId = l.order_id
+WHERE i.companyId IS NOT NULL AND l.company_id IS NOT NULL AND i.companyId <> l.company_id
+"""
