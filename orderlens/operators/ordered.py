@@ -3,26 +3,34 @@
 ``Window.partitionBy(group)`` sends every row of a group to one task, so a
 group holding a third of all rows becomes one huge task. Here the rows are
 instead range-partitioned on (group, order) columns, which splits a large
-group across many tasks. Each task numbers its sorted rows locally (pandas
-over Arrow batches, carrying state across batches), and the few rows that
-start a task are fixed up from a per-task boundary table. That table has
-one row per task, so broadcasting it is bounded by the partition count,
-not by the data.
+group over many tasks. Each task numbers its sorted rows locally (pandas
+over Arrow batches, carrying state across batches). A second, JVM-side
+aggregate over the same partitioning counts each group's rows per task and
+keeps its last value; from that small table a window per group gives, for
+each task, the rows of its first group that precede the task and that
+group's last earlier value. Only the first group of a task can continue
+from earlier tasks, so the table that is finally broadcast has at most one
+row per task: its size is bounded by the partition count, not by the data.
+
+Both passes must see the same task for every row, yet the bounds of a
+range partitioning come from a sample seeded per plan, so two separately
+planned exchanges may cut differently. The range-partitioned rows are
+therefore tagged with their partition id and persisted once; both passes
+read that copy. A lost cached block is rebuilt from the same shuffle output
+(or, if that is lost too, by the same partitioner), so the tags stay valid.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART = "_part"
 LOCAL = "_local"
-HEAD = "_head"
-TAIL = "_tail"
 PREV = "_prev"
 
 
@@ -36,49 +44,32 @@ def _local_pass(group_cols: list[str], value_col: str | None):
     """Number rows within runs of equal group keys and find each row's predecessor."""
 
     def run(batches):
-        part = TaskContext.get().partitionId()
         carry_key = None
         carry_count = 0
         carry_value = None
-        pending = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            keys = pdf[group_cols].reset_index(drop=True)
-            prev_keys = keys.shift(1)
-            starts = ~_same(keys, prev_keys)
-            if carry_key is not None:
-                starts[0] = not _same(keys.iloc[[0]], carry_key)[0]
-            else:
-                starts[0] = True
+            out = pdf.reset_index(drop=True)
+            keys = out[group_cols]
+            starts = ~_same(keys, keys.shift(1))
+            continues = carry_key is not None and bool(_same(keys.iloc[[0]], carry_key)[0])
+            starts[0] = not continues
             run_id = np.cumsum(starts)
-            local = pd.Series(np.ones(len(pdf), dtype=np.int64)).groupby(run_id).cumsum().to_numpy()
-            if carry_key is not None and not starts[0]:
+            local = pd.Series(np.ones(len(out), dtype=np.int64)).groupby(run_id).cumsum().to_numpy()
+            if continues:
                 local[run_id == run_id[0]] += carry_count
-            out = pdf.reset_index(drop=True).copy()
-            out[PART] = part
-            out[LOCAL] = local
-            head = np.zeros(len(pdf), dtype=bool)
-            if pending is None and carry_key is None:
-                head[0] = True
-            out[HEAD] = head
+            out = out.assign(**{LOCAL: local})
             if value_col is not None:
-                values = out[value_col]
-                prev = values.shift(1)
+                prev = out[value_col].shift(1).astype(object)
                 prev[starts] = None
-                if carry_key is not None and not starts[0]:
+                if continues:
                     prev.iloc[0] = carry_value
                 out[PREV] = prev
-            out[TAIL] = False
-            if pending is not None:
-                yield pending
-            pending = out
+                carry_value = out[value_col].iloc[-1]
             carry_key = keys.iloc[[-1]].reset_index(drop=True)
             carry_count = int(local[-1])
-            carry_value = out[value_col].iloc[-1] if value_col is not None else None
-        if pending is not None:
-            pending.loc[pending.index[-1], TAIL] = True
-            yield pending
+            yield out
 
     return run
 
@@ -87,45 +78,36 @@ def _ranged(df: DataFrame, group_cols: list[str], order_cols: list[str], num_par
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return ranged.withColumn(PART, F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _local(df: DataFrame, group_cols, order_cols, value_col, num_partitions) -> DataFrame:
-    fields = list(df.schema.fields) + [
-        T.StructField(PART, T.IntegerType()),
-        T.StructField(LOCAL, T.LongType()),
-        T.StructField(HEAD, T.BooleanType()),
-    ]
+def _local(ranged: DataFrame, group_cols: list[str], value_col: str | None) -> DataFrame:
+    fields = list(ranged.schema.fields) + [T.StructField(LOCAL, T.LongType())]
     if value_col is not None:
-        fields.append(T.StructField(PREV, df.schema[value_col].dataType))
-    fields.append(T.StructField(TAIL, T.BooleanType()))
-    ranged = _ranged(df, group_cols, order_cols, num_partitions)
-    local = ranged.mapInPandas(_local_pass(group_cols, value_col), T.StructType(fields))
-    return local.persist(StorageLevel.MEMORY_AND_DISK)
-
+        fields.append(T.StructField(PREV, ranged.schema[value_col].dataType))
+    return ranged.mapInPandas(_local_pass(group_cols, value_col), T.StructType(fields))
 
-def _match(left: DataFrame, right: DataFrame, group_cols: list[str], rprefix: str):
-    cond = None
-    for c in group_cols:
-        e = left[c].eqNullSafe(right[rprefix + c])
-        cond = e if cond is None else cond & e
-    return cond
 
-
-def _boundaries(local: DataFrame, group_cols: list[str], value_col: str | None) -> DataFrame:
-    """Per task whose first group continues from earlier tasks: rows before it and its predecessor."""
-    heads = local.where(F.col(HEAD)).select(F.col(PART).alias("h_part"), *group_cols)
-    tail_cols = [F.col(PART).alias("t_part"), F.col(LOCAL).alias("t_count")]
-    tail_cols += [F.col(c).alias("t_" + c) for c in group_cols]
+def _carried(ranged: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str | None) -> DataFrame:
+    """Per (task, group) that continues an earlier task: rows before it and the last earlier value."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
     if value_col is not None:
-        tail_cols.append(F.col(value_col).alias("t_value"))
-    tails = local.where(F.col(TAIL)).select(*tail_cols)
-    cond = _match(heads, tails, group_cols, "t_") & (tails["t_part"] < heads["h_part"])
-    joined = heads.join(tails, cond, "inner")
-    aggs = [F.sum("t_count").alias("offset")]
+        aggs.append(F.max_by(F.col(value_col), F.struct(*order_cols)).alias("last_value"))
+    per_task = ranged.groupBy(F.col(PART).alias("b_part"), *group_cols).agg(*aggs)
+    w = Window.partitionBy(*group_cols).orderBy("b_part")
+    earlier = F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    cols = [F.col("b_part"), *[F.col(c).alias("b_" + c) for c in group_cols], earlier.alias("offset")]
     if value_col is not None:
-        aggs.append(F.max_by("t_value", "t_part").alias("carried_prev"))
-    return joined.groupBy("h_part").agg(*aggs)
+        cols.append(F.lag("last_value").over(w).alias("carried_prev"))
+    return per_task.select(*cols).where(F.col("offset").isNotNull())
+
+
+def _match(local: DataFrame, carried: DataFrame, group_cols: list[str]) -> Column:
+    cond = local[PART] == carried["b_part"]
+    for c in group_cols:
+        cond = cond & local[c].eqNullSafe(carried["b_" + c])
+    return cond
 
 
 def number_within_groups(
@@ -140,20 +122,12 @@ def number_within_groups(
     Rows equal in all group and order columns take consecutive numbers in
     any order among themselves.
     """
-    local = _local(df, group_cols, order_cols, None, num_partitions)
-    bounds = _boundaries(local, group_cols, None)
+    ranged = _ranged(df, group_cols, order_cols, num_partitions)
+    local = _local(ranged, group_cols, None)
+    carried = _carried(ranged, group_cols, order_cols, None)
+    joined = local.join(F.broadcast(carried), _match(local, carried, group_cols), "left")
     number = F.col(LOCAL) + F.coalesce(F.col("offset"), F.lit(0))
-    return _spread_offsets(local, bounds, group_cols).select(*df.columns, number.cast("int").alias(out))
-
-
-def _spread_offsets(local: DataFrame, bounds: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Give every row of a task's first group the offset found for the task's head row."""
-    head_keys = local.where(F.col(HEAD)).select(F.col(PART).alias("k_part"), *[F.col(c).alias("k_" + c) for c in group_cols])
-    head_bounds = head_keys.join(bounds, head_keys["k_part"] == bounds["h_part"], "inner").drop("h_part")
-    cond = (local[PART] == head_bounds["k_part"]) & _match(local, head_bounds, group_cols, "k_")
-    joined = local.join(F.broadcast(head_bounds), cond, "left")
-    keep = [c for c in joined.columns if not c.startswith("k_")]
-    return joined.select(*keep)
+    return joined.select(*df.columns, number.cast("int").alias(out))
 
 
 def previous_within_groups(
@@ -165,9 +139,9 @@ def previous_within_groups(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """``lag(value)`` over (partition by group order by order columns), NULLs first."""
-    local = _local(df, group_cols, order_cols, value_col, num_partitions)
-    bounds = _boundaries(local, group_cols, value_col)
-    cond = (local[PART] == bounds["h_part"]) & local[HEAD]
-    joined = local.join(F.broadcast(bounds), cond, "left")
-    prev = F.when(F.col(HEAD), F.col("carried_prev")).otherwise(F.col(PREV))
+    ranged = _ranged(df, group_cols, order_cols, num_partitions)
+    local = _local(ranged, group_cols, value_col)
+    carried = _carried(ranged, group_cols, order_cols, value_col)
+    joined = local.join(F.broadcast(carried), _match(local, carried, group_cols), "left")
+    prev = F.when(F.col(LOCAL) == 1, F.col("carried_prev")).otherwise(F.col(PREV))
     return joined.select(*df.columns, prev.alias(out))
