@@ -37,14 +37,21 @@ def with_contact_array(checked: DataFrame) -> DataFrame:
     return checked.withColumn("contacts", C.parse_contacts("contact_data_2", "right_format"))
 
 
-def clean_orders(orders: DataFrame, keep_unparsed: bool = False, extra: list[str] | None = None) -> DataFrame:
+def clean_orders(
+    orders: DataFrame,
+    keep_unparsed: bool = False,
+    extra: list[str] | None = None,
+    first_contact_only: bool = False,
+) -> DataFrame:
     """Clean order rows with the 13 columns of the clean order table.
 
     A line whose text has the array shape yields one row per element, so an
     empty array or unreadable text yields none (``keep_unparsed=True`` keeps
     one row with placeholder contact fields instead). Any other line yields
-    one row with placeholder contact fields. ``extra`` carries more input
-    columns (such as ``received_at``) after the standard ones.
+    one row with placeholder contact fields. ``first_contact_only=True``
+    keeps only the first contact of a line, so no line is counted twice.
+    ``extra`` carries more input columns (such as ``received_at``) after the
+    standard ones.
     """
     extra = extra or []
     checked = contact_checks(orders, keep=PASS_THROUGH + ["contact_data"] + extra)
@@ -55,6 +62,8 @@ def clean_orders(orders: DataFrame, keep_unparsed: bool = False, extra: list[str
         contacts = F.coalesce(parsed, no_contact)
     else:
         contacts = F.when(F.col("right_format") == 1, parsed).otherwise(no_contact)
+    if first_contact_only:
+        contacts = F.slice(contacts, 1, 1)
     exploded = checked.select(
         *PASS_THROUGH,
         "contact_data_2",

@@ -58,7 +58,8 @@ def run_standard_reports(spark: SparkSession, orders: DataFrame, docs: DataFrame
         for name, report in standard_reports(clean, invoices).items():
             path = os.path.join(out_dir, name)
             write_csv_report(report, path)
-            counts.append((name, spark.read.option("header", "true").csv(path).count()))
+            back = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+            counts.append((name, back.count()))
     finally:
         clean.unpersist()
         invoices.unpersist()

@@ -185,3 +185,21 @@ def test_invoices_flatten_and_unreadable(spark):
     )
     rows = [tuple(r) for r in flatten_invoices(docs).collect()]
     assert sorted(rows, key=str) == sorted([("1", "o1", None, "100", "19"), (" 2 ", None, None, None, None)], key=str)
+
+
+def test_owner_name_variants(spark):
+    # Names are made up for the test: one composed and one decomposed accent,
+    # one with a trailing space, and a different case that must stay apart.
+    df = orders(
+        spark,
+        [
+            {"salesowners": "Jos\u00e9 Ruiz, Ann"},
+            {"salesowners": "Jose\u0301 Ruiz"},
+            {"salesowners": "Ann , ann"},
+        ],
+    )
+    got = {r.canonical_name: (r.variant_count, r.variants) for r in owners.owner_name_variants(df).collect()}
+    assert got == {
+        "Jos\u00e9 Ruiz": (2, "Jose\u0301 Ruiz | Jos\u00e9 Ruiz"),
+        "Ann": (2, "Ann | Ann "),
+    }
