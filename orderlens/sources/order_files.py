@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.sources.tables import spread_small_input
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -35,4 +36,4 @@ def read_order_files(spark: SparkSession, folder: str, with_file_name: bool = Fa
     df = reader.csv(folder)
     if with_file_name:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return df
+    return spread_small_input(df)

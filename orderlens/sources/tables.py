@@ -15,6 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import schemas
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large input has a split per file block and is returned as it is. A
+    small table stored as one row group would otherwise be parsed (contact
+    and invoice JSON) by a single task; a round-robin repartition of such a
+    small input is cheap and lets every core work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -22,12 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_crate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines as delivered, one row per line of an order file."""
-    return spark.read.schema(schemas.CRATE_ORDERS).parquet(table_path(data_dir, "crate_orders"))
+    return spread_small_input(spark.read.schema(schemas.CRATE_ORDERS).parquet(table_path(data_dir, "crate_orders")))
 
 
 def read_invoice_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice documents as delivered, one row per JSON document."""
-    return spark.read.schema(schemas.INVOICE_DOCS).parquet(table_path(data_dir, "invoice_docs"))
+    return spread_small_input(spark.read.schema(schemas.INVOICE_DOCS).parquet(table_path(data_dir, "invoice_docs")))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from orderlens.plans import loading, standard
+from orderlens.sources.tables import spread_small_input
 
 
 def _plan(df) -> str:
@@ -15,9 +16,21 @@ def test_core_reports_stay_in_the_jvm(spark, sf0001):
         assert "Python" not in plan, fn.__name__
 
 
-def test_projections_need_no_shuffle(spark, sf0001):
+def test_projections_need_no_keyed_shuffle(spark, sf0001):
+    # A small input may be spread round-robin over the cores; nothing is
+    # shuffled by key.
     for fn in (loading.orders_clean, standard.contact_full_name, standard.contact_address, standard.contact_format_flags):
-        assert "Exchange" not in _plan(fn(spark, sf0001)), fn.__name__
+        plan = _plan(fn(spark, sf0001))
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan, fn.__name__
+
+
+def test_large_scans_are_not_spread(spark, scratch_dir):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 40000).repartition(cores * 2).write.parquet(scratch_dir + "/many")
+    df = spread_small_input(spark.read.parquet(scratch_dir + "/many"))
+    assert "Exchange" not in _plan(df)
+    small = spread_small_input(spark.range(0, 10).coalesce(1))
+    assert small.rdd.getNumPartitions() == cores
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
