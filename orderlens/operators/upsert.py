@@ -1,15 +1,20 @@
-"""Merge delivered order files into a current-orders table, step by step, resumably.
+"""Merge delivered order files into a current-orders table, in arrival order, resumably.
 
 Files are taken in arrival order and grouped into steps by arrival period
 (a month by default, so the number of steps follows the time span, not the
 data size). A step reduces its files to one line per order (the latest
-version in the step) and appends that to a version log, then records the
-step as done. Keeping the latest of two versions is associative and
-idempotent, so the current table is the latest version per order over the
-log: merging a step twice changes nothing, and a restart resumes after the
-last recorded step. Each step writes only the size of its own files, never
-a rewrite of the whole table; the run ends by compacting the log into the
-current-orders table.
+version within the step) and lands in a version log partitioned by step;
+the step is then recorded as merged. Keeping the latest of two versions is
+associative and idempotent, so the current table is the latest version per
+order over the log: merging a step twice changes nothing, and a restart
+resumes after the last recorded step.
+
+All pending steps are merged by one job (or by jobs of ``steps_per_job``
+steps): one pass over the new files, one shuffle on (step, order id), and a
+log write that replaces only the steps it holds. Progress markers are
+written after that job commits, so a failure leaves those steps pending and
+the rerun overwrites their partitions. The run ends by compacting the log
+into the current-orders table.
 """
 
 from __future__ import annotations
@@ -35,8 +40,32 @@ def completed_steps(spark: SparkSession, state_dir: str) -> set[str]:
     progress = os.path.join(state_dir, "progress")
     if not _path_exists(spark, progress):
         return set()
-    done = spark.read.parquet(progress).select("step").distinct()
-    return {r.step for r in done.collect()}
+    return {r.step for r in spark.read.parquet(progress).select("step").distinct().collect()}
+
+
+def _merge_steps(keyed: DataFrame, steps: list[str], log_dir: str, progress_dir: str) -> None:
+    """Merge the files of ``steps`` into the log, then record them as merged."""
+    # A range on received_at reaches the scan as a pushed filter, so a feed
+    # laid out by arrival is read only where the pending files are.
+    since = F.to_timestamp(F.lit(steps[0]))
+    chunk = keyed.where((F.col("received_at") >= since) & F.col("step").isin(steps))
+    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at", "source_file")]
+    latest = chunk.groupBy("step", "order_id").agg(F.max(F.struct("received_at", "source_file", *others)).alias("v"))
+    rows = latest.select("step", "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
+    (
+        rows.repartition("step")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("step")
+        .parquet(log_dir)
+    )
+    files = chunk.select("step", "source_file").distinct()
+    (
+        files.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("step")
+        .parquet(progress_dir)
+    )
 
 
 def merge_order_files(
@@ -44,6 +73,7 @@ def merge_order_files(
     state_dir: str,
     step: str = "month",
     max_steps: int | None = None,
+    steps_per_job: int | None = None,
 ) -> DataFrame | None:
     """Merge the files of ``orders`` into the table kept in ``state_dir``.
 
@@ -52,21 +82,19 @@ def merge_order_files(
     every step is merged, else None.
     """
     spark = orders.sparkSession
-    step_of = F.date_format("received_at", STEP_FORMATS[step])
-    keyed = orders.withColumn("step", step_of)
+    keyed = orders.withColumn("step", F.date_format("received_at", STEP_FORMATS[step]))
     # One row per arrival period: bounded by the time span, not by the data.
     steps = sorted(r.step for r in keyed.select("step").distinct().collect())
     done = completed_steps(spark, state_dir)
     todo = [s for s in steps if s not in done]
     log_dir = os.path.join(state_dir, "log")
     progress_dir = os.path.join(state_dir, "progress")
-    for i, s in enumerate(todo):
-        if max_steps is not None and i >= max_steps:
-            return None
-        chunk = keyed.where(F.col("step") == s).drop("step")
-        latest_versions(chunk).write.mode("overwrite").parquet(os.path.join(log_dir, f"step={s}"))
-        files = chunk.select("source_file").distinct().withColumn("step", F.lit(s))
-        files.write.mode("overwrite").parquet(os.path.join(progress_dir, f"marker={s}"))
+    limit = len(todo) if max_steps is None else min(max_steps, len(todo))
+    size = steps_per_job or max(limit, 1)
+    for i in range(0, limit, size):
+        _merge_steps(keyed, todo[i : min(i + size, limit)], log_dir, progress_dir)
+    if limit < len(todo):
+        return None
     # The compacted table is named after the last merged step and written
     # once, so a later run never overwrites a table that may still be read.
     current_dir = os.path.join(state_dir, "current", f"through={steps[-1] if steps else 'none'}")

@@ -203,7 +203,7 @@ def weekly_counts_stream(
     The event time is the valid order date; lines without one are ignored.
     The watermark of a batch is the latest event time of all earlier
     batches minus ``delay_days``; a line older than its batch's watermark is
-    dropped. Every batch records its own latest event time and its counts
+    dropped. Every batch records the latest event time so far and its counts
     under its batch id, so a replayed batch sees the same watermark and
     rewrites the same counts.
     """
@@ -215,23 +215,22 @@ def weekly_counts_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            watermark = None
-            try:
-                marks = spark.read.parquet(marks_dir).where(F.col("batch_id") < batch_id)
-                latest = marks.agg(F.max("max_event_date")).first()[0]
-                if latest is not None:
-                    watermark = latest - timedelta(days=delay_days)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+            latest_before = None
+            if batch_id > 0:
+                previous = spark.read.parquet(_batch_dir(marks_dir, batch_id - 1))
+                latest_before = previous.first()["max_event_date"]
+            watermark = None if latest_before is None else latest_before - timedelta(days=delay_days)
             kept = batch if watermark is None else batch.where(F.col("event_date") >= F.lit(watermark))
             counts = kept.groupBy(week_start("event_date").alias("week"), "crate_type").agg(
                 F.count(F.lit(1)).alias("order_count")
             )
             counts.write.mode("overwrite").parquet(_batch_dir(counts_dir, batch_id))
-            batch.agg(F.max("event_date").alias("max_event_date")).write.mode("overwrite").parquet(
-                _batch_dir(marks_dir, batch_id)
+            # The running maximum over this and all earlier batches, so the
+            # next batch reads one row instead of the whole history.
+            running = batch.agg(F.max("event_date").alias("m")).select(
+                F.greatest(F.col("m"), F.lit(latest_before).cast("date")).alias("max_event_date")
             )
+            running.write.mode("overwrite").parquet(_batch_dir(marks_dir, batch_id))
         finally:
             batch.unpersist()
 
