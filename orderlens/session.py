@@ -8,6 +8,7 @@ progress, intermediate tables) goes under the folder the cluster names in
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,11 +41,23 @@ def build_session(app_name: str = "orderlens", master: str | None = None, **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the cluster names none."""
-    value = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; jobs need a shared folder for durable state")
-    return value
+    """The cluster's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir``, else from the checkpoint folder
+    already set on the SparkContext. A local session runs on one machine,
+    whose temporary folder is then the shared folder; on a cluster a missing
+    setting is an error, never a silent machine-local folder.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+    value = value or sc.getCheckpointDir()
+    if value:
+        return value
+    if sc.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="orderlens-")
+        sc.setCheckpointDir(local)
+        return local
+    raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; jobs need a shared folder for durable state")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
