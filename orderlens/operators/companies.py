@@ -49,8 +49,8 @@ def crate_share_by_company(distribution: DataFrame) -> DataFrame:
     return distribution.select("company_name", "crate_type", (F.col("order_count") / total).alias("share"))
 
 
-def _canonical(company_id: str = "company_id") -> tuple:
-    """Aggregates giving the smallest id, or NULL when any id is NULL."""
+def _canonical(company_id: str = "company_id"):
+    """Aggregate expression: the smallest id, or NULL when any id is NULL."""
     has_null = F.max(F.col(company_id).isNull().cast("int"))
     return F.when(has_null == 1, F.lit(None)).otherwise(F.min(company_id))
 

@@ -7,7 +7,6 @@ rows) and is one lazy plan; nothing is cached or collected here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
 from orderlens.operators import cleaning, commissions, companies, contact_reports, owners

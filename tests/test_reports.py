@@ -203,3 +203,28 @@ def test_owner_name_variants(spark):
         "Jos\u00e9 Ruiz": (2, "Jose\u0301 Ruiz | Jos\u00e9 Ruiz"),
         "Ann": (2, "Ann | Ann "),
     }
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from orderlens.plans.loading import load_clean_orders, load_invoices
+
+    clean = load_clean_orders(spark, sf001)
+    invoices = load_invoices(spark, sf001)
+    base = commissions.sales_commissions(commissions.commission_lines(clean, invoices))
+    shuffled = commissions.sales_commissions(
+        commissions.commission_lines(clean.repartition(13, "company_name"), invoices.repartition(3))
+    )
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+    dist = companies.crate_distribution(clean)
+    dist2 = companies.crate_distribution(clean.repartition(17))
+    assert dist.collect() == dist2.collect()
+
+
+def test_crate_counts_sum_to_clean_rows(spark, sf001):
+    from orderlens.plans.loading import load_clean_orders
+
+    clean = load_clean_orders(spark, sf001)
+    total = companies.crate_distribution(clean).groupBy().sum("order_count").first()[0]
+    assert total == clean.count()
+    pivot = companies.crate_mix_pivot(clean).groupBy().sum("plastic_count", "wood_count", "metal_count", "other_count").first()
+    assert sum(pivot) == total
