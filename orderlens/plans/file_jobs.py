@@ -122,7 +122,7 @@ FROM clean_orders GROUP BY 1
     return ORDERS_LATEST_VERSION_SQL, export, runs
 
 
-# Reference SQL: the merged table equals the latest version of every order;
+# SQL of the same results: the merged table equals the latest version of every order;
 # the export writes every clean row once into its order month; the report
 # run writes each standard report whole.
 ORDERS_UPSERT_BY_FILE_SQL, ORDERS_PARTITIONED_EXPORT_SQL, REPORTS_BATCH_RUN_SQL = _sql()

@@ -63,7 +63,7 @@ def test_keep_unparsed_keeps_one_row(spark):
 
 
 def test_direct_full_name_uses_placeholder_for_any_missing_part(spark):
-    # The reference's own cases: every missing part gives the placeholder.
+    # Every missing part gives the placeholder.
     df = spark.createDataFrame(
         [(1, "John", "Doe"), (2, "Ana", None), (3, None, "Ruiz"), (4, None, None)],
         "order_id long, contact_name string, contact_surname string",

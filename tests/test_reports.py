@@ -82,7 +82,7 @@ def test_doubling_invoices_doubles_commissions(spark):
     assert twice == {k: round(2 * v, 2) for k, v in once.items()}
 
 
-def test_company_owners_reference_case(spark):
+def test_company_owners_merge_ids_and_owners(spark):
     df = spark.createDataFrame(
         [(1, "X", "A, B"), (2, "X", "A, C"), (3, "Y", "D"), (4, "Z", "E, F"), (5, "Z", "E, F")],
         "company_id long, company_name string, salesowners string",
