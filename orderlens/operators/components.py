@@ -41,14 +41,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("dst").alias("v")
         ).agg(F.min("c").alias("nc"))
         stepped = labels.join(from_neighbours, "v", "left").select(
-            "v", F.least("c", F.coalesce("nc", "c")).alias("c")
+            "v", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("old")
         )
         parent = stepped.select(F.col("v").alias("c"), F.col("c").alias("pc"))
-        jumped = stepped.join(parent, "c", "left").select("v", F.least("c", F.coalesce("pc", "c")).alias("c"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = stepped.join(parent, "c", "left").select(
+            "v", F.least("c", F.coalesce("pc", "c")).alias("c"), "old"
+        )
+        jumped = jumped.withColumn("changed", F.col("c") != F.col("old")).drop("old").checkpoint()
+        labels = jumped.select("v", "c")
+        if jumped.where("changed").limit(1).count() == 0:
             break
     return labels.select("v", F.col("c").alias("component"))
 
