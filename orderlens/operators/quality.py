@@ -51,13 +51,8 @@ def orders_passing(orders: DataFrame) -> DataFrame:
     return orders.where(F.size(order_line_rules(orders)) == 0)
 
 
-def invoices_quarantine(docs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Unreadable documents, then one row per invoice and failed rule."""
-    unreadable = (
-        parse_documents(docs)
-        .where(~F.col("readable"))
-        .select("doc_id", F.lit(None).cast("string").alias("invoice_id"), F.lit("unreadable_document").alias("rule"))
-    )
+def _invoice_rules(docs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Invoices of readable documents with the array of rules each breaks."""
     inv = flatten_invoices(docs, keep=["doc_id"])
     known = orders.select(F.col("order_id").alias("_known_id")).distinct()
     # Only non-NULL ids are looked up, so NULL keys never pile into one shuffle partition.
@@ -71,10 +66,26 @@ def invoices_quarantine(docs: DataFrame, orders: DataFrame) -> DataFrame:
         ("bad_amount", amount_cents("grossValue").isNull()),
         ("bad_vat", ~F.coalesce(F.col("vat").isin(*VALID_VAT_RATES), F.lit(False))),
     )
-    failing = looked_up.select("doc_id", F.col("id").alias("invoice_id"), F.explode(rules).alias("rule"))
+    return looked_up.withColumn("rules", rules).drop("_known_id")
+
+
+def invoices_quarantine(docs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Unreadable documents, then one row per invoice and failed rule."""
+    unreadable = (
+        parse_documents(docs)
+        .where(~F.col("readable"))
+        .select("doc_id", F.lit(None).cast("string").alias("invoice_id"), F.lit("unreadable_document").alias("rule"))
+    )
+    checked = _invoice_rules(docs, orders)
+    failing = checked.select("doc_id", F.col("id").alias("invoice_id"), F.explode("rules").alias("rule"))
     return unreadable.unionByName(failing)
 
 
+def invoices_passing(docs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Invoices of readable documents that break no rule, unchanged, with their doc_id."""
+    return _invoice_rules(docs, orders).where(F.size("rules") == 0).drop("rules")
+
+
 def found_files(orders: DataFrame, docs: DataFrame) -> DataFrame:
     """Per received file: kind, file_name, rows found (NULL when unreadable), readable."""
     order_files = orders.groupBy("source_file").agg(F.count(F.lit(1)).alias("found_rows"))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import os
+
 from orderlens.operators.cleaning import clean_orders
-from orderlens.operators.invoices import flatten_invoices
+from orderlens.operators.invoices import flatten_invoices, unreadable_documents
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE
+from orderlens.session import new_work_dir
+from orderlens.sources.sinks import write_table
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
 
 
@@ -21,9 +25,15 @@ def load_invoices(spark: SparkSession, data_dir: str, keep: list[str] | None = N
     return flatten_invoices(read_invoice_docs(spark, data_dir), keep=keep)
 
 
-def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean order table: validated, defaulted contact columns, one row per line and contact."""
-    return load_clean_orders(spark, data_dir)
+def orders_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean order table and return it.
+
+    Validated, defaulted contact columns, one row per delivered line and
+    contact. The table goes to ``out_dir``, or to a fresh folder in the
+    shared checkpoint folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "clean-orders")
+    return write_table(load_clean_orders(spark, data_dir), out_dir)
 
 
 ORDERS_CLEAN_SQL = f"""
@@ -34,9 +44,17 @@ FROM clean_orders
 """
 
 
-def invoices_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice table: every element of data.invoices of every readable document."""
-    return load_invoices(spark, data_dir)
+def invoices_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the invoice table and the set-aside unreadable documents; return the invoices.
+
+    Every element of data.invoices of every readable document goes to
+    ``out_dir/invoices``; the doc_id and file_name of documents that are
+    empty or not valid JSON go to ``out_dir/unreadable_documents``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "invoices")
+    docs = read_invoice_docs(spark, data_dir)
+    write_table(unreadable_documents(docs), os.path.join(out_dir, "unreadable_documents"))
+    return write_table(flatten_invoices(docs), os.path.join(out_dir, "invoices"))
 
 
 INVOICES_LOAD_SQL = f"""

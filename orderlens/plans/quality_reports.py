@@ -4,14 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from orderlens.operators import quality
+from orderlens.session import new_work_dir
+from orderlens.sources.sinks import write_table
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE, amount_sql, order_date_sql
 from orderlens.sources.tables import read_crate_orders, read_deliveries, read_invoice_docs
 
 
-def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines set aside with each rule they break."""
-    return quality.orders_quarantine(read_crate_orders(spark, data_dir))
+def orders_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside failing order lines with each rule they break; return the quarantine table.
+
+    The quarantine goes to ``out_dir/quarantine`` and the lines that break no
+    rule, unchanged, to ``out_dir/passed``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "orders-quarantine")
+    orders = read_crate_orders(spark, data_dir)
+    write_table(quality.orders_passing(orders), os.path.join(out_dir, "passed"))
+    return write_table(quality.orders_quarantine(orders), os.path.join(out_dir, "quarantine"))
 
 
 ORDERS_QUARANTINE_SQL = f"""
@@ -28,9 +39,17 @@ SELECT * FROM rules WHERE rule IS NOT NULL
 """
 
 
-def invoices_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable invoice documents and invoices set aside with each rule they break."""
-    return quality.invoices_quarantine(read_invoice_docs(spark, data_dir), read_crate_orders(spark, data_dir))
+def invoices_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside unreadable documents and failing invoices with their rule; return the quarantine table.
+
+    The quarantine goes to ``out_dir/quarantine`` and the invoices of
+    readable documents that break no rule, unchanged, to ``out_dir/passed``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "invoices-quarantine")
+    docs = read_invoice_docs(spark, data_dir)
+    orders = read_crate_orders(spark, data_dir)
+    write_table(quality.invoices_passing(docs, orders), os.path.join(out_dir, "passed"))
+    return write_table(quality.invoices_quarantine(docs, orders), os.path.join(out_dir, "quarantine"))
 
 
 INVOICES_QUARANTINE_SQL = f"""

@@ -23,3 +23,9 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` (replacing it) and return the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -121,3 +121,29 @@ def test_file_merge_resumes_and_matches_latest(spark, scratch_dir):
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
     assert again.exceptAll(expected).count() == 0
     assert current.select(F.countDistinct("order_id")).first()[0] == 5
+
+
+def test_loading_and_quarantine_jobs_write_their_tables(spark, sf0001, scratch_dir):
+    from orderlens.plans import loading, quality_reports
+    from orderlens.sources.tables import read_crate_orders, read_invoice_docs
+
+    out = os.path.join(scratch_dir, "orders_q")
+    quarantined = quality_reports.orders_quarantine(spark, sf0001, out)
+    passed = spark.read.parquet(os.path.join(out, "passed"))
+    raw = read_crate_orders(spark, sf0001)
+    failing_lines = quarantined.select("order_id", "source_file", "received_at").distinct().count()
+    assert passed.count() + raw.join(
+        quarantined.select("order_id", "source_file", "received_at").distinct(), ["order_id", "source_file", "received_at"], "left_semi"
+    ).count() == raw.count()
+    assert failing_lines > 0
+
+    inv_out = os.path.join(scratch_dir, "inv")
+    invoices = loading.invoices_load(spark, sf0001, inv_out)
+    unreadable = spark.read.parquet(os.path.join(inv_out, "unreadable_documents"))
+    assert unreadable.columns == ["doc_id", "file_name"]
+    docs = read_invoice_docs(spark, sf0001)
+    assert invoices.count() > 0 and unreadable.count() < docs.count()
+
+    clean_out = os.path.join(scratch_dir, "clean")
+    clean = loading.orders_clean(spark, sf0001, clean_out)
+    assert spark.read.parquet(clean_out).count() == clean.count()

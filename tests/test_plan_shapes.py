@@ -19,7 +19,7 @@ def test_core_reports_stay_in_the_jvm(spark, sf0001):
 def test_projections_need_no_keyed_shuffle(spark, sf0001):
     # A small input may be spread round-robin over the cores; nothing is
     # shuffled by key.
-    for fn in (loading.orders_clean, standard.contact_full_name, standard.contact_address, standard.contact_format_flags):
+    for fn in (loading.load_clean_orders, standard.contact_full_name, standard.contact_address, standard.contact_format_flags):
         plan = _plan(fn(spark, sf0001))
         assert "hashpartitioning" not in plan and "rangepartitioning" not in plan, fn.__name__
 
