@@ -37,9 +37,13 @@ def flatten_invoices(docs: DataFrame, keep: list[str] | None = None, with_positi
     named in ``keep``, then ``position`` (0-based index in the document) when
     ``with_position`` is set.
     """
+    return flatten_parsed(parse_documents(docs), keep, with_position)
+
+
+def flatten_parsed(parsed: DataFrame, keep: list[str] | None = None, with_position: bool = False) -> DataFrame:
+    """:func:`flatten_invoices` for documents already passed through :func:`parse_documents`."""
     keep = keep or []
-    parsed = parse_documents(docs).where(F.col("readable"))
-    exploded = parsed.select(
+    exploded = parsed.where(F.col("readable")).select(
         *keep,
         F.posexplode(F.col("document.data.invoices")).alias("position", "invoice"),
     )
@@ -57,6 +61,6 @@ def with_amount(invoices: DataFrame) -> DataFrame:
 def invoice_counts(docs: DataFrame) -> DataFrame:
     """Per document: readable flag and number of invoices (NULL if unreadable)."""
     parsed = parse_documents(docs)
-    count = F.when(F.col("readable"), F.coalesce(F.size(F.col("document.data.invoices")), F.lit(0)))
-    count = F.when(count < 0, F.lit(0)).otherwise(count)
+    invoices = F.col("document.data.invoices")
+    count = F.when(F.col("readable"), F.when(invoices.isNull(), F.lit(0)).otherwise(F.size(invoices)))
     return parsed.select("doc_id", "file_name", "readable", count.cast("int").alias("invoice_count"))

@@ -43,11 +43,11 @@ def completed_steps(spark: SparkSession, state_dir: str) -> set[str]:
     return {r.step for r in spark.read.parquet(progress).select("step").distinct().collect()}
 
 
-def _merge_steps(keyed: DataFrame, steps: list[str], log_dir: str, progress_dir: str) -> None:
+def _merge_steps(keyed: DataFrame, steps: list[str], step_format: str, log_dir: str, progress_dir: str) -> None:
     """Merge the files of ``steps`` into the log, then record them as merged."""
     # A range on received_at reaches the scan as a pushed filter, so a feed
     # laid out by arrival is read only where the pending files are.
-    since = F.to_timestamp(F.lit(steps[0]))
+    since = F.to_timestamp_ntz(F.lit(steps[0]), F.lit(step_format))
     chunk = keyed.where((F.col("received_at") >= since) & F.col("step").isin(steps))
     others = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at", "source_file")]
     latest = chunk.groupBy("step", "order_id").agg(F.max(F.struct("received_at", "source_file", *others)).alias("v"))
@@ -92,7 +92,7 @@ def merge_order_files(
     limit = len(todo) if max_steps is None else min(max_steps, len(todo))
     size = steps_per_job or max(limit, 1)
     for i in range(0, limit, size):
-        _merge_steps(keyed, todo[i : min(i + size, limit)], log_dir, progress_dir)
+        _merge_steps(keyed, todo[i : min(i + size, limit)], STEP_FORMATS[step], log_dir, progress_dir)
     if limit < len(todo):
         return None
     # The compacted table is named after the last merged step and written

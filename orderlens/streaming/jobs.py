@@ -21,10 +21,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens import schemas
 from orderlens.functions.dates import parse_order_date, week_start
-from orderlens.operators.cleaning import clean_orders
 from orderlens.functions.money import amount_cents, commission_euros
 from orderlens.functions.owners import owner_rank, split_owners
-from orderlens.operators.invoices import flatten_invoices, parse_documents
+from orderlens.operators.cleaning import clean_orders
+from orderlens.operators.invoices import flatten_invoices, flatten_parsed, parse_documents
 from orderlens.operators.versions import ORDER_COLUMNS
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -69,7 +69,7 @@ def invoices_stream(docs: DataFrame, out_dir: str, checkpoint_dir: str, trigger:
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            invoices = flatten_invoices(parsed.drop("document", "readable"))
+            invoices = flatten_parsed(parsed)
             invoices.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "invoices"), batch_id))
             bad = parsed.where(~F.col("readable")).select("doc_id", "file_name", "received_at")
             bad.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "unreadable"), batch_id))
