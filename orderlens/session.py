@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings every job relies on; the cluster may override sizes.
 JOB_SETTINGS = {
+    # Batch jobs need no web page; stage and task times go to the event log.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
