@@ -11,13 +11,10 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens import schemas
 from orderlens.functions.dates import parse_order_date, week_start
@@ -88,40 +85,40 @@ def read_stream_invoices(spark, out_dir: str) -> DataFrame:
 
 # First arrival of each order ---------------------------------------------------
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_line(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "source_file"], kind="stable").head(1)
-    state.update((True,))
-    yield first[ORDER_COLUMNS]
-
 
 def first_arrivals_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass on only the first line of each order id; later repeats and corrections are dropped.
 
-    The state per order id is one flag in the state store, checkpointed with
-    the query. Within a micro-batch the earliest (received_at, source_file)
-    wins, so the result does not depend on how arrivals are grouped into
-    batches as long as they are read in arrival order.
+    A streaming aggregation keeps, per order id, its earliest line by
+    (received_at, source_file) and the first and last micro-batch time at
+    which the order was seen (``current_timestamp()`` is fixed per batch and
+    replayed unchanged after a restart). In update mode a batch emits every
+    order it touched; the orders whose first and last batch time are equal
+    were seen for the first time in this batch, and only their earliest line
+    is written, under the batch id.
     """
-    firsts = lines.groupBy("order_id").applyInPandasWithState(
-        _first_line, schemas.CRATE_ORDERS, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        firsts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
+    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at", "source_file")]
+    seen = lines.withColumn("_batch_time", F.current_timestamp())
+    firsts = seen.groupBy("order_id").agg(
+        F.min(F.struct("received_at", "source_file", *others)).alias("first"),
+        F.min("_batch_time").alias("first_batch"),
+        F.max("_batch_time").alias("last_batch"),
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        rows = new.select("order_id", *[F.col(f"first.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
+        rows.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)
 
 
+def read_first_arrivals(spark, out_dir: str) -> DataFrame:
+    """First lines written by :func:`first_arrivals_stream`."""
+    return spark.read.parquet(out_dir).select(*ORDER_COLUMNS)
+
+
 # Running crate counts ---------------------------------------------------------
 
 

@@ -83,7 +83,7 @@ def test_clean_orders_stream(spark, scratch_dir):
 
 def test_first_arrivals_stream(spark, scratch_dir):
     frames, out = _run_in_two_phases(spark, scratch_dir, jobs.first_arrivals_stream, 2)
-    got = spark.read.schema(schemas.CRATE_ORDERS).parquet(out)
+    got = jobs.read_first_arrivals(spark, out)
     assert _same(got, first_arrivals(_all_orders(spark, frames)))
 
 
