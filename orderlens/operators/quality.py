@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.contacts import BAD_FORMAT, reject_reason, repair_quotes
 from orderlens.functions.dates import days_late, month_start, parse_order_date
 from orderlens.functions.money import amount_cents
-from orderlens.operators.invoices import flatten_invoices, invoice_counts, parse_documents
+from orderlens.operators.invoices import flatten_parsed, invoice_counts, parse_documents
 
 VALID_CRATE_TYPES = ("Plastic", "Wood", "Metal")
 VALID_VAT_RATES = ("0", "19", "21", "34")
@@ -40,20 +40,34 @@ def order_line_rules(orders: DataFrame) -> F.Column:
     )
 
 
+def flag_order_lines(orders: DataFrame) -> DataFrame:
+    """Order lines with ``rules``, the array of the rules each breaks."""
+    return orders.withColumn("rules", order_line_rules(orders))
+
+
+def quarantined_lines(flagged: DataFrame) -> DataFrame:
+    """One row per flagged line and failed rule."""
+    return flagged.select("order_id", "source_file", "received_at", F.explode("rules").alias("rule"))
+
+
+def passed_lines(flagged: DataFrame) -> DataFrame:
+    """Flagged lines that break no rule, without the flag."""
+    return flagged.where(F.size("rules") == 0).drop("rules")
+
+
 def orders_quarantine(orders: DataFrame) -> DataFrame:
     """One row per order line and failed rule."""
-    flagged = orders.select("order_id", "source_file", "received_at", order_line_rules(orders).alias("rules"))
-    return flagged.select("order_id", "source_file", "received_at", F.explode("rules").alias("rule"))
+    return quarantined_lines(flag_order_lines(orders))
 
 
 def orders_passing(orders: DataFrame) -> DataFrame:
     """Order lines that break no rule, unchanged."""
-    return orders.where(F.size(order_line_rules(orders)) == 0)
+    return passed_lines(flag_order_lines(orders))
 
 
-def _invoice_rules(docs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Invoices of readable documents with the array of rules each breaks."""
-    inv = flatten_invoices(docs, keep=["doc_id"])
+def check_invoices(parsed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Invoices of readable (already parsed) documents with ``rules``, the rules each breaks."""
+    inv = flatten_parsed(parsed, keep=["doc_id"])
     known = orders.select(F.col("order_id").alias("_known_id")).distinct()
     # Only non-NULL ids are looked up, so NULL keys never pile into one shuffle partition.
     with_id = inv.where(F.col("orderId").isNotNull())
@@ -69,21 +83,32 @@ def _invoice_rules(docs: DataFrame, orders: DataFrame) -> DataFrame:
     return looked_up.withColumn("rules", rules).drop("_known_id")
 
 
+def unreadable_rows(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of the documents that are empty or not one valid JSON object."""
+    return parsed.where(~F.col("readable")).select(
+        "doc_id", F.lit(None).cast("string").alias("invoice_id"), F.lit("unreadable_document").alias("rule")
+    )
+
+
+def failed_invoices(checked: DataFrame) -> DataFrame:
+    """One row per checked invoice and failed rule."""
+    return checked.select("doc_id", F.col("id").alias("invoice_id"), F.explode("rules").alias("rule"))
+
+
+def passed_invoices(checked: DataFrame) -> DataFrame:
+    """Checked invoices that break no rule, unchanged, with their doc_id."""
+    return checked.where(F.size("rules") == 0).drop("rules")
+
+
 def invoices_quarantine(docs: DataFrame, orders: DataFrame) -> DataFrame:
     """Unreadable documents, then one row per invoice and failed rule."""
-    unreadable = (
-        parse_documents(docs)
-        .where(~F.col("readable"))
-        .select("doc_id", F.lit(None).cast("string").alias("invoice_id"), F.lit("unreadable_document").alias("rule"))
-    )
-    checked = _invoice_rules(docs, orders)
-    failing = checked.select("doc_id", F.col("id").alias("invoice_id"), F.explode("rules").alias("rule"))
-    return unreadable.unionByName(failing)
+    parsed = parse_documents(docs)
+    return unreadable_rows(parsed).unionByName(failed_invoices(check_invoices(parsed, orders)))
 
 
 def invoices_passing(docs: DataFrame, orders: DataFrame) -> DataFrame:
     """Invoices of readable documents that break no rule, unchanged, with their doc_id."""
-    return _invoice_rules(docs, orders).where(F.size("rules") == 0).drop("rules")
+    return passed_invoices(check_invoices(parse_documents(docs), orders))
 
 
 def found_files(orders: DataFrame, docs: DataFrame) -> DataFrame:

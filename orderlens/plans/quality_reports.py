@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import os
 
+from pyspark import StorageLevel
+
 from orderlens.operators import quality
+from orderlens.operators.invoices import parse_documents
 from orderlens.session import new_work_dir
 from orderlens.sources.sinks import write_table
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE, amount_sql, order_date_sql
@@ -20,9 +23,13 @@ def orders_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     rule, unchanged, to ``out_dir/passed``.
     """
     out_dir = out_dir or new_work_dir(spark, "orders-quarantine")
-    orders = read_crate_orders(spark, data_dir)
-    write_table(quality.orders_passing(orders), os.path.join(out_dir, "passed"))
-    return write_table(quality.orders_quarantine(orders), os.path.join(out_dir, "quarantine"))
+    # The rules are evaluated once; both outputs come from the flagged lines.
+    flagged = quality.flag_order_lines(read_crate_orders(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(quality.passed_lines(flagged), os.path.join(out_dir, "passed"))
+        return write_table(quality.quarantined_lines(flagged), os.path.join(out_dir, "quarantine"))
+    finally:
+        flagged.unpersist()
 
 
 ORDERS_QUARANTINE_SQL = f"""
@@ -48,8 +55,18 @@ def invoices_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "invoices-quarantine")
     docs = read_invoice_docs(spark, data_dir)
     orders = read_crate_orders(spark, data_dir)
-    write_table(quality.invoices_passing(docs, orders), os.path.join(out_dir, "passed"))
-    return write_table(quality.invoices_quarantine(docs, orders), os.path.join(out_dir, "quarantine"))
+    # Documents are parsed and invoices checked once; both outputs come from that.
+    parsed = parse_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = quality.check_invoices(parsed, orders).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(quality.passed_invoices(checked), os.path.join(out_dir, "passed"))
+            quarantine = quality.unreadable_rows(parsed).unionByName(quality.failed_invoices(checked))
+            return write_table(quarantine, os.path.join(out_dir, "quarantine"))
+        finally:
+            checked.unpersist()
+    finally:
+        parsed.unpersist()
 
 
 INVOICES_QUARANTINE_SQL = f"""
