@@ -18,10 +18,22 @@ from orderlens.functions.money import amount_cents
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
 
 
+# A JSON object text starts with '{' and ends with '}', apart from white space.
+OBJECT_SHAPE_PATTERN = r"(?s)^\s*\{.*\}\s*$"
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``document`` (the parsed envelope) and ``readable`` to each document."""
+    """Add ``document`` (the parsed envelope) and ``readable`` to each document.
+
+    The JSON reader stops after the first complete value, so text after the
+    object would go unnoticed; the shape check rejects it.
+    """
     parsed = docs.withColumn("document", F.from_json(F.col(body), schemas.INVOICE_DOCUMENT, PARSE_OPTIONS))
-    readable = F.col("document").isNotNull() & F.col(f"document.{schemas.CORRUPT_COLUMN}").isNull()
+    readable = (
+        F.col("document").isNotNull()
+        & F.col(f"document.{schemas.CORRUPT_COLUMN}").isNull()
+        & F.coalesce(F.col(body).rlike(OBJECT_SHAPE_PATTERN), F.lit(False))
+    )
     return parsed.withColumn("readable", readable)
 
 
