@@ -53,7 +53,7 @@ def _merge_steps(keyed: DataFrame, steps: list[str], step_format: str, log_dir:
     latest = chunk.groupBy("step", "order_id").agg(F.max(F.struct("received_at", "source_file", *others)).alias("v"))
     rows = latest.select("step", "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
     (
-        rows.repartition("step")
+        rows.repartitionByRange("step", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("step")

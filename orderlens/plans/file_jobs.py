@@ -79,7 +79,9 @@ def export_clean_orders(spark: SparkSession, orders: DataFrame, out_dir: str) ->
     only the months it writes.
     """
     clean = clean_orders(orders).withColumn("order_month", month_start(parse_order_date("date")))
-    write_partitioned_parquet(clean.repartition("order_month"), out_dir, ["order_month"])
+    # Range partitioning on (month, order id) keeps each task on one or two
+    # months while splitting a large month over many tasks and files.
+    write_partitioned_parquet(clean.repartitionByRange("order_month", "order_id"), out_dir, ["order_month"])
     schema = clean.schema
     written = spark.read.schema(schema).parquet(out_dir)
     return written.groupBy("order_month").agg(F.count(F.lit(1)).alias("row_count"))
