@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 import os
 
-from orderlens.operators.cleaning import clean_orders
-from orderlens.operators.invoices import flatten_invoices, unreadable_documents
+from orderlens.operators.cleaning import clean_orders, contact_checks, with_contact_array
+from orderlens.operators.invoices import flatten_invoices, invoice_counts, unreadable_documents
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE
 from orderlens.session import new_work_dir
 from orderlens.sources.sinks import write_table
@@ -63,21 +63,28 @@ SELECT id, orderId, companyId, grossValue, vat FROM invoices
 """
 
 
+def _stages(counts: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
+    """Turn one row of counts into one (stage, row_count) row per named count."""
+    rows = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(c).cast("long").alias("row_count")) for stage, c in names])
+    return counts.select(F.inline(rows))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each load stage: raw lines, clean rows, documents, invoices."""
-    raw = read_crate_orders(spark, data_dir)
-    docs = read_invoice_docs(spark, data_dir)
-    stages = [
-        ("orders_raw", raw),
-        ("orders_clean", clean_orders(raw)),
-        ("invoice_documents", docs),
-        ("invoices", flatten_invoices(docs)),
-    ]
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Row counts at each load stage: raw lines, clean rows, documents, invoices.
+
+    Each feed is scanned once: a line contributes the number of clean rows it
+    becomes (contacts of a readable array, one for any other line) and a
+    document the number of invoices it holds, so no row is exploded just to
+    be counted.
+    """
+    lines = with_contact_array(contact_checks(read_crate_orders(spark, data_dir), keep=["contact_data"]))
+    clean_rows = F.when(F.col("right_format") == 1, F.coalesce(F.size("contacts"), F.lit(0))).otherwise(F.lit(1))
+    order_counts = lines.agg(F.count(F.lit(1)).alias("raw"), F.sum(clean_rows).alias("clean"))
+    docs = invoice_counts(read_invoice_docs(spark, data_dir))
+    doc_counts = docs.agg(F.count(F.lit(1)).alias("docs"), F.sum(F.coalesce("invoice_count", F.lit(0))).alias("invoices"))
+    return _stages(order_counts, [("orders_raw", "raw"), ("orders_clean", "clean")]).unionByName(
+        _stages(doc_counts, [("invoice_documents", "docs"), ("invoices", "invoices")])
+    )
 
 
 LOAD_AUDIT_SQL = f"""
