@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import os
-
 from orderlens.operators.cleaning import clean_orders, contact_checks, with_contact_array
-from orderlens.operators.invoices import flatten_invoices, invoice_counts, unreadable_documents
+from orderlens.operators.invoices import flatten_invoices, flatten_parsed, invoice_counts, parse_documents
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE
 from orderlens.session import new_work_dir
 from orderlens.sources.sinks import write_table
@@ -52,9 +53,14 @@ def invoices_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     empty or not valid JSON go to ``out_dir/unreadable_documents``.
     """
     out_dir = out_dir or new_work_dir(spark, "invoices")
-    docs = read_invoice_docs(spark, data_dir)
-    write_table(unreadable_documents(docs), os.path.join(out_dir, "unreadable_documents"))
-    return write_table(flatten_invoices(docs), os.path.join(out_dir, "invoices"))
+    # Documents are parsed once; both tables come from the parsed copy.
+    parsed = parse_documents(read_invoice_docs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unreadable = parsed.where(~F.col("readable")).select("doc_id", "file_name")
+        write_table(unreadable, os.path.join(out_dir, "unreadable_documents"))
+        return write_table(flatten_parsed(parsed), os.path.join(out_dir, "invoices"))
+    finally:
+        parsed.unpersist()
 
 
 INVOICES_LOAD_SQL = f"""
