@@ -14,9 +14,16 @@ from orderlens.session import new_work_dir
 from orderlens.sources.tables import read_crate_orders
 
 
-def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current line of every order: the one from the latest delivered file."""
-    return latest_versions(read_crate_orders(spark, data_dir))
+def orders_latest_version(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The current line of every order, kept as a table upserted by order id.
+
+    Delivered lines are merged into the current-orders table in ``state_dir``
+    (a fresh folder in the shared checkpoint folder by default): new orders
+    are inserted, a later delivery replaces an older one, and an older
+    re-delivery never overwrites a newer line.
+    """
+    state_dir = state_dir or new_work_dir(spark, "latest-orders")
+    return merge_order_files(read_crate_orders(spark, data_dir), state_dir)
 
 
 ORDERS_LATEST_VERSION_SQL = f"""
