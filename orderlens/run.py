@@ -4,7 +4,8 @@
 
 The data folder holds the feeds as Parquet tables (crate_orders,
 invoice_docs, deliveries). Queries are the functions of the modules in
-``orderlens.plans`` that take (spark, data_dir); ``--list`` prints them.
+``orderlens.plans`` that take (spark, data_dir); ``--list`` prints them with
+the first line of their description.
 """
 
 from __future__ import annotations
@@ -42,8 +43,10 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     queries = available_queries()
     if args.list:
+        width = max(len(n) for n in queries)
         for name in sorted(queries):
-            print(name)
+            summary = (queries[name].__doc__ or "").strip().splitlines()[0] if queries[name].__doc__ else ""
+            print(f"{name:<{width}}  {summary}")
         return
     if not (args.data and args.query and args.out):
         parser.error("--data, --query and --out are required")
