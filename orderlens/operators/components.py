@@ -1,57 +1,62 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among a vertex and its neighbours, with pointer jumping (a vertex adopts
-its label's label) so long chains collapse in few rounds. Every round is a
-join and an aggregation over the edge list; its labels are checkpointed to
-the shared checkpoint folder, which cuts the lineage and keeps a lost
-executor from replaying earlier rounds. The loop stops when no label
-changes. The final label of a vertex is the smallest vertex of its
-component.
+Every vertex carries a label, at first its own id. A round offers each edge's
+label to the neighbour and to the vertex that the neighbour's label names, takes
+the smallest offer, and then replaces each label by its label's label. Labels
+thus move over doubling distances, and a chain of n vertices needs about log n
+rounds. The loop ends when a round changes nothing; the label is then the
+smallest vertex of the component.
+
+Each round is written to the shared folder, which cuts the lineage, so that a
+lost executor replays one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import shared_dir
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the cluster's shared folder when none is set yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
+from orderlens.session import stored
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label of every vertex.
 
     ``vertices`` has one column ``v``; ``edges`` has columns ``src`` and
-    ``dst`` (either direction is enough). Returns ``v``, ``component``.
+    ``dst`` (either direction is enough, both ends must be vertices). Returns
+    ``v``, ``component``.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("c")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("v", "src"), "src").groupBy(
-            F.col("dst").alias("v")
-        ).agg(F.min("c").alias("nc"))
-        stepped = labels.join(from_neighbours, "v", "left").select(
-            "v", F.least("c", F.coalesce("nc", "c")).alias("c"), F.col("c").alias("old")
-        )
-        parent = stepped.select(F.col("v").alias("c"), F.col("c").alias("pc"))
-        jumped = stepped.join(parent, "c", "left").select(
-            "v", F.least("c", F.coalesce("pc", "c")).alias("c"), "old"
-        )
-        jumped = jumped.withColumn("changed", F.col("c") != F.col("old")).drop("old").checkpoint()
-        labels = jumped.select("v", "c")
-        if jumped.where("changed").limit(1).count() == 0:
-            break
-    return labels.select("v", F.col("c").alias("component"))
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    linked = stored(
+        edges.where(F.col("src") != F.col("dst")).select(F.inline(ends)).distinct(), "component-edges"
+    )
+    labels = linked.select(F.col("src").alias("v"), F.col("src").alias("c")).distinct()
+    changed = linked.limit(1).count() > 0
+    while changed:
+        labels = stored(_round(linked, labels), "component-labels")
+        changed = labels.where("changed").limit(1).count() > 0
+        labels = labels.select("v", "c")
+    found = labels.where(F.col("c") != F.col("v"))
+    return vertices.select("v").distinct().join(found, "v", "left").select("v", F.coalesce("c", "v").alias("component"))
+
+
+def _round(linked: DataFrame, labels: DataFrame) -> DataFrame:
+    source = labels.select(F.col("v").alias("src"), F.col("c").alias("offer"))
+    target = labels.select(F.col("v").alias("dst"), F.col("c").alias("held"))
+    offers = (
+        linked.join(source, "src")
+        .groupBy("dst")
+        .agg(F.min("offer").alias("offer"))
+        .join(target, "dst")
+        .where(F.col("offer") < F.col("held"))
+        .select(F.explode(F.array("dst", "held")).alias("v"), "offer")
+        .groupBy("v")
+        .agg(F.min("offer").alias("offer"))
+    )
+    stepped = labels.join(offers, "v", "left").select("v", F.coalesce("offer", "c").alias("n"), "c")
+    stepped = stepped.select("v", F.least("n", "c").alias("n"), "c")
+    parent = stepped.select(F.col("v").alias("n"), F.col("n").alias("up"))
+    return stepped.join(parent, "n").select("v", F.col("up").alias("c"), (F.col("up") != F.col("c")).alias("changed"))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
