@@ -32,6 +32,8 @@ DIMENSIONS = 32
 INDEX_ENTRIES = 4
 # Mean and spread of the token vectors, and spread of the steps between them.
 FEATURES = 3 * DIMENSIONS
+# Tokens whose vectors are in memory at once.
+TOKENS = 1 << 13
 # The network is fitted on about so many labelled documents, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 KEEP_SCORE = 0.7
@@ -84,21 +86,21 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
     sums = parts.groupBy("word").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
     vectors = np.zeros((ROWS, DIMENSIONS))
     vectors[sums["word"].to_numpy(np.int64)] = sums[names].to_numpy()
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def _pool(tokens: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """Features of each text from its token vectors; ``text`` is sorted."""
-    counts = np.bincount(text, minlength=texts)
-    filled = np.flatnonzero(counts)
-    if not len(filled):
-        return np.zeros((texts, FEATURES))
-    steps = np.diff(tokens, axis=0, append=tokens[-1:])
-    last = np.cumsum(counts[filled]) - 1
-    steps[last] = 0
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _pool(vectors: np.ndarray, rows: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Features of each text from its tokens' rows; ``text`` is sorted."""
     sums = np.zeros((texts, FEATURES))
-    sums[filled] = np.add.reduceat(np.hstack([tokens, tokens**2, steps**2]), np.r_[0, last[:-1] + 1], axis=0)
-    mean, square, step = np.hsplit(sums / np.maximum(counts, 1)[:, None], 3)
+    for at in range(0, len(rows), TOKENS):
+        tokens, own = vectors[rows[at : at + TOKENS + 1]], text[at : at + TOKENS + 1]
+        steps = np.diff(tokens, axis=0, append=tokens[-1:]) * (own == np.append(own[1:], -1))[:, None]
+        tokens, steps, own = tokens[:TOKENS], steps[:TOKENS], own[:TOKENS]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        for k, part in enumerate((tokens, tokens**2, steps**2)):
+            sums[own[first], k * DIMENSIONS : (k + 1) * DIMENSIONS] += np.add.reduceat(part, first, axis=0)
+    counts = np.maximum(np.bincount(text, minlength=texts), 1)
+    mean, square, step = np.hsplit(sums / counts[:, None], 3)
     return np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), np.sqrt(step)])
 
 
@@ -109,7 +111,7 @@ def pooled(documents: DataFrame, vectors: np.ndarray) -> DataFrame:
         for batch in batches:
             for first, stop, data, bounds in text_blocks(batch.column(1)):
                 rows, text = token_rows(data, bounds)
-                flat = _pool(vectors[rows], text, stop - first).astype(np.float32).ravel()
+                flat = _pool(vectors, rows, text, stop - first).astype(np.float32).ravel()
                 lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, FEATURES, np.int32), flat)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:stop], lists], ["doc_id", "features"])
 
