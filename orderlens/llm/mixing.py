@@ -29,7 +29,7 @@ PERIOD = 1000
 # Default weights are the sources' sizes to this power, which lifts small sources.
 TEMPERING = 0.7
 # Rows that are numbered together; a large source has many such parts.
-PART_ROWS = 50_000
+PART_ROWS = 2_000
 
 
 def shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
