@@ -89,8 +89,12 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
         for batch in batches:
             for first, stop, data, bounds in text_blocks(batch["text"]):
                 runs = window_runs(read_units(data, bounds), window, anchor)
-                ids = batch["doc_id"][first:stop].take(pa.array(runs.text))
-                yield pa.RecordBatch.from_arrays([pa.array(runs.keys.view(np.int64)), ids], ["key", "doc_id"])
+                # Two rows tell that a minimiser repeats; a text that has it more often adds no more.
+                order = np.lexsort((runs.keys, runs.text))
+                keys, text = runs.keys[order], runs.text[order]
+                third = np.r_[False, False, (keys[2:] == keys[:-2]) & (text[2:] == text[:-2])][: len(keys)]
+                ids = batch["doc_id"][first:stop].take(pa.array(text[~third]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[~third].view(np.int64)), ids], ["key", "doc_id"])
 
     found = docs.mapInArrow(anchors, f"key long, doc_id {kind}")
     found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where(F.col("n") > 1)
