@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly two ASCII digits for day, month and year, nothing around them.
-ORDER_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"
+ORDER_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -18,13 +18,16 @@ from orderlens.functions import contacts as C
 PASS_THROUGH = ["order_id", "date", "company_id", "company_name", "crate_type", "salesowners"]
 
 
-def contact_checks(orders: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def contact_checks(orders: DataFrame, keep: list[str] | None = None, quoted: bool = True) -> DataFrame:
     """Add contact_data_2, right_format and bad_format_reason to order lines.
 
+    ``quoted`` tells that the contact text is still quoted as in a CSV file.
+
     ``keep`` names the input columns to carry along (all when omitted).
     """
     cols = orders.columns if keep is None else keep
-    repaired = orders.select(*cols, C.repair_quotes("contact_data").alias("contact_data_2"))
+    text = C.repair_quotes("contact_data") if quoted else F.col("contact_data")
+    repaired = orders.select(*cols, text.alias("contact_data_2"))
     return repaired.select(
         "*",
         C.shape_flag("contact_data_2").alias("right_format"),
@@ -41,20 +44,20 @@ def clean_orders(
     orders: DataFrame,
     keep_unparsed: bool = False,
     extra: list[str] | None = None,
-    first_contact_only: bool = False,
+    quoted: bool = True,
 ) -> DataFrame:
     """Clean order rows with the 13 columns of the clean order table.
 
     A line whose text has the array shape yields one row per element, so an
     empty array or unreadable text yields none (``keep_unparsed=True`` keeps
     one row with placeholder contact fields instead). Any other line yields
-    one row with placeholder contact fields. ``first_contact_only=True``
-    keeps only the first contact of a line, so no line is counted twice.
+    one row with placeholder contact fields.
+    ``quoted=False`` is for lines whose reader has already undone the CSV quoting.
     ``extra`` carries more input columns (such as ``received_at``) after the
     standard ones.
     """
     extra = extra or []
-    checked = contact_checks(orders, keep=PASS_THROUGH + ["contact_data"] + extra)
+    checked = contact_checks(orders, keep=PASS_THROUGH + ["contact_data"] + extra, quoted=quoted)
     no_contact = F.array(F.lit(None).cast(schemas.CONTACT))
     parsed = C.parse_contacts("contact_data_2", "right_format")
     if keep_unparsed:
@@ -62,8 +65,6 @@ def clean_orders(
         contacts = F.coalesce(parsed, no_contact)
     else:
         contacts = F.when(F.col("right_format") == 1, parsed).otherwise(no_contact)
-    if first_contact_only:
-        contacts = F.slice(contacts, 1, 1)
     exploded = checked.select(
         *PASS_THROUGH,
         "contact_data_2",

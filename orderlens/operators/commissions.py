@@ -68,6 +68,22 @@ def commissions_by_month(lines_with_date: DataFrame) -> DataFrame:
     return dated.groupBy("salesowner", "month").agg(_total().alias("total_commission"))
 
 
+def commissions_by_company(lines: DataFrame) -> DataFrame:
+    """Total commission per company id and month of the order date; null is a company and a month of its own.
+
+    ``lines`` carry ``company_id`` and ``date``.
+    """
+    dated = lines.withColumn("month", month_start(parse_order_date("date")))
+    return dated.groupBy("company_id", "month").agg(_total().alias("total_commission"))
+
+
+def owner_commission_share(by_month: DataFrame) -> DataFrame:
+    """Each owner's fraction of all commission of the month; null where the month's total is 0."""
+    amount = F.sum(F.col("total_commission").cast("decimal(28,2)")).over(Window.partitionBy("month")).cast("double")
+    share = F.when(amount != 0, F.col("total_commission") / amount)
+    return by_month.select("month", "salesowner", "total_commission", share.alias("share"))
+
+
 def commission_by_rank(lines: DataFrame, tiers: int = len(COMMISSION_RATES) + 1) -> DataFrame:
     """Lines and commission per rank tier; the last tier gathers all later ranks."""
     tier = F.least(F.col("rank"), F.lit(tiers)).cast("int")

@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,7 +53,10 @@ def owner_components(orders: DataFrame) -> DataFrame:
 
 
 def name_key(name: str | None) -> str | None:
-    """Comparison key of a company name: no accents, case, punctuation or legal suffix."""
+    """Comparison key of a company name: no accents, case, punctuation or legal suffix.
+
+    A name of which nothing would be left is its own key.
+    """
     if name is None:
         return None
     text = unicodedata.normalize("NFKD", name)
@@ -69,7 +72,7 @@ def name_key(name: str | None) -> str | None:
             if text.endswith(" " + suffix):
                 text = text[: -len(suffix) - 1].rstrip()
                 changed = True
-    return text
+    return text or name
 
 
 @F.pandas_udf(T.StringType())
@@ -99,9 +102,8 @@ def fuzzy_company_groups(orders: DataFrame) -> DataFrame:
     labels = connected_components(pairs.select(F.col("company_id").alias("v")), edges)
     grouped = pairs.join(labels.withColumnRenamed("v", "company_id"), "company_id")
     spelling = grouped.groupBy("component", "company_name").agg(F.sum("lines").alias("uses"))
-    w = Window.partitionBy("component").orderBy(F.desc("uses"), F.asc("company_name"))
-    best = spelling.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "component", F.col("company_name").alias("merged_company_name")
+    best = spelling.groupBy("component").agg(
+        F.min(F.struct(-F.col("uses"), "company_name"))["company_name"].alias("merged_company_name")
     )
     return grouped.join(best, "component").select(
         "company_id",

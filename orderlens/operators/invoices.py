@@ -1,10 +1,8 @@
 """Parse invoice documents and flatten them into one row per invoice.
 
-A document is one JSON object ``{"data": {"invoices": [...]}}``. Parsing is
-a per-row ``from_json`` with a declared schema, so documents are spread over
-tasks like any other rows and no file has to be read whole by one reader.
-Unparsable text lands in a corrupt-record column, which separates a
-truncated body from a valid one whose ``data`` is null.
+A document is one JSON object ``{"data": {"invoices": [...]}}``. It is parsed as a
+column, so documents are spread over tasks like any other rows. A body that is not
+one valid object is unreadable; one whose ``data`` is null or odd just holds no invoices.
 """
 
 from __future__ import annotations
@@ -13,28 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.contacts import keep_literals
 from orderlens.functions.money import amount_cents
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
-
-
 # A JSON object text starts with '{' and ends with '}', apart from white space.
 OBJECT_SHAPE_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``document`` (the parsed envelope) and ``readable`` to each document.
+    """Add ``readable`` (one valid JSON object) and ``invoices`` (the elements of data.invoices) to each document.
 
-    The JSON reader stops after the first complete value, so text after the
-    object would go unnoticed; the shape check rejects it.
+    The text is read as the only element of an array, so that a second value or text after the object shows.
     """
-    parsed = docs.withColumn("document", F.from_json(F.col(body), schemas.INVOICE_DOCUMENT, PARSE_OPTIONS))
-    readable = (
-        F.col("document").isNotNull()
-        & F.col(f"document.{schemas.CORRUPT_COLUMN}").isNull()
-        & F.coalesce(F.col(body).rlike(OBJECT_SHAPE_PATTERN), F.lit(False))
-    )
-    return parsed.withColumn("readable", readable)
+    text = keep_literals(F.col(body), schemas.INVOICE_FIELDS)
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    one_object = (F.size(whole) == 1) & F.col(body).rlike(OBJECT_SHAPE_PATTERN)
+    # Each level is read on its own, so an odd value costs only itself.
+    listed = F.from_json(F.get_json_object(text, "$.data.invoices"), "array<string>")
+    invoices = F.transform(listed, lambda i: F.from_json(i, schemas.INVOICE))
+    return docs.withColumns({"readable": F.coalesce(one_object, F.lit(False)), "invoices": invoices})
 
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
@@ -57,7 +52,7 @@ def flatten_parsed(parsed: DataFrame, keep: list[str] | None = None, with_positi
     keep = keep or []
     exploded = parsed.where(F.col("readable")).select(
         *keep,
-        F.posexplode(F.col("document.data.invoices")).alias("position", "invoice"),
+        F.posexplode("invoices").alias("position", "invoice"),
     )
     out = [F.col(f"invoice.{n}").alias(n) for n in schemas.INVOICE_FIELDS] + keep
     if with_position:
@@ -73,6 +68,6 @@ def with_amount(invoices: DataFrame) -> DataFrame:
 def invoice_counts(docs: DataFrame) -> DataFrame:
     """Per document: readable flag and number of invoices (NULL if unreadable)."""
     parsed = parse_documents(docs)
-    invoices = F.col("document.data.invoices")
+    invoices = F.col("invoices")
     count = F.when(F.col("readable"), F.when(invoices.isNull(), F.lit(0)).otherwise(F.size(invoices)))
     return parsed.select("doc_id", "file_name", "readable", count.cast("int").alias("invoice_count"))

@@ -1,147 +1,48 @@
 """Row numbers and predecessors within groups, safe for very large groups.
 
-``Window.partitionBy(group)`` sends every row of a group to one task, so a
-group holding a third of all rows becomes one huge task. Here the rows are
-instead range-partitioned on (group, order) columns, which splits a large
-group over many tasks. Each task numbers its sorted rows locally (pandas
-over Arrow batches, carrying state across batches). A second, JVM-side
-aggregate over the same partitioning counts each group's rows per task and
-keeps its last value; from that small table a window per group gives, for
-each task, the rows of its first group that precede the task and that
-group's last earlier value. Only the first group of a task can continue
-from earlier tasks, so the table that is finally broadcast has at most one
-row per task: its size is bounded by the partition count, not by the data.
-
-Both passes must see the same task for every row, yet the bounds of a
-range partitioning come from a sample seeded per plan, so two separately
-planned exchanges may cut differently. The range-partitioned rows are
-therefore tagged with their partition id and persisted once; both passes
-read that copy. A lost cached block is rebuilt from the same shuffle output
-(or, if that is lost too, by the same partitioner), so the tags stay valid.
+A window over a whole group sends all its rows to one task. Here a group is first cut
+into parts along its order: ``part`` is a column that never decreases in that order, such
+as a month or the first characters of an id. A window numbers the rows of each part, and a
+second one runs over a table with one row per part, which carries counts and last values from
+part to part.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-PART = "_part"
-LOCAL = "_local"
-PREV = "_prev"
-
-
-def _same(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Row-wise null-safe equality of two aligned frames."""
-    eq = (a.values == b.values) | (pd.isna(a).values & pd.isna(b).values)
-    return eq.all(axis=1)
-
-
-def _local_pass(group_cols: list[str], value_col: str | None):
-    """Number rows within runs of equal group keys and find each row's predecessor."""
-
-    def run(batches):
-        carry_key = None
-        carry_count = 0
-        carry_value = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            out = pdf.reset_index(drop=True)
-            keys = out[group_cols]
-            starts = ~_same(keys, keys.shift(1))
-            continues = carry_key is not None and bool(_same(keys.iloc[[0]], carry_key)[0])
-            starts[0] = not continues
-            run_id = np.cumsum(starts)
-            local = pd.Series(np.ones(len(out), dtype=np.int64)).groupby(run_id).cumsum().to_numpy()
-            if continues:
-                local[run_id == run_id[0]] += carry_count
-            out = out.assign(**{LOCAL: local})
-            if value_col is not None:
-                prev = out[value_col].shift(1).astype(object)
-                prev[starts] = None
-                if continues:
-                    prev.iloc[0] = carry_value
-                out[PREV] = prev
-                carry_value = out[value_col].iloc[-1]
-            carry_key = keys.iloc[[-1]].reset_index(drop=True)
-            carry_count = int(local[-1])
-            yield out
 
-    return run
 
+def _ordered(columns: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
-def _ranged(df: DataFrame, group_cols: list[str], order_cols: list[str], num_partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    return ranged.withColumn(PART, F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
 
+def _with_parts(df: DataFrame, parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the table of parts; null is a group and a part like any other."""
+    renamed = parts.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(renamed, same).drop(*[f"_of_{k}" for k in keys], "_part")
 
-def _local(ranged: DataFrame, group_cols: list[str], value_col: str | None) -> DataFrame:
-    fields = list(ranged.schema.fields) + [T.StructField(LOCAL, T.LongType())]
-    if value_col is not None:
-        fields.append(T.StructField(PREV, ranged.schema[value_col].dataType))
-    return ranged.mapInPandas(_local_pass(group_cols, value_col), T.StructType(fields))
-
-
-def _carried(ranged: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str | None) -> DataFrame:
-    """Per (task, group) that continues an earlier task: rows before it and the last earlier value."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if value_col is not None:
-        aggs.append(F.max_by(F.col(value_col), F.struct(*order_cols)).alias("last_value"))
-    per_task = ranged.groupBy(F.col(PART).alias("b_part"), *group_cols).agg(*aggs)
-    w = Window.partitionBy(*group_cols).orderBy("b_part")
-    earlier = F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    cols = [F.col("b_part"), *[F.col(c).alias("b_" + c) for c in group_cols], earlier.alias("offset")]
-    if value_col is not None:
-        cols.append(F.lag("last_value").over(w).alias("carried_prev"))
-    return per_task.select(*cols).where(F.col("offset").isNotNull())
-
-
-def _match(local: DataFrame, carried: DataFrame, group_cols: list[str]) -> Column:
-    cond = local[PART] == carried["b_part"]
-    for c in group_cols:
-        cond = cond & local[c].eqNullSafe(carried["b_" + c])
-    return cond
-
-
-def number_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    out: str = "row_number",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """``row_number()`` over (partition by group order by order columns), NULLs first.
 
-    Rows equal in all group and order columns take consecutive numbers in
-    any order among themselves.
-    """
-    ranged = _ranged(df, group_cols, order_cols, num_partitions)
-    local = _local(ranged, group_cols, None)
-    carried = _carried(ranged, group_cols, order_cols, None)
-    joined = local.join(F.broadcast(carried), _match(local, carried, group_cols), "left")
-    number = F.col(LOCAL) + F.coalesce(F.col("offset"), F.lit(0))
-    return joined.select(*df.columns, number.cast("int").alias(out))
+def number_within_groups(df: DataFrame, group: list[str], order: list[str], part: Column, out: str) -> DataFrame:
+    """Add ``out``: 1 to n within each group, by ``order`` with nulls first."""
+    rows, keys = df.withColumn("_part", part), [*group, "_part"]
+    earlier = Window.partitionBy(*group).orderBy(*_ordered(["_part"]))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select(*keys, (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
+    numbered = rows.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*_ordered(order))))
+    placed = _with_parts(numbered, before, keys)
+    return placed.withColumn(out, (F.col(out) + F.col("_before")).cast("int")).drop("_before")
 
 
 def previous_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    value_col: str,
-    out: str = "previous",
-    num_partitions: int | None = None,
+    df: DataFrame, group: list[str], order: list[str], part: Column, value: str, out: str
 ) -> DataFrame:
-    """``lag(value)`` over (partition by group order by order columns), NULLs first."""
-    ranged = _ranged(df, group_cols, order_cols, num_partitions)
-    local = _local(ranged, group_cols, value_col)
-    carried = _carried(ranged, group_cols, order_cols, value_col)
-    joined = local.join(F.broadcast(carried), _match(local, carried, group_cols), "left")
-    prev = F.when(F.col(LOCAL) == 1, F.col("carried_prev")).otherwise(F.col(PREV))
-    return joined.select(*df.columns, prev.alias(out))
+    """Add ``out``: ``value`` of the row before in the group, by ``order`` with nulls first; null for the first."""
+    rows, keys = df.withColumn("_part", part), [*group, "_part"]
+    last = F.max_by(F.struct(value), F.struct(*order)).alias("_last")
+    earlier = Window.partitionBy(*group).orderBy(*_ordered(["_part"]))
+    before = rows.groupBy(*keys).agg(last).select(*keys, F.lag("_last").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*keys).orderBy(*_ordered(order))
+    near = rows.withColumn("_near", F.lag(F.struct(value)).over(inside))
+    return _with_parts(near, before, keys).withColumn(out, F.coalesce("_near", "_before")[value]).drop("_near", "_before")

@@ -2,19 +2,14 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna style ``percentile_approx``; both merge per-task partial
-states, so a hot key costs a fixed sketch per task. Heavy hitters use the
-Misra-Gries summary (Misra and Gries, 1982), kept per task with a fixed
-number of counters and summed across tasks.
+states, so a hot key costs a fixed sketch per task. Heavy hitters use Spark's
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str | Column, rsd: float = 0.01, out: str = "approx") -> DataFrame:
@@ -32,45 +27,14 @@ def approx_quantiles(
     return agg.select(*group_cols, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(column: str, counters: int):
-    def run(batches):
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].dropna().value_counts()
-            for key, n in vc.items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > counters:
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {k: v - cut for k, v in counts.items() if v > cut}
-        out = pd.DataFrame({"key": list(counts.keys()), "est": list(counts.values()), "rows": 0})
-        total = pd.DataFrame({"key": [None], "est": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "rows": "int64"})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.05, max_error: float = 0.005) -> DataFrame:
-    """Values whose share of all rows is at least ``min_share``, with estimated share.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.05, tracked: int = 10_000) -> DataFrame:
+    """Values that make up at least ``min_share`` of all rows, with their estimated share.
 
-    Each task keeps at most k counters, k chosen so that the undercount of
-    any share is below ``max_error`` / 5. The summaries of all tasks are
-    summed: a value's estimate never exceeds its true count, and falls short
-    by at most total rows / (k + 1). Every value with share >= min_share is
-    reported; a value below min_share - max_error never is.
+    One aggregation counts the rows and keeps a frequent-items sketch of ``tracked`` values per task; with
+    thousands of counters its error is far below a thousandth of the rows. Null is never reported.
     """
-    bound = max_error / 5
-    counters = int(math.ceil(1 / bound))
-    schema = T.StructType(
-        [
-            T.StructField("key", df.schema[column].dataType),
-            T.StructField("est", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    )
-    summary = df.select(column).mapInPandas(_misra_gries(column, counters), schema)
-    total = summary.agg(F.sum("rows")).scalar()
-    est = summary.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est"))
-    share = F.col("est") / total
-    return est.where(share >= F.lit(min_share - bound)).select(F.col("key").alias(column), share.alias("share"))
+    most = int(1 / min_share) + 2
+    found = df.agg(F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    listed = found.select(F.explode("top").alias("top"), "rows")
+    share = F.col("top.count") / F.col("rows")
+    return listed.where(F.col("top.item").isNotNull() & (share >= min_share)).select(F.col("top.item").alias(column), share.alias("share"))

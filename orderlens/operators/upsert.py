@@ -1,104 +1,44 @@
-"""Merge delivered order files into a current-orders table, in arrival order, resumably.
-
-Files are taken in arrival order and grouped into steps by arrival period
-(a month by default, so the number of steps follows the time span, not the
-data size). A step reduces its files to one line per order (the latest
-version within the step) and lands in a version log partitioned by step;
-the step is then recorded as merged. Keeping the latest of two versions is
-associative and idempotent, so the current table is the latest version per
-order over the log: merging a step twice changes nothing, and a restart
-resumes after the last recorded step.
-
-All pending steps are merged by one job (or by jobs of ``steps_per_job``
-steps): one pass over the new files, one shuffle on (step, order id), and a
-log write that replaces only the steps it holds. Progress markers are
-written after that job commits, so a failure leaves those steps pending and
-the rerun overwrites their partitions. The run ends by compacting the log
-into the current-orders table.
+"""Merge delivered order files into a current-orders table, resumably.
+
+A run takes the files that no earlier run has recorded, whenever they arrived, and
+merges their lines with the current table: the latest (received_at, source_file) of
+an order wins, so the outcome is that of merging file by file in arrival
+order. The new table is written under a name of its own; only then are its files
+recorded under the same name. A run that stops in between leaves both unrecorded,
+and the next run merges those files again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators.versions import ORDER_COLUMNS, latest_versions
 
-STEP_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def completed_steps(spark: SparkSession, state_dir: str) -> set[str]:
-    """Steps recorded as merged in ``state_dir``."""
-    progress = os.path.join(state_dir, "progress")
-    if not _path_exists(spark, progress):
-        return set()
-    return {r.step for r in spark.read.parquet(progress).select("step").distinct().collect()}
-
-
-def _merge_steps(keyed: DataFrame, steps: list[str], step_format: str, log_dir: str, progress_dir: str) -> None:
-    """Merge the files of ``steps`` into the log, then record them as merged."""
-    # A range on received_at reaches the scan as a pushed filter, so a feed
-    # laid out by arrival is read only where the pending files are.
-    since = F.to_timestamp_ntz(F.lit(steps[0]), F.lit(step_format))
-    chunk = keyed.where((F.col("received_at") >= since) & F.col("step").isin(steps))
-    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at", "source_file")]
-    latest = chunk.groupBy("step", "order_id").agg(F.max(F.struct("received_at", "source_file", *others)).alias("v"))
-    rows = latest.select("step", "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
-    (
-        rows.repartitionByRange("step", "order_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("step")
-        .parquet(log_dir)
-    )
-    files = chunk.select("step", "source_file").distinct()
-    (
-        files.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("step")
-        .parquet(progress_dir)
-    )
 
+def recorded_runs(spark: SparkSession, state_dir: str) -> list[str]:
+    """Names of the finished runs in ``state_dir``, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "files", "*", "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
 
-def merge_order_files(
-    orders: DataFrame,
-    state_dir: str,
-    step: str = "month",
-    max_steps: int | None = None,
-    steps_per_job: int | None = None,
-) -> DataFrame | None:
-    """Merge the files of ``orders`` into the table kept in ``state_dir``.
 
-    ``max_steps`` stops after that many new steps (a stop can happen after
-    any step); call again to resume. Returns the current-orders table when
-    every step is merged, else None.
-    """
+def merge_order_files(orders: DataFrame, state_dir: str) -> DataFrame:
+    """Merge the files of ``orders`` that are new into the table kept in ``state_dir``, and return that table."""
     spark = orders.sparkSession
-    keyed = orders.withColumn("step", F.date_format("received_at", STEP_FORMATS[step]))
-    # One row per arrival period: bounded by the time span, not by the data.
-    steps = sorted(r.step for r in keyed.select("step").distinct().collect())
-    done = completed_steps(spark, state_dir)
-    todo = [s for s in steps if s not in done]
-    log_dir = os.path.join(state_dir, "log")
-    progress_dir = os.path.join(state_dir, "progress")
-    limit = len(todo) if max_steps is None else min(max_steps, len(todo))
-    size = steps_per_job or max(limit, 1)
-    for i in range(0, limit, size):
-        _merge_steps(keyed, todo[i : min(i + size, limit)], STEP_FORMATS[step], log_dir, progress_dir)
-    if limit < len(todo):
-        return None
-    # The compacted table is named after the last merged step and written
-    # once, so a later run never overwrites a table that may still be read.
-    current_dir = os.path.join(state_dir, "current", f"through={steps[-1] if steps else 'none'}")
-    if not _path_exists(spark, os.path.join(current_dir, "_SUCCESS")):
-        log = spark.read.schema(orders.select(*ORDER_COLUMNS).schema).parquet(log_dir)
-        latest_versions(log).write.mode("overwrite").parquet(current_dir)
-    return spark.read.parquet(current_dir).select(*ORDER_COLUMNS)
+    lines, runs = orders.select(*ORDER_COLUMNS), recorded_runs(spark, state_dir)
+    new = lines
+    if runs:
+        known = spark.read.parquet(*[os.path.join(state_dir, "files", r) for r in runs])
+        new = lines.join(known, "source_file", "left_anti").select(*ORDER_COLUMNS)
+        current = spark.read.schema(lines.schema).parquet(os.path.join(state_dir, "current", runs[-1]))
+        if new.isEmpty():
+            return current
+        lines = current.unionByName(new)
+    run = f"{len(runs) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    table = os.path.join(state_dir, "current", run)
+    latest_versions(lines).write.parquet(table)
+    new.select("source_file").distinct().write.parquet(os.path.join(state_dir, "files", run))
+    return spark.read.schema(lines.schema).parquet(table)

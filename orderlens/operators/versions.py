@@ -17,30 +17,34 @@ ORDER_COLUMNS = [f.name for f in CRATE_ORDERS.fields]
 DATA_COLUMNS = ["date", "company_id", "company_name", "crate_type", "contact_data", "salesowners"]
 
 
-def _pick(orders: DataFrame, latest: bool) -> DataFrame:
+def _pick(orders: DataFrame, latest: bool, keep: list[str] | None = None) -> DataFrame:
     """One line per order id: the greatest (or smallest) (received_at, source_file)."""
-    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "received_at", "source_file")]
-    version = F.struct("received_at", "source_file", *others)
-    pick = F.max(version) if latest else F.min(version)
-    agg = orders.groupBy("order_id").agg(pick.alias("v"))
-    return agg.select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]).select(
-        *ORDER_COLUMNS
-    )
+    columns = [c for c in ORDER_COLUMNS if keep is None or c == "order_id" or c in keep]
+    order = ["received_at", "source_file"]
+    version = F.struct(*order, *[c for c in columns if c not in ("order_id", *order)])
+    agg = orders.groupBy("order_id").agg((F.max if latest else F.min)(version).alias("v"))
+    return agg.select(*[F.col("order_id" if c == "order_id" else f"v.{c}").alias(c) for c in columns])
+
 
+def latest_versions(orders: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The current line of every order: the one from the latest delivered file.
 
-def latest_versions(orders: DataFrame) -> DataFrame:
-    """The current line of every order: the one from the latest delivered file."""
-    return _pick(orders, latest=True)
+    ``keep`` names the columns wanted besides ``order_id``; others are not even read.
+    """
+    return _pick(orders, True, keep)
 
 
 def first_arrivals(orders: DataFrame) -> DataFrame:
     """The first delivered line of every order."""
-    return _pick(orders, latest=False)
+    return _pick(orders, False)
 
 
 def change_log(orders: DataFrame) -> DataFrame:
     """For each version after an order's first, the data columns that changed."""
-    versions = orders.select("order_id", "source_file", "received_at", *DATA_COLUMNS).distinct()
+    files = orders.groupBy("order_id").agg(F.min("source_file").alias("first"), F.max("source_file").alias("last"))
+    sent_again = files.where(F.col("first") != F.col("last")).select("order_id")
+    versions = orders.join(sent_again, "order_id", "left_semi")
+    versions = versions.select("order_id", "source_file", "received_at", *DATA_COLUMNS).distinct()
     w = Window.partitionBy("order_id").orderBy("received_at", "source_file")
     prev = {c: F.lag(c).over(w) for c in DATA_COLUMNS}
     is_later = F.row_number().over(w) > 1

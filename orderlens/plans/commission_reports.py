@@ -27,6 +27,37 @@ FROM commission_lines GROUP BY ALL
 """
 
 
+def commissions_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission per customer company and month, to set sales cost against each customer."""
+    clean, invoices = load_clean_orders(spark, data_dir), load_invoices(spark, data_dir)
+    return commissions.commissions_by_company(commissions.commission_lines(clean, invoices, ["company_id", "date"]))
+
+
+COMMISSIONS_BY_COMPANY_SQL = f"""
+WITH {COMMISSION_LINES_CTE}
+SELECT company_id, CAST(date_trunc('month', {order_date_sql('date')}) AS DATE) AS month,
+    CAST(sum(commission) AS DOUBLE) AS total_commission
+FROM commission_lines GROUP BY ALL
+"""
+
+
+def owner_commission_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's share of a month's commission, to track how concentrated sales are."""
+    return commissions.owner_commission_share(commissions_by_month(spark, data_dir))
+
+
+OWNER_COMMISSION_SHARE_SQL = f"""
+WITH {COMMISSION_LINES_CTE},
+by_month AS (
+    SELECT CAST(date_trunc('month', {order_date_sql('date')}) AS DATE) AS month, salesowner, sum(commission) AS total
+    FROM commission_lines GROUP BY ALL
+)
+SELECT month, salesowner, CAST(total AS DOUBLE) AS total_commission,
+    CAST(total AS DOUBLE) / nullif(CAST(sum(total) OVER (PARTITION BY month) AS DOUBLE), 0) AS share
+FROM by_month
+"""
+
+
 def commission_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission lines and commission paid per owner rank tier (4 = rank 4 or later)."""
     return commissions.commission_by_rank(_lines_with_date(spark, data_dir))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,10 @@ from orderlens.operators import cleaning, commissions, companies, owners
 from orderlens.operators.cleaning import clean_orders
 from orderlens.operators.invoices import flatten_invoices
 from orderlens.operators.upsert import merge_order_files
-from orderlens.session import new_work_dir
-from orderlens.sources.sinks import write_csv_report, write_partitioned_parquet
+from orderlens.session import new_work_dir, stored
+from orderlens.sources.invoice_files import invoices_from_files, scan_invoice_files
+from orderlens.sources.order_files import read_order_files
+from orderlens.sources.sinks import CSV_OPTIONS, write_csv_report, write_partitioned_parquet
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
 
 STANDARD_REPORTS = (
@@ -45,25 +46,53 @@ def standard_reports(clean: DataFrame, invoices: DataFrame) -> dict[str, DataFra
     }
 
 
+def write_reports(clean: DataFrame, invoices: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write each standard report as CSV under ``out_dir/<report>``, from one load of each feed; returns the reports."""
+    reports = standard_reports(stored(clean, "clean-orders"), stored(invoices, "invoices"))
+    for name, report in reports.items():
+        write_csv_report(report, os.path.join(out_dir, name))
+    return reports
+
+
 def run_standard_reports(spark: SparkSession, orders: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
-    """Load both feeds once, write each standard report as CSV under ``out_dir/<report>``.
+    """Write the standard reports and return the number of rows found in each written folder."""
+    reports = write_reports(clean_orders(orders), flatten_invoices(docs), out_dir)
+    counts = [(name, spark.read.options(**CSV_OPTIONS).csv(os.path.join(out_dir, name)).count()) for name in reports]
+    return spark.createDataFrame(counts, "report string, row_count bigint")
+
 
-    Returns one row per report with the number of data rows written, read
-    back from the written folder.
+# Of each report: the columns that name its subject, a detail of it, and the value reported.
+REPORT_COLUMNS = {
+    "crate_distribution": ("company_name", "crate_type", "order_count"),
+    "contact_full_name": ("order_id", None, "contact_full_name"),
+    "contact_address": ("order_id", None, "contact_address"),
+    "sales_commissions": ("salesowner", None, "total_commission"),
+    "company_owners": ("company_name", "company_id", "list_salesowners"),
+    "owner_plastic_counts": ("salesowner", None, "plastic_order_count"),
+}
+
+
+def reports_from_folders(spark: SparkSession, orders_dir: str, invoices_dir: str, out_dir: str) -> DataFrame:
+    """Build the standard reports from a folder of order files and one of invoice files.
+
+    Each report is written as a CSV folder under ``out_dir``; invoice files that are not one valid JSON object are listed in
+    ``out_dir/unreadable_invoice_files``. Returns every report row as text: ``report``, ``subject``, ``detail``, ``value``.
     """
-    clean = clean_orders(orders).persist(StorageLevel.MEMORY_AND_DISK)
-    invoices = flatten_invoices(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = []
-        for name, report in standard_reports(clean, invoices).items():
-            path = os.path.join(out_dir, name)
-            write_csv_report(report, path)
-            back = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
-            counts.append((name, back.count()))
-    finally:
-        clean.unpersist()
-        invoices.unpersist()
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    clean = clean_orders(read_order_files(spark, orders_dir), quoted=False)
+    unreadable = scan_invoice_files(spark, invoices_dir).where(~F.col("readable")).select("file_name")
+    write_csv_report(unreadable, os.path.join(out_dir, "unreadable_invoice_files"))
+    rows = None
+    for name, report in write_reports(clean, invoices_from_files(spark, invoices_dir), out_dir).items():
+        subject, detail, value = REPORT_COLUMNS[name]
+        shown = F.format_string("%.2f", value) if value == "total_commission" else F.col(value).cast("string")
+        part = report.select(
+            F.lit(name).alias("report"),
+            F.col(subject).alias("subject"),
+            (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
+            F.when(F.col(value).isNotNull(), shown).alias("value"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
 
 
 def reports_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,8 +111,9 @@ def export_clean_orders(spark: SparkSession, orders: DataFrame, out_dir: str) ->
     # Range partitioning on (month, order id) keeps each task on one or two
     # months while splitting a large month over many tasks and files.
     write_partitioned_parquet(clean.repartitionByRange("order_month", "order_id"), out_dir, ["order_month"])
-    schema = clean.schema
-    written = spark.read.schema(schema).parquet(out_dir)
+    months = clean.select("order_month").distinct().withColumnRenamed("order_month", "month")
+    written = spark.read.schema(clean.schema).parquet(out_dir)
+    written = written.join(months, F.col("order_month").eqNullSafe(F.col("month")), "left_semi")
     return written.groupBy("order_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -102,7 +102,7 @@ FROM invoices i JOIN first_seen f ON i.orderId = f.order_id WHERE i.received_at
 
 def invoice_company_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices billed to a company other than the one on their order's current version."""
-    return R.invoice_company_mismatch(read_invoice_docs(spark, data_dir), latest_versions(read_crate_orders(spark, data_dir)))
+    return R.invoice_company_mismatch(read_invoice_docs(spark, data_dir), latest_versions(read_crate_orders(spark, data_dir), ["company_id"]))
 
 
 INVOICE_COMPANY_MISMATCH_SQL = f"""

@@ -12,6 +12,9 @@ from orderlens.plans.loading import load_clean_orders
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, order_date_sql, owners_cte
 from orderlens.sources.tables import read_crate_orders
 
+# What the owner reports need of an order's current version.
+OWNER_COLUMNS = ["date", "company_id", "salesowners"]
+
 
 def owner_plastic_counts_12m(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
     """Plastic-crate clean rows per owner in the trailing year up to the latest order date."""
@@ -73,7 +76,7 @@ latest AS (
 
 def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner over current order versions: orders, main orders, companies, first and last date."""
-    return owners.owner_activity(latest_versions(read_crate_orders(spark, data_dir)))
+    return owners.owner_activity(latest_versions(read_crate_orders(spark, data_dir), OWNER_COLUMNS))
 
 
 OWNER_ACTIVITY_SQL = f"""
@@ -89,7 +92,7 @@ FROM owner_rows GROUP BY salesowner
 
 def owner_coselling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders shared by each pair of different sales owners, over current versions."""
-    return owners.owner_pairs(latest_versions(read_crate_orders(spark, data_dir)))
+    return owners.owner_pairs(latest_versions(read_crate_orders(spark, data_dir), OWNER_COLUMNS))
 
 
 OWNER_COSELLING_PAIRS_SQL = f"""
@@ -103,8 +106,10 @@ GROUP BY ALL
 
 def main_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders at which a company's main owner differs from that of its previous order."""
-    rows = owners.main_owner_rows(latest_versions(read_crate_orders(spark, data_dir)))
-    with_prev = previous_within_groups(rows, ["company_id"], ["order_date", "order_id"], "main_owner", "previous_owner")
+    rows = owners.main_owner_rows(latest_versions(read_crate_orders(spark, data_dir), OWNER_COLUMNS))
+    with_prev = previous_within_groups(
+        rows, ["company_id"], ["order_date", "order_id"], F.trunc("order_date", "month"), "main_owner", "previous_owner"
+    )
     changed = with_prev.where(F.col("previous_owner").isNotNull() & (F.col("previous_owner") != F.col("main_owner")))
     return changed.select("company_id", "order_id", "order_date", "previous_owner", "main_owner")
 

@@ -7,6 +7,7 @@ rows) and is one lazy plan; nothing is cached or collected here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
 from orderlens.operators import cleaning, commissions, companies, contact_reports, owners
@@ -67,13 +68,13 @@ COMMISSION_LINES_CTE = (
     + INVOICES_CTE
     + r""",
 paired AS (
-    SELECT o.order_id, i.id AS invoice_id, i.grossValue, o.salesowners, o.date
+    SELECT o.order_id, i.id AS invoice_id, i.grossValue, o.salesowners, o.date, o.company_id
     FROM clean_orders o JOIN invoices i ON o.order_id = i.orderId
 ),"""
     + owners_cte("paired", "paired_owners")
     + f""",
 commission_lines AS (
-    SELECT order_id, invoice_id, salesowner, rank, date,
+    SELECT order_id, invoice_id, salesowner, rank, date, company_id,
         CAST(round({amount_sql('grossValue')} * (CASE rank WHEN 1 THEN 0.06 WHEN 2 THEN 0.025 WHEN 3 THEN 0.0095
             ELSE 0 END) * 0.01, 2) AS DECIMAL(20,2)) AS commission
     FROM paired_owners
@@ -210,7 +211,8 @@ SELECT order_id, invoice_id, salesowner, rank, commission FROM commission_lines
 def company_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows of each company name numbered by company id, then order id."""
     clean = load_clean_orders(spark, data_dir).select("company_name", "company_id", "order_id")
-    return number_within_groups(clean, ["company_name"], ["company_id", "order_id"], "row_number")
+    part = F.struct("company_id", F.substring("order_id", 1, 2))
+    return number_within_groups(clean, ["company_name"], ["company_id", "order_id"], part, "row_number")
 
 
 def company_canonical_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ SELECT * FROM changes WHERE changed_columns <> ''
 
 def company_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and plastic-crate orders per company and month, over current versions."""
-    latest = latest_versions(read_crate_orders(spark, data_dir))
+    latest = latest_versions(read_crate_orders(spark, data_dir), ["date", "company_id", "crate_type"])
     dated = latest.select("company_id", "crate_type", parse_order_date("date").alias("d")).where("d IS NOT NULL")
     return dated.groupBy("company_id", month_start("d").alias("month")).agg(
         F.count(F.lit(1)).alias("order_count"), F.count_if(F.col("crate_type") == "Plastic").alias("plastic_count")
@@ -87,7 +87,7 @@ def daily_orders_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are first reduced to one row per (crate type, day); the rolling
     window then runs on that small relation.
     """
-    latest = latest_versions(read_crate_orders(spark, data_dir))
+    latest = latest_versions(read_crate_orders(spark, data_dir), ["date", "company_id", "crate_type"])
     dated = latest.select("crate_type", parse_order_date("date").alias("order_date")).where("order_date IS NOT NULL")
     days = dated.groupBy("crate_type", "order_date").agg(F.count(F.lit(1)).alias("day_count"))
     day_no = F.datediff("order_date", F.lit("1970-01-01").cast("date"))

@@ -17,6 +17,7 @@ import pkgutil
 
 from orderlens import plans
 from orderlens.session import build_session
+from orderlens.sources.sinks import CSV_OPTIONS
 
 
 def available_queries() -> dict:
@@ -54,7 +55,7 @@ def main(argv=None) -> None:
     df = queries[args.query](spark, args.data)
     writer = df.write.mode("overwrite")
     if args.format == "csv":
-        writer.option("header", "true").option("escape", '"').csv(args.out)
+        writer.options(**CSV_OPTIONS).csv(args.out)
     else:
         writer.parquet(args.out)
 

@@ -66,20 +66,6 @@ CONTACTS = T.ArrayType(CONTACT)
 INVOICE_FIELDS = ["id", "orderId", "companyId", "grossValue", "vat"]
 INVOICE = T.StructType([T.StructField(n, T.StringType()) for n in INVOICE_FIELDS])
 
-# Column that receives the text of a document the JSON reader cannot parse.
-CORRUPT_COLUMN = "_unparsed_body"
-
-# The envelope {"data": {"invoices": [...]}} of an invoice document.
-INVOICE_DOCUMENT = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType([T.StructField("invoices", T.ArrayType(INVOICE))]),
-        ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
-
 # Columns of the clean order table, in order.
 CLEAN_ORDER_COLUMNS = [
     "order_id",

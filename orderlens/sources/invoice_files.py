@@ -37,10 +37,11 @@ def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: file_name and body (the whole text, '' for an empty file)."""
+    """One row per file: file_name and body (the whole text, '' for an empty file, NULL if it is not UTF-8)."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    text = F.col("content").cast("string")
     docs = raw.select(
-        F.col("_metadata.file_name").alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("body")
+        F.col("_metadata.file_name").alias("file_name"), F.when(F.is_valid_utf8(text), text).alias("body")
     )
     empty = empty_file_names(spark, folder)
     if empty:

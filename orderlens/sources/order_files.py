@@ -3,7 +3,8 @@
 Fields holding ';', '"' or a line break are wrapped in '"' with inner quotes
 doubled, which is exactly how the contact field arrives. The reader declares
 the schema, so nothing is inferred, and reads a quoted field whole even
-when it holds the separator or spans lines.
+when it holds the separator or spans lines. A file is therefore read by one task,
+which suits delivered files of some hundred lines.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.sources.tables import spread_small_input
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -36,4 +36,4 @@ def read_order_files(spark: SparkSession, folder: str, with_file_name: bool = Fa
     df = reader.csv(folder)
     if with_file_name:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return spread_small_input(df)
+    return df

@@ -10,9 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Values keep their white space; a quote inside a value is doubled. Empty text reads back as NULL.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a report as CSV with a header row, replacing earlier output."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> None:

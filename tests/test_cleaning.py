@@ -147,9 +147,3 @@ def test_clean_orders_is_narrow(spark):
     plan = clean_orders(orders(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
-
-
-def test_first_contact_only(spark):
-    df = orders(spark, [{"contact_data": quoted('[{"city":"A"},{"city":"B"}]')}, {"order_id": "o2"}])
-    rows = sorted((r.order_id, r.city) for r in clean_orders(df, first_contact_only=True).collect())
-    assert rows == [("o1", "A"), ("o2", "Unknown")]

@@ -83,3 +83,16 @@ def test_name_key_merges_variants():
         assert name_key(variant) == base
     assert name_key("Cafe\u0301 Verde") == name_key("Caf\u00e9 verde")
     assert name_key("Fresh Fruits") != name_key("Fresh Veggies")
+
+
+def test_long_chain_is_one_component(spark):
+    # Each id meets the next only, in an order that hides the smallest one at the end.
+    chain = [1, *range(500, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = connected_components(spark.createDataFrame([(v,) for v in chain], "v long"), edges)
+    assert {r.component for r in found.collect()} == {1}
+
+
+def test_names_without_letters_stay_apart():
+    assert name_key("---") != name_key("***")
+

@@ -7,11 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.upsert import merge_order_files
+from orderlens.operators.cleaning import clean_orders
+from orderlens.operators.invoices import flatten_invoices
+from orderlens.operators.upsert import merge_order_files, recorded_runs
 from orderlens.operators.versions import latest_versions
-from orderlens.plans.file_jobs import export_clean_orders, run_standard_reports
+from orderlens.plans.file_jobs import export_clean_orders, reports_from_folders, run_standard_reports, write_reports
 from orderlens.sources.invoice_files import invoices_from_files, scan_invoice_files
 from orderlens.sources.order_files import read_order_files
+from orderlens.sources.sinks import CSV_OPTIONS
+from orderlens.sources.tables import read_crate_orders, read_invoice_docs
 from tests.builders import invoice_body, invoice_docs, orders, quoted
 
 HEADER = "order_id;date;company_id;company_name;crate_type;contact_data;salesowners"
@@ -95,7 +99,8 @@ def test_partitioned_export_replaces_only_written_months(spark, scratch_dir):
     assert got == {dt.date(2023, 3, 1): 1, None: 1}
     march_only = orders(spark, [{"order_id": "9", "date": "05.03.23"}, {"order_id": "8", "date": "06.03.23"}])
     got = {r.order_month: r.row_count for r in export_clean_orders(spark, march_only, out).collect()}
-    assert got == {dt.date(2023, 3, 1): 2, None: 1}
+    assert got == {dt.date(2023, 3, 1): 2}
+    assert spark.read.parquet(out).count() == 3
 
 
 def test_file_merge_resumes_and_matches_latest(spark, scratch_dir):
@@ -113,14 +118,60 @@ def test_file_merge_resumes_and_matches_latest(spark, scratch_dir):
             )
     df = orders(spark, rows)
     state = os.path.join(scratch_dir, "state")
-    assert merge_order_files(df, state, max_steps=2) is None
-    assert merge_order_files(df, state, max_steps=1) is None
+    merge_order_files(df.where("source_file < 'orders_2.csv'"), state)
     current = merge_order_files(df, state)
     again = merge_order_files(df, state)
     expected = latest_versions(df)
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
-    assert again.exceptAll(expected).count() == 0
-    assert current.select(F.countDistinct("order_id")).first()[0] == 5
+    assert again.exceptAll(expected).count() == 0 and again.count() == 5
+
+
+def test_file_merge_takes_late_files_of_a_merged_month(spark, scratch_dir):
+    first = [{"order_id": "o1", "crate_type": "Wood", "source_file": "f1", "received_at": dt.datetime(2023, 1, 5)}]
+    late = [{"order_id": o, "crate_type": "Metal", "source_file": "f2", "received_at": dt.datetime(2023, 1, 9)} for o in ("o1", "o2")]
+    early = [{"order_id": "o1", "crate_type": "Plastic", "source_file": "f0", "received_at": dt.datetime(2023, 1, 1)}]
+    merge_order_files(orders(spark, first), scratch_dir)
+    merge_order_files(orders(spark, first + late), scratch_dir)
+    current = merge_order_files(orders(spark, first + late + early), scratch_dir)
+    assert sorted((r.order_id, r.crate_type) for r in current.collect()) == [("o1", "Metal"), ("o2", "Metal")]
+
+
+def test_unfinished_merge_is_done_again(spark, scratch_dir):
+    df = orders(spark, [{"order_id": "o1", "source_file": "f1"}])
+    # A run that stopped after writing its table but before recording its files.
+    df.write.parquet(os.path.join(scratch_dir, "current", "00000001-stopped"))
+    assert merge_order_files(df, scratch_dir).count() == 1 and recorded_runs(spark, scratch_dir) != ["00000001-stopped"]
+
+
+def test_reports_from_delivered_files(spark, scratch_dir):
+    places = {n: os.path.join(scratch_dir, n) for n in ("orders", "invoices", "out")}
+    os.mkdir(places["orders"]), os.mkdir(places["invoices"])
+    # Made-up deliveries: a contact with an empty string, names with outer white space, and a file that is not UTF-8.
+    lines = [HEADER, '1;01.02.23;c1; Lindau ;Wood;"[{""contact_name"":""Eva"",""contact_surname"":""Roth"",""cp"":""""}]";Tom ']
+    with open(os.path.join(places["orders"], "o.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    bodies = {"good.json": invoice_body([{"id": "i", "orderId": "1", "grossValue": "5000"}]).encode(), "bad.json": b"{\xff}"}
+    for name, body in bodies.items():
+        with open(os.path.join(places["invoices"], name), "wb") as out:
+            out.write(body)
+    rows = {tuple(r) for r in reports_from_folders(spark, *places.values()).collect()}
+    assert rows == {
+        ("crate_distribution", " Lindau ", "Wood", "1"),
+        ("contact_full_name", "1", None, "Eva Roth"),
+        ("contact_address", "1", None, "Unknown "),
+        ("sales_commissions", "Tom ", None, "3.00"),
+        ("company_owners", " Lindau ", "c1", "Tom "),
+    }
+    bad = spark.read.options(**CSV_OPTIONS).csv(os.path.join(places["out"], "unreadable_invoice_files")).collect()
+    assert [r.file_name for r in bad] == ["bad.json"]
+
+
+def test_report_folders_keep_white_space(spark, sf001, scratch_dir):
+    clean = clean_orders(read_crate_orders(spark, sf001))
+    for name, report in write_reports(clean, flatten_invoices(read_invoice_docs(spark, sf001)), scratch_dir).items():
+        back = spark.read.schema(report.schema).options(**CSV_OPTIONS).csv(os.path.join(scratch_dir, name))
+        report = report.replace("", None)  # a CSV reader takes an empty value for a missing one
+        assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0, name
 
 
 def test_loading_and_quarantine_jobs_write_their_tables(spark, sf0001, scratch_dir):
@@ -146,4 +197,4 @@ def test_loading_and_quarantine_jobs_write_their_tables(spark, sf0001, scratch_d
 
     clean_out = os.path.join(scratch_dir, "clean")
     clean = loading.orders_clean(spark, sf0001, clean_out)
-    assert spark.read.parquet(clean_out).count() == clean.count()
+    assert clean.count() == loading.load_clean_orders(spark, sf0001).count()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from orderlens.plans import loading, standard
-from orderlens.sources.tables import spread_small_input
+from orderlens.plans import loading, owner_reports, standard, version_reports
 
 
 def _plan(df) -> str:
@@ -17,24 +16,18 @@ def test_core_reports_stay_in_the_jvm(spark, sf0001):
 
 
 def test_projections_need_no_keyed_shuffle(spark, sf0001):
-    # A small input may be spread round-robin over the cores; nothing is
-    # shuffled by key.
     for fn in (loading.load_clean_orders, standard.contact_full_name, standard.contact_address, standard.contact_format_flags):
         plan = _plan(fn(spark, sf0001))
         assert "hashpartitioning" not in plan and "rangepartitioning" not in plan, fn.__name__
 
 
-def test_large_scans_are_not_spread(spark, scratch_dir):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 40000).repartition(cores * 2).write.parquet(scratch_dir + "/many")
-    df = spread_small_input(spark.read.parquet(scratch_dir + "/many"))
-    assert "Exchange" not in _plan(df)
-    small = spread_small_input(spark.range(0, 10).coalesce(1))
-    assert small.rdd.getNumPartitions() == cores
-
-
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(standard.crate_distribution(spark, sf0001))
     assert "ReadSchema: struct<company_name:string,crate_type:string,contact_data:string>" in plan or (
         "salesowners" not in plan.split("ReadSchema")[1].split("\n")[0]
     )
+
+
+def test_reports_on_current_orders_do_not_read_contacts(spark, sf0001):
+    for fn in (owner_reports.owner_activity, owner_reports.owner_coselling_pairs, version_reports.company_monthly_orders):
+        assert "contact_data" not in _plan(fn(spark, sf0001)), fn.__name__

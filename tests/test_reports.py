@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from orderlens.functions.dates import parse_order_date
 from orderlens.operators import commissions, companies, owners
 from orderlens.operators.cleaning import clean_orders
-from orderlens.operators.invoices import flatten_invoices
-from tests.builders import invoice_body, invoice_docs, orders
+from orderlens.operators.invoices import flatten_invoices, invoice_counts
+from tests.builders import invoice_body, invoice_docs, orders, quoted
 
 
 def test_crate_distribution_counts_and_order(spark):
-    df = spark.createDataFrame(
-        [("X", "1"), ("X", "1"), ("X", "2"), ("Y", "1"), ("Y", "2"), ("Y", "2"), (None, "1"), ("x", "1")],
-        "company_name string, crate_type string",
-    )
-    rows = [tuple(r) for r in companies.crate_distribution(df).collect()]
-    assert rows == [(None, "1", 1), ("X", "1", 2), ("X", "2", 1), ("Y", "1", 1), ("Y", "2", 2), ("x", "1", 1)]
-    assert sum(r[2] for r in rows) == df.count()
+    # A depot that orders one crate type often, one without a name, and two spellings that stay apart.
+    lines = [("Nordhof", "Wood")] * 3 + [("Nordhof", "Metal"), (None, "Wood"), (None, None), ("nordhof", "Wood"), ("Nordhof ", "Wood")]
+    rows = [tuple(r) for r in companies.crate_distribution(spark.createDataFrame(lines, "company_name string, crate_type string")).collect()]
+    assert rows == [
+        (None, None, 1),
+        (None, "Wood", 1),
+        ("Nordhof", "Metal", 1),
+        ("Nordhof", "Wood", 3),
+        ("Nordhof ", "Wood", 1),
+        ("nordhof", "Wood", 1),
+    ]
 
 
 def _commissions(spark, order_rows, invoices):
@@ -27,18 +34,9 @@ def _commissions(spark, order_rows, invoices):
 
 
 def test_commission_tiers(spark):
-    rows = _commissions(
-        spark,
-        [(1, "A, B, C"), (2, "A, D"), (3, "E")],
-        [(1, "i1", "10000"), (2, "i2", "5000"), (3, "i3", "2000")],
-    ).collect()
-    assert [(r.salesowner, r.total_commission) for r in rows] == [
-        ("A", 9.0),
-        ("B", 2.5),
-        ("D", 1.25),
-        ("E", 1.2),
-        ("C", 0.95),
-    ]
+    # One invoice of 840 euros pays four listed owners; a credit of 40 euros takes back from the first.
+    rows = _commissions(spark, [(71, "Mia, Noah, Lea, Tom"), (72, "Mia")], [(71, "r1", "84000"), (72, "r2", "-4000")]).collect()
+    assert [(r.salesowner, r.total_commission) for r in rows] == [("Mia", 48.0), ("Noah", 21.0), ("Lea", 7.98), ("Tom", 0.0)]
 
 
 def test_commission_edge_cases(spark):
@@ -83,12 +81,10 @@ def test_doubling_invoices_doubles_commissions(spark):
 
 
 def test_company_owners_merge_ids_and_owners(spark):
-    df = spark.createDataFrame(
-        [(1, "X", "A, B"), (2, "X", "A, C"), (3, "Y", "D"), (4, "Z", "E, F"), (5, "Z", "E, F")],
-        "company_id long, company_name string, salesowners string",
-    )
-    got = sorted(tuple(r) for r in companies.company_owners(df).collect())
-    assert got == [(1, "X", "A, B, C"), (3, "Y", "D"), (4, "Z", "E, F")]
+    # A company that changed its id and its team, and one owner written with a trailing space.
+    lines = [(90, "Gut Lindau", "Tom, Mia"), (44, "Gut Lindau", "Mia"), (90, "Gut Lindau", "Lea"), (7, "Hafenmarkt", "Tom , Tom")]
+    got = sorted(tuple(r) for r in companies.company_owners(spark.createDataFrame(lines, "company_id long, company_name string, salesowners string")).collect())
+    assert got == [(7, "Hafenmarkt", "Tom, Tom "), (44, "Gut Lindau", "Lea, Mia, Tom")]
 
 
 def test_company_owners_nulls(spark):
@@ -229,3 +225,39 @@ def test_crate_counts_sum_to_clean_rows(spark, sf001):
     assert total == clean.count()
     pivot = companies.crate_mix_pivot(clean).groupBy().sum("plastic_count", "wood_count", "metal_count", "other_count").first()
     assert sum(pivot) == total
+
+
+def test_commission_by_company_and_share(spark):
+    lines = spark.createDataFrame(
+        [("c1", "Mia", "03.05.24", 30.0), ("c1", "Tom", "09.05.24", 10.0), ("c2", "Mia", "01.06.24", 5.0), (None, "Tom", "31.06.24", None)],
+        "company_id string, salesowner string, date string, commission double",
+    ).withColumn("commission", F.col("commission").cast("decimal(20,2)"))
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    by_company = {tuple(r) for r in commissions.commissions_by_company(lines).collect()}
+    assert by_company == {("c1", may, 40.0), ("c2", june, 5.0), (None, None, None)}
+    share = {tuple(r) for r in commissions.owner_commission_share(commissions.commissions_by_month(lines)).collect()}
+    assert share == {(may, "Mia", 30.0, 0.75), (may, "Tom", 10.0, 0.25), (june, "Mia", 5.0, 1.0), (None, "Tom", None, None)}
+
+
+def test_odd_invoice_documents_lose_only_what_is_odd(spark):
+    bodies = [
+        '{"data": []}',
+        '{"data": {"invoices": [{"id": "1", "grossValue": 12345678.90}, 7, {"id": "2"}]}}',
+        '{"data": {"invoices": [{"id": "3"}]}} {"data": null}',
+    ]
+    docs = invoice_docs(spark, bodies)
+    assert {r.doc_id: (r.readable, r.invoice_count) for r in invoice_counts(docs).collect()} == {1: (True, 0), 2: (True, 3), 3: (False, None)}
+    assert {(r.id, r.grossValue) for r in flatten_invoices(docs).collect()} == {("1", "12345678.90"), (None, None), ("2", None)}
+
+
+def test_contacts_are_read_strictly_and_literally(spark):
+    texts = {"a": '[{"city":"A"}] junk', "b": '[{"cp":12.50}]', "c": '[{"city":"","cp":"7"}]', "d": '[{"city":"B"}][]'}
+    clean = clean_orders(orders(spark, [{"order_id": k, "contact_data": quoted(v)} for k, v in texts.items()])).collect()
+    assert {r.order_id: r.cp for r in clean} == {"b": "12.50", "c": "7"}
+    plain = orders(spark, [{"order_id": k, "contact_data": v} for k, v in texts.items()])
+    assert {r.order_id: (r.city, r.cp) for r in clean_orders(plain, quoted=False).collect()} == {"b": ("Unknown", "12.50"), "c": ("", "7")}
+
+
+def test_dates_accept_no_line_break(spark):
+    df = spark.createDataFrame([("01.02.24",), ("01.02.24\n",)], "d string")
+    assert [r.x for r in df.select(parse_order_date("d").alias("x")).collect()] == [dt.date(2024, 2, 1), None]
