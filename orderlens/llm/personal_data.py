@@ -13,7 +13,6 @@ Positions count code points, ends are exclusive. Null and empty texts hold nothi
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from zlib import crc32
