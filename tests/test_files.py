@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import clean_orders
 from orderlens.operators.invoices import flatten_invoices
