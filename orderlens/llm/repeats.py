@@ -8,6 +8,9 @@ minimiser travel together as one piece of text to the bucket of that minimiser,
 pieces arrive in corpus order (document id, then position) and each window is looked for
 among the earlier ones.
 
+Each task reads its documents in order and sends equal pieces once: a later copy repeats all its windows, so only its place
+travels, to a bucket of its own. A passage that fills much of the corpus thus puts a few pieces of each task into its bucket.
+
 A minimiser holds one row per occurrence, a small part of the rows even if every document has it.
 """
 
@@ -24,6 +27,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.text_arrays import running_hash, scrambled, span_hash, text_blocks
 
 
+# Bytes of pieces that a task remembers to spot copies; it then forgets them and sends the next copy of each again.
+REMEMBERED_BYTES = 1 << 25
+
+
 @dataclass
 class Units:
     """Units of a block of texts: a hash value each, bounds of each text in units, and byte spans of the units."""
@@ -71,6 +78,27 @@ def window_runs(units: Units, window: int, anchor: int) -> Runs:
     return Runs(hashes[place[first]], text[first], first, np.diff(np.r_[new, len(start)]))
 
 
+class Sent:
+    """Pieces of text that a task has sent."""
+
+    def __init__(self, limit: int = REMEMBERED_BYTES) -> None:
+        self.limit, self.size, self.pieces = limit, 0, set()
+
+    def without_copies(self, pieces: list[bytes]) -> list[bytes | None]:
+        """``pieces`` with None for each that was sent before."""
+        out: list[bytes | None] = []
+        for piece in pieces:
+            if piece in self.pieces:
+                out.append(None)
+                continue
+            if self.size > self.limit:
+                self.size, self.pieces = 0, set()
+            self.pieces.add(piece)
+            self.size += len(piece)
+            out.append(piece)
+        return out
+
+
 #: Given pieces of text in order of (bucket, document, position) as lists, with each piece's number of windows,
 #: yields for each piece the windows that repeat an earlier one of its bucket: an array of their places, or None for all.
 FindRepeats = Callable[[list[int], list[bytes], list[int]], Iterator[np.ndarray | None]]
@@ -101,6 +129,7 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
     keys = found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias("keys"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = Sent()
         for batch in batches:
             batch = batch.filter(batch["keys"].is_valid())
             for low, stop, data, bounds in text_blocks(batch["text"]):
@@ -110,30 +139,39 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
                 wanted = wanted.flatten().to_numpy().view(np.uint64)
                 mark = scrambled(np.arange(stop - low, dtype=np.uint64) + np.uint64(1))
                 keep = np.flatnonzero(np.isin(runs.keys ^ mark[runs.text], wanted ^ np.repeat(mark, sizes)))
-                first, text = runs.first[keep], runs.text[keep]
-                begin, end = units.starts[first], units.ends[first + runs.count[keep] + window - 2]
+                keys, first, text, count = runs.keys[keep], runs.first[keep], runs.text[keep], runs.count[keep]
+                begin, end = units.starts[first], units.ends[first + count + window - 2]
                 raw = data.tobytes()
+                found = sent.without_copies([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())])
+                # Neighbouring copies become one row.
+                copy = np.array([p is None for p in found], bool)
+                joined = np.r_[False, copy[1:] & copy[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + count[:-1])][: len(copy)]
+                head = np.flatnonzero(~joined)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(runs.keys[keep].view(np.int64)),
-                        batch["doc_id"][low:stop].take(pa.array(text)),
-                        pa.array(first - units.bounds[text]),
-                        pa.array(runs.count[keep]),
-                        pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
+                        pa.array(keys[head].view(np.int64)),
+                        batch["doc_id"][low:stop].take(pa.array(text[head])),
+                        pa.array((first - units.bounds[text])[head]),
+                        pa.array(np.add.reduceat(count, head) if len(head) else count),
+                        pa.array([found[i] for i in head.tolist()], pa.binary()),
                     ],
                     ["key", "doc_id", "first", "count", "piece"],
                 )
 
     same = F.col("doc_id") == F.col("of")
-    cut = docs.join(keys, same, "left").select("doc_id", "text", "keys")
+    cut = docs.join(keys, same, "left").select("doc_id", "text", "keys").sortWithinPartitions("doc_id")
     cut = cut.mapInArrow(pieces, f"key long, doc_id {kind}, first long, count long, piece binary")
+    copy = F.col("piece").isNull()
+    cut = cut.withColumn("key", F.when(copy, F.xxhash64("doc_id", "first")).otherwise(F.col("key")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
             first, count = table["first"].to_numpy(), table["count"].to_numpy()
             rows, starts, sizes = [], [], []
-            hits = find(table["key"].to_pylist(), table["piece"].to_pylist(), count.tolist())
-            for i, hit in enumerate(hits):
+            whole = table.filter(table["piece"].is_valid())
+            hits = iter(find(whole["key"].to_pylist(), whole["piece"].to_pylist(), whole["count"].to_pylist()))
+            for i, copy in enumerate(table["piece"].is_null().to_pylist()):
+                hit = None if copy else next(hits)
                 if hit is None:
                     rows.append(i), starts.append(first[i]), sizes.append(count[i])
                 elif len(hit):

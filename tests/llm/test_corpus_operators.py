@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderlens.llm import byte_repeats, decontamination, embedding_groups, mixing, personal_data, quality, sharding, simhash, url_filter, word_repeats
+from orderlens.llm import byte_repeats, decontamination, embedding_groups, mixing, personal_data, quality, repeats, sharding, simhash, url_filter, word_repeats
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,6 +56,28 @@ def test_repeated_bytes(spark, texts):
     assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeated_bytes(_docs(spark, texts)).collect()} == expected
 
 
+@pytest.mark.parametrize("limit", [0, 300, 1 << 20])
+def test_copies_of_pieces_are_sent_once_while_remembered(limit):
+    sent = repeats.Sent(limit)
+    pieces = [bytes([65 + i % 5]) * 100 for i in range(40)]
+    got = [p for part in (pieces[:7], pieces[7:]) for p in sent.without_copies(part)]
+    assert all(g in (p, None) for g, p in zip(got, pieces)) and got[:5] == pieces[:5]
+    assert got[5:].count(None) == (35 if limit > 1000 else 0)
+
+
+def test_passage_in_most_documents_is_removed_from_all_but_the_first(spark):
+    rng = random.Random(12)
+    passage = " ".join(f"p{rng.random()}" for _ in range(60))
+    texts = [f"{i} {passage} {i * 7} {passage}" if i % 3 else f"own {rng.random()}" for i in range(1, 400)]
+    docs = _docs(spark, texts).repartition(7)
+    seen = set()
+    expected = {i: " ".join(_removed(t.split(), 20, seen)) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.kept for r in word_repeats.remove_repeated_words(docs).collect()} == expected
+    seen = set()
+    expected = {i: bytes(_removed(t.encode(), 100, seen)) for i, t in enumerate(texts)}
+    assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeated_bytes(docs).collect()} == expected
+
+
 def test_suffix_order_equals_sorting():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 400).astype(np.uint8)
