@@ -1,9 +1,9 @@
 """Company reports: crate mix, canonical ids and the owners of each company.
 
 Companies are grouped by their exact name text; NULL is a group of its own.
-Every aggregation here is a hash aggregate with a map-side partial step, so
-a company that holds a large share of all rows is reduced inside each task
-before the shuffle and never lands in one task whole.
+Every aggregation here has a map-side partial step, so a company that holds a
+large share of all rows is reduced inside each task before the shuffle and
+never lands in one task whole.
 """
 
 from __future__ import annotations
@@ -55,11 +55,6 @@ def _canonical(company_id: str = "company_id"):
     return F.when(has_null == 1, F.lit(None)).otherwise(F.min(company_id))
 
 
-def canonical_ids(clean: DataFrame) -> DataFrame:
-    """One row per company_name with its canonical id ``normalized_company_id``."""
-    return clean.groupBy("company_name").agg(_canonical().alias("normalized_company_id"))
-
-
 def company_canonical_id(clean: DataFrame) -> DataFrame:
     """Each distinct (company_name, company_id) with the name's canonical id.
 
@@ -73,8 +68,8 @@ def company_canonical_id(clean: DataFrame) -> DataFrame:
     return pairs.select("company_name", "company_id", normalized.alias("normalized_company_id"))
 
 
-def company_owners(clean: DataFrame) -> DataFrame:
-    """Per company name: canonical id and its distinct owners, sorted and joined by ', '.
+def _owner_sets(clean: DataFrame) -> DataFrame:
+    """Per company name: canonical id ``company_id`` and the array ``owners`` of its distinct owners.
 
     One aggregation: the outer explode lets rows without owners still supply
     the id, and the owner set is built with a partial step per task.
@@ -82,22 +77,21 @@ def company_owners(clean: DataFrame) -> DataFrame:
     exploded = clean.select(
         "company_name", "company_id", F.explode_outer(split_owners("salesowners")).alias("salesowner")
     )
-    agg = exploded.groupBy("company_name").agg(
+    return exploded.groupBy("company_name").agg(
         _canonical().alias("company_id"), F.collect_set("salesowner").alias("owners")
     )
-    return agg.where(F.size("owners") > 0).select(
+
+
+def company_owners(clean: DataFrame) -> DataFrame:
+    """Per company name: canonical id and its distinct owners, sorted and joined by ', '."""
+    return _owner_sets(clean).where(F.size("owners") > 0).select(
         "company_id", "company_name", F.array_join(F.sort_array("owners"), ", ").alias("list_salesowners")
     )
 
 
 def company_owner_pairs(clean: DataFrame) -> DataFrame:
     """Distinct (company_name, salesowner) with the name's canonical id."""
-    pairs = clean.select("company_name", F.explode(split_owners("salesowners")).alias("salesowner")).distinct()
-    ids = canonical_ids(clean)
-    joined = pairs.join(ids, pairs["company_name"].eqNullSafe(ids["company_name"]), "left")
-    return joined.select(
-        ids["normalized_company_id"].alias("company_id"), pairs["company_name"], pairs["salesowner"]
-    )
+    return _owner_sets(clean).select("company_id", "company_name", F.explode("owners").alias("salesowner"))
 
 
 def company_name_variants(orders: DataFrame) -> DataFrame:

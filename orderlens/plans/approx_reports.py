@@ -13,17 +13,16 @@ from orderlens.plans.loading import load_clean_orders, load_invoices
 from orderlens.sources.tables import read_crate_orders
 
 
-def owners_per_company_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def owners_per_company_approx(spark: SparkSession, data_dir: str, registers_log2: int = 14) -> DataFrame:
     """Approximate distinct sales owners per company name.
 
-    Every company's count must stay close, not just the average, so the
-    sketch uses a 1% relative standard error (about 13 KB of registers per
-    company and task before the merge). At 2% the sketch is a quarter of the
-    size, but small teams were seen off by 9%.
+    Most companies have a handful of owners. Their sketches list the values seen and are
+    exact; only large sets fill ``2 ** registers_log2`` registers (standard error below 1%).
     """
     clean = load_clean_orders(spark, data_dir)
     owners = clean.select("company_name", F.explode(split_owners("salesowners")).alias("salesowner"))
-    return sketches.approx_distinct(owners, ["company_name"], "salesowner", rsd, "approx_owner_count")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("salesowner", F.lit(registers_log2)))
+    return owners.groupBy("company_name").agg(estimate.alias("approx_owner_count"))
 
 
 def invoice_amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

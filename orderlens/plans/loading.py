@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +52,10 @@ def invoices_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     empty or not valid JSON go to ``out_dir/unreadable_documents``.
     """
     out_dir = out_dir or new_work_dir(spark, "invoices")
-    # Documents are parsed once; both tables come from the parsed copy.
-    parsed = parse_documents(read_invoice_docs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        unreadable = parsed.where(~F.col("readable")).select("doc_id", "file_name")
-        write_table(unreadable, os.path.join(out_dir, "unreadable_documents"))
-        return write_table(flatten_parsed(parsed), os.path.join(out_dir, "invoices"))
-    finally:
-        parsed.unpersist()
+    parsed = parse_documents(read_invoice_docs(spark, data_dir))
+    unreadable = parsed.where(~F.col("readable")).select("doc_id", "file_name")
+    write_table(unreadable, os.path.join(out_dir, "unreadable_documents"))
+    return write_table(flatten_parsed(parsed), os.path.join(out_dir, "invoices"))
 
 
 INVOICES_LOAD_SQL = f"""

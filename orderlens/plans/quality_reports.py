@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import quality
 from orderlens.operators.invoices import parse_documents
 from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, INVOICES_CTE, amount_sql, order_date_sql
-from orderlens.session import new_work_dir
+from orderlens.session import new_work_dir, stored
 from orderlens.sources.sinks import write_table
 from orderlens.sources.tables import read_crate_orders, read_deliveries, read_invoice_docs
 
@@ -22,13 +21,10 @@ def orders_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     rule, unchanged, to ``out_dir/passed``.
     """
     out_dir = out_dir or new_work_dir(spark, "orders-quarantine")
-    # The rules are evaluated once; both outputs come from the flagged lines.
-    flagged = quality.flag_order_lines(read_crate_orders(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(quality.passed_lines(flagged), os.path.join(out_dir, "passed"))
-        return write_table(quality.quarantined_lines(flagged), os.path.join(out_dir, "quarantine"))
-    finally:
-        flagged.unpersist()
+    # Each output checks the lines as it scans them: that costs less than keeping a copy of the whole feed.
+    flagged = quality.flag_order_lines(read_crate_orders(spark, data_dir))
+    write_table(quality.passed_lines(flagged), os.path.join(out_dir, "passed"))
+    return write_table(quality.quarantined_lines(flagged), os.path.join(out_dir, "quarantine"))
 
 
 ORDERS_QUARANTINE_SQL = f"""
@@ -54,18 +50,12 @@ def invoices_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "invoices-quarantine")
     docs = read_invoice_docs(spark, data_dir)
     orders = read_crate_orders(spark, data_dir)
-    # Documents are parsed and invoices checked once; both outputs come from that.
-    parsed = parse_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = quality.check_invoices(parsed, orders).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(quality.passed_invoices(checked), os.path.join(out_dir, "passed"))
-            quarantine = quality.unreadable_rows(parsed).unionByName(quality.failed_invoices(checked))
-            return write_table(quarantine, os.path.join(out_dir, "quarantine"))
-        finally:
-            checked.unpersist()
-    finally:
-        parsed.unpersist()
+    parsed = parse_documents(docs)
+    # Looking up the orders is a shuffle, so checked invoices are written once and both outputs come from that.
+    checked = stored(quality.check_invoices(parsed, orders), "checked-invoices")
+    write_table(quality.passed_invoices(checked), os.path.join(out_dir, "passed"))
+    quarantine = quality.unreadable_rows(parsed).unionByName(quality.failed_invoices(checked))
+    return write_table(quarantine, os.path.join(out_dir, "quarantine"))
 
 
 INVOICES_QUARANTINE_SQL = f"""
