@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import contacts as C
+from orderlens.functions.dates import parse_order_date
 from orderlens.operators.cleaning import contact_checks, with_contact_array
 
 
@@ -83,3 +85,22 @@ def city_order_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("city").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.count_distinct("order_id").alias("distinct_orders")
     )
+
+
+def current_contacts(latest: DataFrame) -> DataFrame:
+    """Per company id, the first contact with a name and a surname on its latest order that has one.
+
+    ``latest`` holds the current line of every order. Orders without a valid date come before all dated ones.
+    """
+    orders = _parsed(latest.where(F.col("company_id").isNotNull()), ["company_id", "order_id", "date", "received_at"])
+    named = F.filter("contacts", lambda c: c["contact_name"].isNotNull() & c["contact_surname"].isNotNull())
+    found = orders.select("company_id", "order_id", parse_order_date("date").alias("order_date"), "received_at", F.get(named, F.lit(0)).alias("contact"))
+    newest = F.max(F.struct("order_date", "received_at", "order_id", "contact")).alias("v")
+    picked = found.where(F.col("contact").isNotNull()).groupBy("company_id").agg(newest)
+    return picked.select(
+        "company_id",
+        C.full_name("v.contact.contact_name", "v.contact.contact_surname").alias("contact_full_name"),
+        C.address("v.contact.city", "v.contact.cp").alias("contact_address"),
+        "v.order_id",
+        "v.order_date",
+    )

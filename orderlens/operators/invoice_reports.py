@@ -68,15 +68,19 @@ def repeated_invoices(invoices: DataFrame) -> DataFrame:
     return agg.where(F.col("invoice_rows") >= 2)
 
 
-def unique_invoices(docs: DataFrame) -> DataFrame:
-    """One row per invoice id from the earliest document carrying it; NULL ids all kept."""
+def unique_invoices(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per invoice id from the earliest document carrying it; NULL ids all kept.
+
+    ``keep`` names the columns of that document to carry along: ``doc_id`` (alone when omitted), ``received_at``.
+    """
+    keep = keep or ["doc_id"]
     inv = flatten_invoices(docs, keep=["doc_id", "received_at"], with_position=True)
     fields = [n for n in schemas.INVOICE_FIELDS if n != "id"]
     earliest = F.min(F.struct("received_at", "doc_id", "position", *fields))
     keyed = inv.where(F.col("id").isNotNull()).groupBy("id").agg(earliest.alias("v"))
-    kept = keyed.select("id", *[F.col(f"v.{n}").alias(n) for n in fields], F.col("v.doc_id").alias("doc_id"))
-    no_id = inv.where(F.col("id").isNull()).select(*schemas.INVOICE_FIELDS, "doc_id")
-    return kept.select(*schemas.INVOICE_FIELDS, "doc_id").unionByName(no_id)
+    kept = keyed.select("id", *[F.col(f"v.{n}").alias(n) for n in [*fields, *keep]])
+    no_id = inv.where(F.col("id").isNull()).select(*schemas.INVOICE_FIELDS, *keep)
+    return kept.select(*schemas.INVOICE_FIELDS, *keep).unionByName(no_id)
 
 
 def invoices_before_orders(docs: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Commission reports per month, per rank tier and top earners per month."""
+"""Commission reports per month, company and rank tier, top earners, and the monthly settlement."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import commissions
+from orderlens.operators import commissions, payouts
 from orderlens.plans.loading import load_clean_orders, load_invoices
-from orderlens.plans.sql_common import order_date_sql
+from orderlens.plans.sql_common import INVOICES_CTE, amount_sql, order_date_sql, owners_cte
 from orderlens.plans.standard import COMMISSION_LINES_CTE
+from orderlens.session import new_work_dir
+from orderlens.sources.tables import read_crate_orders, read_invoice_docs
 
 
 def _lines_with_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,67 @@ ranked AS (
 )
 SELECT month, salesowner, total_commission, rank FROM ranked WHERE rank <= 5
 """
+
+
+def commission_payouts(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """What each owner is paid, or pays back, for each month's deliveries, kept in a ledger.
+
+    Every order counts once, in its current version, and every invoice id once. A rerun over the ledger in ``ledger_dir``
+    (a fresh folder in the shared checkpoint folder by default) leaves settled months unchanged.
+    """
+    found = payouts.monthly_payouts(read_crate_orders(spark, data_dir), read_invoice_docs(spark, data_dir))
+    return payouts.settle(found, ledger_dir or new_work_dir(spark, "payouts"))
+
+
+# States the total due at the end of every month in full, then takes differences.
+PAYOUTS_CTE = f"""
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', least(o.low, i.low)), greatest(o.high, i.high), INTERVAL 1 MONTH)) AS month
+    FROM (SELECT min(received_at) AS low, max(received_at) AS high FROM crate_orders) o,
+        (SELECT min(received_at) AS low, max(received_at) AS high FROM invoice_docs) i
+),
+in_force AS (
+    SELECT m.month, o.order_id, o.salesowners FROM months m JOIN crate_orders o ON o.received_at < m.month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY m.month, o.order_id ORDER BY o.received_at DESC, o.source_file DESC) = 1
+),
+single_invoices AS (
+    SELECT * FROM invoices QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY received_at, doc_id, position) = 1
+),
+billed AS (
+    SELECT f.month, f.salesowners, i.grossValue FROM in_force f
+    JOIN single_invoices i ON f.order_id = i.orderId AND i.received_at < f.month + INTERVAL 1 MONTH
+),
+{owners_cte("billed", "billed_owners")},
+due AS (
+    SELECT month, salesowner, sum(CAST(round({amount_sql('grossValue')} * (CASE rank WHEN 1 THEN 0.06 WHEN 2 THEN 0.025
+        WHEN 3 THEN 0.0095 ELSE 0 END) * 0.01, 2) AS DECIMAL(20,2))) AS total
+    FROM billed_owners GROUP BY ALL
+),
+payouts AS (
+    SELECT CAST(month AS DATE) AS month, salesowner, CAST(sum(total) AS DECIMAL(20,2)) AS payout FROM (
+        SELECT month, salesowner, total FROM due
+        UNION ALL SELECT month + INTERVAL 1 MONTH, salesowner, -total FROM due WHERE month < (SELECT max(month) FROM months)
+    ) GROUP BY ALL HAVING sum(total) <> 0
+)"""
+
+COMMISSION_PAYOUTS_SQL = f"""
+WITH {INVOICES_CTE}, {PAYOUTS_CTE}
+SELECT month, salesowner, payout FROM payouts
+"""
+
+
+def commission_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's total in the commission report against the amount due when each order and invoice counts once."""
+    lines = commissions.commission_lines(load_clean_orders(spark, data_dir), load_invoices(spark, data_dir))
+    due = payouts.monthly_payouts(read_crate_orders(spark, data_dir), read_invoice_docs(spark, data_dir))
+    return payouts.report_audit(lines, due)
+
+
+COMMISSION_REPORT_AUDIT_SQL = f"""
+WITH {COMMISSION_LINES_CTE}, {PAYOUTS_CTE},
+reported AS (SELECT salesowner, coalesce(sum(commission), 0) AS total FROM commission_lines GROUP BY ALL),
+paid AS (SELECT salesowner, sum(payout) AS total FROM payouts GROUP BY ALL)
+SELECT salesowner, coalesce(r.total, 0) AS reported_commission, coalesce(p.total, 0) AS due_commission,
+    coalesce(r.total, 0) - coalesce(p.total, 0) AS difference
+FROM reported r FULL JOIN paid p USING (salesowner)
+"""

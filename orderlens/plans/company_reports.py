@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import companies, contact_reports
+from orderlens.operators.versions import latest_versions
 from orderlens.plans.loading import load_clean_orders
-from orderlens.plans.sql_common import CLEAN_ORDERS_CTE
+from orderlens.plans.owner_reports import _LATEST_CTE
+from orderlens.plans.sql_common import CLEAN_ORDERS_CTE, CONTACT_CHECKS_CTE, order_date_sql
 from orderlens.sources.tables import read_crate_orders
 
 
@@ -109,3 +111,28 @@ CITY_ORDER_COUNTS_SQL = f"""
 WITH {CLEAN_ORDERS_CTE}
 SELECT city, count(*) AS clean_rows, count(DISTINCT order_id) AS distinct_orders FROM clean_orders GROUP BY city
 """
+
+
+def company_current_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to call at each company: the contact on its latest order that names one."""
+    columns = ["date", "company_id", "contact_data", "received_at"]
+    return contact_reports.current_contacts(latest_versions(read_crate_orders(spark, data_dir), columns))
+
+
+COMPANY_CURRENT_CONTACT_SQL = f"""
+WITH {CONTACT_CHECKS_CTE}, {_LATEST_CTE},
+named AS (
+    SELECT c.company_id, c.order_id, {order_date_sql('c.date')} AS order_date, c.received_at, CAST(e.key AS BIGINT) AS place,
+        json_extract_string(e.value, '$.contact_name') AS name, json_extract_string(e.value, '$.contact_surname') AS surname,
+        json_extract_string(e.value, '$.city') AS city, json_extract_string(e.value, '$.cp') AS cp
+    FROM contact_checked c SEMI JOIN latest USING (order_id, source_file), json_each(c.contacts_json) e
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY company_id
+        ORDER BY order_date DESC NULLS LAST, received_at DESC, order_id DESC, place) AS n
+    FROM named WHERE company_id IS NOT NULL AND name IS NOT NULL AND surname IS NOT NULL
+)
+SELECT company_id, name || ' ' || surname AS contact_full_name,
+    coalesce(city, 'Unknown') || ' ' || coalesce(cp, 'UNK00') AS contact_address, order_id, order_date
+FROM ranked WHERE n = 1
+"""

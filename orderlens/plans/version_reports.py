@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start, parse_order_date
+from orderlens.operators import demand
 from orderlens.operators.upsert import merge_order_files
 from orderlens.operators.versions import change_log, latest_versions
 from orderlens.plans.owner_reports import _LATEST_CTE
 from orderlens.plans.sql_common import order_date_sql
-from orderlens.session import new_work_dir
+from orderlens.session import new_work_dir, stored
 from orderlens.sources.tables import read_crate_orders
 
 
@@ -103,3 +104,30 @@ SELECT crate_type, order_date, day_count,
         RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_7d
 FROM days
 """
+
+
+def company_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the companies that first ordered in a month, how many order in each later month."""
+    return demand.retention_cohorts(company_monthly_orders(spark, data_dir))
+
+
+COMPANY_RETENTION_COHORTS_SQL = f"""
+WITH monthly AS ({COMPANY_MONTHLY_ORDERS_SQL}),
+firsts AS (SELECT company_id, min(month) AS cohort_month FROM monthly WHERE company_id IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+    count(DISTINCT company_id) AS active_companies, count(DISTINCT company_id) / cohort_size AS retention
+FROM monthly JOIN firsts USING (company_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
+
+def crate_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per crate type forecast for the next six months, and for the last six to show how well that works.
+
+    Demand counts current order versions by the month of a valid order date.
+    """
+    latest = latest_versions(read_crate_orders(spark, data_dir), ["date", "crate_type"])
+    dated = latest.select("crate_type", month_start(parse_order_date("date")).alias("month"))
+    dated = dated.where(F.col("month").isNotNull() & F.col("crate_type").isin(*demand.CRATE_TYPES))
+    counts = dated.groupBy("month", "crate_type").agg(F.count(F.lit(1)).alias("orders"))
+    return demand.demand_forecast(stored(counts, "monthly-demand"))
