@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from orderlens.llm.decontamination import find_passages
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.quality import KEEP_SCORE, quality_scores
-from orderlens.llm.sharding import assign_shards, with_text_keys
+from orderlens.llm.sharding import assign_shards, text_keys
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.storage import lookup, read_table
 from orderlens.session import stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` but for those whose id is in ``dropped``."""
+    """``docs`` but for those whose id is in ``dropped``. Documents without an id always stay."""
     return docs.join(lookup(stored(dropped.select("doc_id"), purpose)), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -31,9 +31,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every SimHash group."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    """Keep the document with the smallest id of every SimHash group, and one row of it if it is repeated."""
+    groups = stored(near_duplicates(docs), "near-duplicate-groups")
+    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(lookup(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return _without(kept, repeated, "repeated-ids").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,13 +61,11 @@ def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     Documents that come from no written file are ordered by a hash of their text.
     """
-    keyed = with_text_keys(docs)
+    key, tie, size = text_keys()
     if docs.inputFiles():
         part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
-        written = docs.select("*", F.coalesce(part, F.lit(0)).alias("part"), F.col("_metadata.row_index").alias("row"))
-        keyed = with_text_keys(written).withColumns({"shard_key": F.col("part"), "shard_tie": F.col("row")})
-        keyed = keyed.drop("part", "row")
-    return assign_shards(keyed)
+        key, tie = F.coalesce(part, F.lit(0)), F.col("_metadata.row_index")
+    return assign_shards(docs, key, tie, size)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import read_table
+from orderlens.llm.storage import lookup, read_table
 from orderlens.session import stored
 
 BLOCK_ROWS = 16
@@ -64,16 +64,17 @@ def mix_sources(
     """Every row of ``documents`` with its place in the mix.
 
     Adds ``mix_release``, ``mix_deadline`` and ``mix_slot`` of its block and
-    ``mix_position``, which orders the rows. ``weights`` maps sources to positive
+    ``mix_position``, which orders the rows; columns that already have these names are replaced. ``weights`` maps sources to positive
     weights; sources it does not name, and all without it, weigh their tempered
     size (scaled so that named and other sources compare by rows). Null is a source of its own. Within a
     source, rows follow a hash of ``doc_id``; repeated rows stand side by side.
     """
     spark = documents.sparkSession
+    places = [f"mix_{n}" for n in ("release", "deadline", "slot", "position")]
+    documents = documents.drop(*places)
     counts = {r["source"]: r["count"] for r in documents.groupBy("source").count().collect()}
     if not counts:
-        extra = [F.lit(None).cast("long").alias(f"mix_{n}") for n in ("release", "deadline", "slot", "position")]
-        return documents.select("*", *extra)
+        return documents.select("*", *[F.lit(None).cast("long").alias(p) for p in places])
     tempered = {source: float(n) ** TEMPERING for source, n in counts.items()}
     chosen = {source: (weights or {}).get(source, tempered[source]) for source in counts}
     quota = shares(dict(sorted(chosen.items(), key=lambda x: (x[0] is None, str(x[0])))))
@@ -87,14 +88,16 @@ def mix_sources(
     )
 
     same = F.col("source").eqNullSafe(F.col("mix_source"))
-    rows = documents.join(F.broadcast(parts), same).drop("mix_source")
+    # Packed, the columns of a document cannot clash with those of the mix.
+    packed = documents.select(F.struct("*").alias("document"), "doc_id", "source")
+    rows = packed.join(F.broadcast(parts), same).drop("mix_source")
     rows = rows.withColumn("mix_hash", F.xxhash64("doc_id")).withColumn("mix_part", F.pmod("mix_hash", "mix_parts"))
     sizes = stored(rows.groupBy("source", "mix_part").count(), "mix-parts")
     before = F.sum("count").over(Window.partitionBy("source").orderBy("mix_part")) - F.col("count")
     offsets = sizes.select(F.col("source").alias("mix_source"), F.col("mix_part").alias("part"), before.alias("mix_before"))
     numbered = rows.withColumn(
         "mix_number", F.row_number().over(Window.partitionBy("source", "mix_part").orderBy("mix_hash", "doc_id")) - 1
-    ).join(F.broadcast(offsets), same & (F.col("mix_part") == F.col("part")))
+    ).join(lookup(offsets), same & (F.col("mix_part") == F.col("part")))
     numbered = numbered.withColumn("mix_number", F.col("mix_number") + F.col("mix_before")).drop("mix_source", "mix_quota")
 
     block = F.floor(F.col("mix_number") / block_rows)
@@ -103,7 +106,7 @@ def mix_sources(
     )
     start = F.floor(F.col("mix_block") / F.col("mix_quota")) * period
     return placed.select(
-        *[documents[c] for c in documents.columns],
+        "document.*",
         (start + F.col("r")).alias("mix_release"),
         (start + F.col("d")).alias("mix_deadline"),
         (start + F.col("t")).alias("mix_slot"),

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import read_table
@@ -76,57 +76,52 @@ def choose_ranges(sizes: DataFrame, shards: int = SHARDS) -> tuple[Bounds, list[
         bounds = finer
 
 
-def assign_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to every row.
+def assign_shards(rows: DataFrame, key: Column, tie: Column, size: Column, shards: int = SHARDS) -> DataFrame:
+    """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to every row, in place of any columns so named.
 
-    ``rows`` has ``shard_key`` and ``shard_tie`` (longs that order the rows) and ``shard_size``; the three are
-    dropped. Rows alike in key and tie share a range but get slots of their own.
+    ``key`` and ``tie`` (longs) order the rows, and ``size`` counts their bytes. Rows alike in key and tie share a range but get
+    slots of their own.
     """
-    spark = rows.sparkSession
-    bounds, found = choose_ranges(stored(rows.select("shard_key", "shard_tie", "shard_size"), "shard-sizes"), shards)
-    total, before, taken, places = sum(size for _, size, _ in found), 0, [0] * shards, []
-    for number, size, count in found:
-        shard = min(shards - 1, int((before + size / 2) * shards / total))
+    spark, own = rows.sparkSession, [key.alias("shard_key"), tie.alias("shard_tie"), size.alias("shard_size")]
+    bounds, found = choose_ranges(stored(rows.select(*own), "shard-sizes"), shards)
+    total, before, taken, places = sum(n for _, n, _ in found), 0, [0] * shards, []
+    for number, volume, count in found:
+        shard = min(shards - 1, int((before + volume / 2) * shards / total))
         places.append((number, shard, taken[shard]))
         taken[shard] += count
-        before += size
+        before += volume
     offsets = spark.createDataFrame(places, "shard_range int, shard int, shard_offset long")
+    # Packed, the columns of a row cannot clash with those used here.
+    packed = rows.select(F.struct(*[c for c in rows.columns if c not in ("shard", "slot")]).alias("row"), *own)
     order = Window.partitionBy("shard_range").orderBy("shard_key", "shard_tie")
     return (
-        rows.withColumn("shard_range", _range_of(bounds))
-        .withColumn("slot", F.row_number().over(order) - 1)
+        packed.withColumn("shard_range", _range_of(bounds))
+        .withColumn("place", F.row_number().over(order) - 1)
         .join(F.broadcast(offsets), "shard_range")
-        .withColumn("slot", F.col("slot") + F.col("shard_offset"))
-        .drop("shard_range", "shard_offset", "shard_key", "shard_tie", "shard_size")
+        .select("row.*", "shard", (F.col("place") + F.col("shard_offset")).alias("slot"))
     )
 
 
-def with_text_keys(documents: DataFrame) -> DataFrame:
-    """Add the sharding columns of a document: text hash, id and bytes of text plus one.
+def text_keys() -> tuple[Column, Column, Column]:
+    """Order and size of documents for ``assign_shards``: text hash, id, and bytes of text plus one.
 
     A null text counts as empty and a null id as the smallest id.
     """
     text = F.coalesce("text", F.lit(""))
-    return documents.select(
-        "*",
-        F.xxhash64(text).alias("shard_key"),
-        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("shard_tie"),
-        (F.octet_length(text) + 1).cast("long").alias("shard_size"),
-    )
+    return F.xxhash64(text), F.coalesce("doc_id", F.lit(-(1 << 63))), (F.octet_length(text) + 1).cast("long")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with the size that counts and a checksum of its text."""
-    keyed = with_text_keys(read_table(spark, data_dir, "documents"))
-    narrow = keyed.select(
+    key, tie, size = text_keys()
+    narrow = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        F.col("shard_size").alias("size"),
+        size.alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        "shard_key",
-        "shard_tie",
-        "shard_size",
+        key.alias("text_hash"),
+        tie.alias("tie"),
     )
-    placed = assign_shards(narrow)
+    placed = assign_shards(narrow, F.col("text_hash"), F.col("tie"), F.col("size"))
     columns = ["doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot")]
     return placed.select(*columns, F.lit(None).cast("int").alias("grown_shard"))

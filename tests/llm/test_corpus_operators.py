@@ -184,14 +184,14 @@ def test_mix_keeps_every_row(spark):
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(1)
     docs = _docs(spark, ["copy" * 20] * 900 + [str(i) * rng.randint(0, 40) for i in range(2000)] + [None, ""])
-    rows = sharding.assign_shards(sharding.with_text_keys(docs), 4).collect()
+    rows = sharding.assign_shards(docs, *sharding.text_keys(), 4).collect()
     sizes, slots = [0] * 4, [[] for _ in range(4)]
     for r in rows:
         sizes[r.shard] += len((r.text or "").encode()) + 1
         slots[r.shard].append(r.slot)
     assert len(rows) == 2902 and min(sizes) > 0.95 * max(sizes)
     assert all(sorted(s) == list(range(len(s))) for s in slots)
-    assert sharding.assign_shards(sharding.with_text_keys(docs.limit(0)), 4).count() == 0
+    assert sharding.assign_shards(docs.limit(0), *sharding.text_keys(), 4).count() == 0
 
 
 def test_embedding_links(spark):
@@ -218,3 +218,55 @@ def test_pipeline_on_odd_table(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     assert set(docs.columns) | {"shard", "slot"} == set(result.columns)
     assert 0 < result.count() == result.select("doc_id").distinct().count() < docs.count()
+
+
+# Names that the operators use for columns of their own.
+CLASHING = ["of", "key", "keys", "n", "bits", "part", "row", "count", "component", "component_id", "shard", "slot", "shard_key", "shard_size", "shard_range"]
+CLASHING += ["document", "mix_part", "mix_number", "mix_slot", "mix_source", "found_in", "items", "candidates", "features", "score", "place", "term"]
+
+
+def _places(df):
+    return df.select("doc_id", "mix_position")
+
+
+DOCUMENT_OPERATORS = {
+    "personal_data": lambda docs, labels, bench: personal_data.find_personal_data(docs),
+    "repeated_bytes": lambda docs, labels, bench: byte_repeats.remove_repeated_bytes(docs),
+    "repeated_words": lambda docs, labels, bench: word_repeats.remove_repeated_words(docs),
+    "source_mix": lambda docs, labels, bench: _places(mixing.mix_sources(docs)),
+    "shards": lambda docs, labels, bench: sharding.assign_shards(docs, *sharding.text_keys()).select("doc_id", "shard", "slot"),
+    "simhash": lambda docs, labels, bench: simhash.near_duplicates(docs),
+    "quality": lambda docs, labels, bench: quality.quality_scores(docs, labels).select("doc_id", F.round("score", 6)),
+    "benchmark": lambda docs, labels, bench: decontamination.find_passages(docs, bench),
+}
+
+
+@pytest.mark.parametrize("name", DOCUMENT_OPERATORS)
+def test_odd_tables(spark, name):
+    """Null ids, sources and texts, repeated rows, a very long text, clashing columns, and no rows at all."""
+    operator = DOCUMENT_OPERATORS[name]
+    labels = spark.createDataFrame([(i, i % 2, i) for i in range(40)] + [(None, 1, 0), (5, None, 0)], "doc_id long, quality int, n int")
+    bench = spark.createDataFrame([(1, "w1 w2 w3", 0), (None, "w5 w6", 0), (3, None, 0)], "item_id long, text string, words int")
+    long_text = " ".join(f"w{i % 5000} 5@{i}" for i in range(60_000))
+    rows = [(i, f"w{i} w{i + 1} w{i + 2} +44 20 7946 0{i:03}", "en", "a" if i % 3 else None, i) for i in range(40)]
+    rows += [(40, long_text, None, "b", None), (41, None, None, None, None), (42, "", "", "", 0), rows[4], rows[4], (None, "w1 w2 w3", "en", "a", 8)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    plain = operator(docs, labels, bench).collect()
+    assert sorted(str(r.doc_id) for r in plain) == sorted(str(r[0]) for r in rows)
+    clashing = docs.withColumns({c: F.lit("x") for c in CLASHING})
+    assert sorted(map(repr, operator(clashing, labels, bench).collect())) == sorted(map(repr, plain))
+    assert operator(docs.limit(0), labels, bench).collect() == []
+
+
+def test_pipeline_with_repeated_rows_and_clashing_columns(spark, scratch_dir):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"v{rng.randint(0, 10**6)}" for _ in range(30)), "en", "a", i) for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[7], rows[7], (99, rows[8][1], "en", "b", 0)], DOCS).withColumns({c: F.lit(1) for c in CLASHING})
+    bench = spark.createDataFrame([("q", rows[9][1])], "item_id string, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    for name, table in (("documents", docs), ("benchmark", bench), ("labels", labels)):
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    result = corpus_pipeline.run(spark, scratch_dir)
+    assert set(result.columns) == set(docs.columns)
+    assert sorted(r.doc_id for r in result.collect()) == [i for i in range(60) if i != 9]
+
