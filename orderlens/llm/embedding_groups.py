@@ -1,15 +1,17 @@
 """Link near-duplicate embeddings of equal label with a robust-pruned neighbour graph.
 
-Exact copies are counted once and stand for each other. Vectors of a label go to the
-shards of their two nearest sampled centres. Each shard builds a flat graph: every vector
+Exact copies are counted once and stand for each other. Vectors of a label have their home in the
+shard of the nearest sampled centre, and are guests in every other shard whose border is at most half the
+distance of linked vectors away. Between the homes of two linked vectors, one of them is always that near to the
+border, so every link has a shard that is home to one of its vectors and holds both. Each shard builds a flat graph: every vector
 keeps few neighbours, and none that is much closer to a neighbour already kept. The
 adjacency lists of all shards are united. Each shard then searches for every vector's
-neighbours, greedily from the medoid and then outwards from the vector over everything
+neighbours if it is at home there, greedily from the medoid and then outwards from the vector over everything
 within a widened range. A part of the searches is audited against all vectors of the
 shard; a shard that misses links compares all its vectors instead. Only pairs whose cosine,
 in double precision, reaches the threshold are links.
 
-A shard that would exceed ``SHARD_ROWS`` is searched slice against slice, so no
+A shard that would exceed ``SHARD_ROWS`` is searched slice against slice, guests only against those at home, so no
 task holds more than two slices, and every pair is counted in one place only.
 
 Vectors that are null, zero, or hold null or non-finite numbers, and vectors without label, link
@@ -72,8 +74,21 @@ def sample_centres(nodes: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     return {k: unit_rows(table["vector"].filter(pa.array([x == k for x in keys]))) for k in set(keys)}
 
 
+def near_cells(rows: np.ndarray, centres: np.ndarray, threshold: float = THRESHOLD) -> list[list[int]]:
+    """The nearest centre of each unit row, then all whose border with it is at most half the distance of linked rows away."""
+    reach, out = np.sqrt(max(0.0, 2 - 2 * threshold)) / 2, []
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))
+    for at in range(0, len(rows), QUERIES):
+        near = rows[at : at + QUERIES] @ centres.T
+        home = near.argmax(1)
+        inside = near.max(1)[:, None] - near <= reach * apart[home] + 1e-7
+        inside[np.arange(len(home)), home] = False
+        out += [[h, *np.flatnonzero(x).tolist()] for h, x in zip(home.tolist(), inside)]
+    return out
+
+
 def in_shards(nodes: DataFrame) -> DataFrame:
-    """A row for each task that compares a node: the shard key, ``cells`` and ``slice`` of the node."""
+    """A row for each task that compares a node: the shard key, ``cells`` (the home first; guests have only that) and ``slice`` of the node."""
     centres = sample_centres(nodes)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,19 +97,31 @@ def in_shards(nodes: DataFrame) -> DataFrame:
             cells: list[list[int]] = [[0]] * len(keys)
             for key in set(keys) & set(centres):
                 own = [i for i, k in enumerate(keys) if k == key]
-                near = unit_rows(batch["vector"].take(pa.array(own))) @ centres[key].T
-                for i, best in zip(own, np.argsort(-near, axis=1, kind="stable")[:, :2].tolist()):
-                    cells[i] = best
+                for i, near in zip(own, near_cells(unit_rows(batch["vector"].take(pa.array(own))), centres[key])):
+                    cells[i] = near
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
     schema = "node long, label int, width int, copies long, vector array<float>, cells array<int>"
     placed = stored(nodes.select("node", "label", "width", "copies", "vector").mapInArrow(per_batch, schema), "vector-cells")
-    placed = placed.withColumn("cell", F.explode("cells"))
-    sizes = placed.groupBy("label", "width", "cell").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    placed = placed.join(sizes, ["label", "width", "cell"]).withColumn("slice", own)
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return other.withColumns({"a": F.least("slice", "other"), "b": F.greatest("slice", "other")}).drop("other", "slices")
+    placed = placed.withColumn("cell", F.explode("cells")).withColumn("home", F.col("cell") == F.col("cells")[0])
+    placed = placed.withColumn("cells", F.when(F.col("home"), F.col("cells")).otherwise(F.slice("cells", 1, 1)))
+    sizes = placed.groupBy("label", "width", "cell").agg(F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("guests"))
+    # Guests have slices of their own, after those of the rows at home, unless all fit into one.
+    whole = F.col("homes") + F.col("guests") <= SHARD_ROWS
+    sizes = sizes.where("homes > 0").select(
+        "label",
+        "width",
+        "cell",
+        F.ceil(F.col("homes") / SHARD_ROWS).cast("int").alias("homes"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("guests") / SHARD_ROWS)).cast("int").alias("guests"),
+    )
+    luck, visits = F.xxhash64("node"), ~F.col("home") & (F.col("guests") > 0)
+    own = F.when(visits, F.col("homes") + F.pmod(luck, F.col("guests"))).otherwise(F.pmod(luck, F.col("homes")))
+    placed = placed.join(sizes, ["label", "width", "cell"]).withColumn("slice", own.cast("int"))
+    last = F.col("homes") - 1 + F.when(F.col("home"), F.col("guests")).otherwise(0)
+    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    other = other.withColumns({"a": F.least("slice", "other"), "b": F.greatest("slice", "other")})
+    return other.drop("other", "home", "homes", "guests")
 
 
 def pruned_graph(rows: np.ndarray) -> np.ndarray:
@@ -153,19 +180,21 @@ def range_search(rows: np.ndarray, graph: list[np.ndarray], query: np.ndarray, w
     return seen
 
 
-def shard_links(rows: np.ndarray, graph: list[np.ndarray], threshold: float = THRESHOLD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Linked pairs (both directions) of the rows of a shard."""
+def shard_links(
+    rows: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, threshold: float = THRESHOLD
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs of ``queries`` (places of rows) with all rows of a shard."""
     wide = float(np.cos(min(np.pi, WIDENING * np.arccos(np.clip(threshold, -1, 1)))))
     n, exact = len(rows), False
-    audited = np.arange(0, n, AUDIT_EVERY)
+    audited = queries[::AUDIT_EVERY]
     if n > 1:
         for at in range(0, len(audited), QUERIES):
             part = audited[at : at + QUERIES]
             true = rows[part] @ rows.T >= threshold
             found = true & range_search(rows, graph, part, wide)
             exact |= bool(found.sum() < LEAST_RECALL * true.sum())
-    for at in range(0, n, QUERIES):
-        query = np.arange(at, min(n, at + QUERIES))
+    for at in range(0, len(queries), QUERIES):
+        query = queries[at : at + QUERIES]
         reached = np.ones((len(query), n), bool) if exact else range_search(rows, graph, query, wide)
         reached[np.arange(len(query)), query] = False
         i, j = np.nonzero(reached)
@@ -182,10 +211,11 @@ def _build(table: pa.Table) -> pa.Table:
 def _search(table: pa.Table) -> pa.Table:
     """For each node of a shard the copies it links with, counted where the pair belongs, and a linked node."""
     nodes, copies, slices = (table[c].to_numpy() for c in ("node", "copies", "slice"))
-    cells = [set(c) for c in table["cells"].to_pylist()]
+    cells = table["cells"].to_pylist()
     cell, crossing = table["cell"][0].as_py(), table["a"][0].as_py() != table["b"][0].as_py()
-    first_cell = np.array([min(c) for c in cells])
-    other_cell = np.array([max(c) for c in cells])
+    home = np.array([c[0] for c in cells])
+    homes, place_of = np.unique(home, return_inverse=True)
+    visited = np.array([np.isin(homes, c) for c in cells])
     order = np.argsort(nodes)
     graph = []
     for near in table["near"].to_pylist():
@@ -193,13 +223,15 @@ def _search(table: pa.Table) -> pa.Table:
         place = np.minimum(np.searchsorted(nodes, near, sorter=order), len(nodes) - 1)
         graph.append(order[place][nodes[order[place]] == near])
     count, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in shard_links(unit_rows(table["vector"]), graph):
-        # A pair that shares two cells counts in the smaller one only.
-        both = (first_cell[left] == first_cell[right]) & (other_cell[left] == other_cell[right])
-        here = ~both | (first_cell[left] == cell)
-        here &= (slices[left] != slices[right]) == crossing
-        np.add.at(count, left[here], copies[right[here]])
+    for left, right in shard_links(unit_rows(table["vector"]), graph, np.flatnonzero(home == cell)):
         merge_labels(labels, left, right)
+        # A pair that meets in the homes of both counts in the smaller one only.
+        here = (home[right] >= cell) | ~visited[left, place_of[right]]
+        here &= (slices[left] != slices[right]) == crossing
+        left, right = left[here], right[here]
+        np.add.at(count, left, copies[right])
+        guest = home[right] != cell
+        np.add.at(count, right[guest], copies[left[guest]])
     return pa.table({"node": nodes, "links": count, "joined": nodes[labels]})
 
 

@@ -213,6 +213,24 @@ def test_embedding_links(spark):
     assert all(got[i] == (0, i) for i in range(501, 507))
 
 
+@pytest.mark.parametrize("shard_rows", [40, 300])
+def test_embedding_links_across_many_shards(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(embedding_groups, "SHARD_ROWS", shard_rows)
+    rng = np.random.default_rng(5)
+    one, off = rng.normal(size=(2, 800, 16))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off -= (off * one).sum(1, keepdims=True) * one
+    off /= np.linalg.norm(off, axis=1, keepdims=True)
+    vectors = np.r_[one, 0.981 * one + np.sqrt(1 - 0.981**2) * off].astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert links.min() == 1
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id % 800) for r in embedding_groups.near_vectors(rows).collect()}
+    assert [i for i in range(1600) if got[i][0] != links[i]] == []
+    assert all(got[i][1] == got[i + 800][1] for i in range(800))
+
+
 def test_pipeline_on_odd_table(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     docs = spark.read.parquet(f"{odd}/documents.parquet")
