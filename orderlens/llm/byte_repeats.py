@@ -152,7 +152,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES) -> D
         for batch in batches:
             sizes, removed, kept = [], [], []
             for text, repeats in zip(batch["text"], batch["repeats"]):
-                text, spans = text.as_py() or b"", covered(repeats.as_py(), window)
+                text = text.as_py() or b""
+                spans = covered(repeats.as_py(), window, len(text))
                 sizes.append(len(text))
                 removed.append([{"start": a, "end": b} for a, b in spans])
                 kept.append(b"".join(text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(text)])))

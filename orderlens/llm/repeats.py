@@ -5,8 +5,10 @@ window, the one with the smallest hash is its minimiser, so equal windows have e
 minimisers at the same place, and neighbouring windows mostly share one. Minimisers
 that occur once in the corpus rule their windows out. Windows that share a repeated
 minimiser travel together as one piece of text to the bucket of that minimiser, where
-pieces arrive in corpus order (document id, then position) and each window is looked for
-among the earlier ones.
+pieces arrive in corpus order (document id, then a hash of id and text, then position) and each window is looked for
+among the earlier ones. Documents without an id come first.
+
+Rows alike in id and text are searched once: the first of them stands for all, and every window of the others repeats it.
 
 Each task reads its documents in order and sends equal pieces once: a later copy repeats all its windows, so only its place
 travels, to a bucket of its own. A passage that fills much of the corpus thus puts a few pieces of each task into its bucket.
@@ -29,6 +31,8 @@ from orderlens.llm.text_arrays import running_hash, scrambled, span_hash, text_b
 
 # Bytes of pieces that a task remembers to spot copies; it then forgets them and sends the next copy of each again.
 REMEMBERED_BYTES = 1 << 25
+# Windows of a row that repeats another one: more than any text has.
+ALL_WINDOWS = 1 << 40
 
 
 @dataclass
@@ -108,10 +112,13 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
     """``doc_id``, ``text`` (binary) and ``repeats`` of every document.
 
     ``repeats`` lists runs of windows (``first`` window, ``count``), null if there are none, whose content also starts earlier in the
-    corpus. Rows without text have no windows. Rows that share a ``doc_id`` are not told apart and should be made distinct first.
+    corpus; a run may reach beyond the end of the text. Rows without text have no windows.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    # Counts rows alike in id and text from 1.
+    copy_number = F.count(F.lit(1)).over(Window.partitionBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, 0))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,12 +128,12 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
                 order = np.lexsort((runs.keys, runs.text))
                 keys, text = runs.keys[order], runs.text[order]
                 third = np.r_[False, False, (keys[2:] == keys[:-2]) & (text[2:] == text[:-2])][: len(keys)]
-                ids = batch["doc_id"][first:stop].take(pa.array(text[~third]))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[~third].view(np.int64)), ids], ["key", "doc_id"])
+                rows = batch["row"][first:stop].take(pa.array(text[~third]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[~third].view(np.int64)), rows], ["key", "row"])
 
-    found = docs.mapInArrow(anchors, f"key long, doc_id {kind}")
+    found = docs.select("text", "row").mapInArrow(anchors, "key long, row long")
     found = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where(F.col("n") > 1)
-    keys = found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias("keys"))
+    keys = found.groupBy(F.col("row").alias("of")).agg(F.collect_set("key").alias("keys"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = Sent()
@@ -151,18 +158,20 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
                     [
                         pa.array(keys[head].view(np.int64)),
                         batch["doc_id"][low:stop].take(pa.array(text[head])),
+                        batch["row"][low:stop].take(pa.array(text[head])),
                         pa.array((first - units.bounds[text])[head]),
                         pa.array(np.add.reduceat(count, head) if len(head) else count),
                         pa.array([found[i] for i in head.tolist()], pa.binary()),
                     ],
-                    ["key", "doc_id", "first", "count", "piece"],
+                    ["key", "doc_id", "row", "first", "count", "piece"],
                 )
 
-    same = F.col("doc_id") == F.col("of")
-    cut = docs.join(keys, same, "left").select("doc_id", "text", "keys").sortWithinPartitions("doc_id")
-    cut = cut.mapInArrow(pieces, f"key long, doc_id {kind}, first long, count long, piece binary")
+    # Both joins of the texts deal them out alike, by row alone, so that Spark does so once.
+    cut = docs.join(keys, F.col("row") == F.col("of"), "left").withColumn("copy", copy_number).where("copy = 1")
+    cut = cut.select("doc_id", "row", "text", "keys").sortWithinPartitions("doc_id", "row")
+    cut = cut.mapInArrow(pieces, f"key long, doc_id {kind}, row long, first long, count long, piece binary")
     copy = F.col("piece").isNull()
-    cut = cut.withColumn("key", F.when(copy, F.xxhash64("doc_id", "first")).otherwise(F.col("key")))
+    cut = cut.withColumn("key", F.when(copy, F.xxhash64("row", "first")).otherwise(F.col("key")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
@@ -179,13 +188,16 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
                     rows += [i] * len(new)
                     starts += (first[i] + hit[new]).tolist()
                     sizes += np.diff(np.r_[new, len(hit)]).tolist()
-            ids = table["doc_id"].combine_chunks().take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "first", "count"])
+            of, ids = (table[c].combine_chunks().take(pa.array(rows, pa.int64())) for c in ("row", "doc_id"))
+            yield pa.RecordBatch.from_arrays([of, ids, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["of", "of_id", "first", "count"])
 
-    dealt = cut.repartition("key").sortWithinPartitions("key", "doc_id", "first")
-    repeats = dealt.mapInArrow(search, f"doc_id {kind}, first long, count long")
-    repeats = repeats.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
-    return docs.join(repeats, same, "left").select("doc_id", "text", "repeats")
+    dealt = cut.repartition("key").sortWithinPartitions("key", "doc_id", "row", "first")
+    repeats = dealt.mapInArrow(search, f"of long, of_id {kind}, first long, count long")
+    repeats = repeats.repartition("of").groupBy("of", "of_id").agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
+    same_id = F.coalesce(F.col("doc_id") == F.col("of_id"), F.col("doc_id").isNull() & F.col("of_id").isNull())
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(ALL_WINDOWS).alias("count")))
+    marked = docs.join(repeats, (F.col("row") == F.col("of")) & same_id, "left").withColumn("copy", copy_number)
+    return marked.select("doc_id", "text", F.when(F.col("copy") > 1, whole).otherwise(F.col("repeats")).alias("repeats"))
 
 
 def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -204,10 +216,12 @@ def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def covered(repeats: list[dict] | None, window: int) -> list[tuple[int, int]]:
-    """Spans of units that the windows of ``repeats`` cover, merged and in order."""
+def covered(repeats: list[dict] | None, window: int, size: int) -> list[tuple[int, int]]:
+    """Spans of units that the windows of ``repeats`` cover in a text of ``size`` units, merged and in order."""
     spans: list[tuple[int, int]] = []
-    for start, end in sorted((r["first"], r["first"] + r["count"] + window - 1) for r in repeats or ()):
+    if size < window:
+        return spans
+    for start, end in sorted((r["first"], min(size, r["first"] + r["count"] + window - 1)) for r in repeats or ()):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:

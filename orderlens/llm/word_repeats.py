@@ -71,7 +71,7 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW_WORDS) -> D
             for text, repeats in zip(batch["text"], batch["repeats"]):
                 words = (text.as_py() or b"").split()
                 total.append(len(words))
-                for start, end in reversed(covered(repeats.as_py(), window)):
+                for start, end in reversed(covered(repeats.as_py(), window, len(words))):
                     del words[start:end]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())

@@ -78,6 +78,16 @@ def test_passage_in_most_documents_is_removed_from_all_but_the_first(spark):
     assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeated_bytes(docs).collect()} == expected
 
 
+def test_one_copy_of_a_text_stays_when_rows_repeat_or_have_no_id(spark):
+    rng = random.Random(13)
+    one, two, three, four = (" ".join(f"q{rng.random()}" for _ in range(30)) for _ in range(4))
+    rows = [(1, one), (1, one), (1, one), (2, two), (2, three), (3, three), (None, four), (None, four), (4, four), (5, "short"), (5, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    expected = sorted([(1, one), (1, ""), (1, ""), (2, two), (2, three), (3, ""), (None, four), (None, ""), (4, ""), (5, "short"), (5, "short")], key=str)
+    assert sorted([(r.doc_id, r.kept) for r in word_repeats.remove_repeated_words(docs).collect()], key=str) == expected
+    assert sorted([(r.doc_id, bytes(r.kept).decode()) for r in byte_repeats.remove_repeated_bytes(docs).collect()], key=str) == expected
+
+
 def test_suffix_order_equals_sorting():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 400).astype(np.uint8)
