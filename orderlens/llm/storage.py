@@ -14,6 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def lookup(table: DataFrame) -> DataFrame:
+def lookup(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored ``table`` for broadcast when its counted rows are few; else leave the join to Spark."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= most_rows else table
