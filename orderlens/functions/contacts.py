@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from orderlens import schemas
+from orderlens.functions.json_text import single_value
 
 # Placeholders for contact fields that are missing or JSON null.
 DEFAULT_CONTACT_NAME = "John"
@@ -53,20 +53,13 @@ def reject_reason(c: str | Column) -> Column:
     )
 
 
-def keep_literals(text: Column, fields: list[str]) -> Column:
-    """JSON text with the bare numbers of ``fields`` put in quotes, so that they are read as they are written."""
-    number = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*){number}(?=\s*[,}}])', '$1"$2"')
-
-
 def parse_contacts(text: str | Column, flag: str | Column) -> Column:
-    """The contact array for well-shaped text; NULL when unreadable or flag 0.
-
-    The text is read as the only element of an array, so anything after the contact array makes it unreadable.
-    """
-    whole = F.concat(F.lit("["), keep_literals(_col(text), schemas.CONTACT.fieldNames()), F.lit("]"))
-    read = F.from_json(whole, ArrayType(schemas.CONTACTS), {"mode": "PERMISSIVE"})
-    return F.when((_col(flag) == 1) & (F.size(read) == 1), read[0])
+    """The contact array for well-shaped text; NULL when flag is 0 or the text is not one valid array of objects."""
+    value = single_value(_col(text), schemas.CONTACT.fieldNames())
+    read = F.array(F.from_json(value, schemas.CONTACTS))
+    # An element that is no object reads as NULL.
+    objects = F.transform(read, lambda r: F.when(~F.exists(r, lambda c: c.isNull()), r))[0]
+    return F.when(_col(flag) == 1, objects)
 
 
 def full_name(name: str | Column, surname: str | Column) -> Column:

@@ -75,12 +75,11 @@ def unique_invoices(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = keep or ["doc_id"]
     inv = flatten_invoices(docs, keep=["doc_id", "received_at"], with_position=True)
-    fields = [n for n in schemas.INVOICE_FIELDS if n != "id"]
-    earliest = F.min(F.struct("received_at", "doc_id", "position", *fields))
-    keyed = inv.where(F.col("id").isNotNull()).groupBy("id").agg(earliest.alias("v"))
-    kept = keyed.select("id", *[F.col(f"v.{n}").alias(n) for n in [*fields, *keep]])
-    no_id = inv.where(F.col("id").isNull()).select(*schemas.INVOICE_FIELDS, *keep)
-    return kept.select(*schemas.INVOICE_FIELDS, *keep).unionByName(no_id)
+    # An invoice without id is a group of its own, named by its place.
+    place = F.when(F.col("id").isNull(), F.struct("doc_id", "position"))
+    earliest = F.min(F.struct("received_at", "doc_id", "position", *[n for n in schemas.INVOICE_FIELDS if n != "id"]))
+    kept = inv.groupBy("id", place.alias("place")).agg(earliest.alias("v"))
+    return kept.select("id", *[F.col(f"v.{n}").alias(n) for n in [*schemas.INVOICE_FIELDS[1:], *keep]])
 
 
 def invoices_before_orders(docs: DataFrame, orders: DataFrame) -> DataFrame:

@@ -7,29 +7,26 @@ one valid object is unreadable; one whose ``data`` is null or odd just holds no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.contacts import keep_literals
+from orderlens.functions.json_text import single_value
 from orderlens.functions.money import amount_cents
 
-# A JSON object text starts with '{' and ends with '}', apart from white space.
-OBJECT_SHAPE_PATTERN = r"(?s)^\s*\{.*\}\s*$"
+INVOICE_LIST = "data struct<invoices: array<string>>"
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``readable`` (one valid JSON object) and ``invoices`` (the elements of data.invoices) to each document.
+    """Add ``document``, the text of one valid JSON object, and ``readable``, whether the body is that."""
+    is_object = F.col(body).rlike(r"^\s*\{")
+    parsed = docs.withColumn("document", F.when(is_object, single_value(F.col(body), schemas.INVOICE_FIELDS)))
+    return parsed.withColumn("readable", F.col("document").isNotNull())
 
-    The text is read as the only element of an array, so that a second value or text after the object shows.
-    """
-    text = keep_literals(F.col(body), schemas.INVOICE_FIELDS)
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    one_object = (F.size(whole) == 1) & F.col(body).rlike(OBJECT_SHAPE_PATTERN)
-    # Each level is read on its own, so an odd value costs only itself.
-    listed = F.from_json(F.get_json_object(text, "$.data.invoices"), "array<string>")
-    invoices = F.transform(listed, lambda i: F.from_json(i, schemas.INVOICE))
-    return docs.withColumns({"readable": F.coalesce(one_object, F.lit(False)), "invoices": invoices})
+
+def listed_invoices() -> Column:
+    """The elements of data.invoices of ``document``, each as text; NULL where there is no such array."""
+    return F.from_json("document", INVOICE_LIST)["data"]["invoices"]
 
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
@@ -50,14 +47,10 @@ def flatten_invoices(docs: DataFrame, keep: list[str] | None = None, with_positi
 def flatten_parsed(parsed: DataFrame, keep: list[str] | None = None, with_position: bool = False) -> DataFrame:
     """:func:`flatten_invoices` for documents already passed through :func:`parse_documents`."""
     keep = keep or []
-    exploded = parsed.where(F.col("readable")).select(
-        *keep,
-        F.posexplode("invoices").alias("position", "invoice"),
-    )
-    out = [F.col(f"invoice.{n}").alias(n) for n in schemas.INVOICE_FIELDS] + keep
-    if with_position:
-        out.append("position")
-    return exploded.select(*out)
+    elements = parsed.select(*keep, F.posexplode(listed_invoices()).alias("position", "element"))
+    # A generator, unlike a projection, is never repeated in the filters of a report.
+    fields = elements.select(*keep, "position", F.inline(F.array(F.from_json("element", schemas.INVOICE))))
+    return fields.select(*schemas.INVOICE_FIELDS, *keep, *(["position"] if with_position else []))
 
 
 def with_amount(invoices: DataFrame) -> DataFrame:
@@ -67,7 +60,5 @@ def with_amount(invoices: DataFrame) -> DataFrame:
 
 def invoice_counts(docs: DataFrame) -> DataFrame:
     """Per document: readable flag and number of invoices (NULL if unreadable)."""
-    parsed = parse_documents(docs)
-    invoices = F.col("invoices")
-    count = F.when(F.col("readable"), F.when(invoices.isNull(), F.lit(0)).otherwise(F.size(invoices)))
-    return parsed.select("doc_id", "file_name", "readable", count.cast("int").alias("invoice_count"))
+    count = F.when(F.col("readable"), F.coalesce(F.size(listed_invoices()), F.lit(0)))
+    return parse_documents(docs).select("doc_id", "file_name", "readable", count.cast("int").alias("invoice_count"))

@@ -62,23 +62,35 @@ def test_keep_unparsed_keeps_one_row(spark):
     assert {r.city for r in kept} == {"Unknown"}
 
 
-def test_direct_full_name_uses_placeholder_for_any_missing_part(spark):
-    # Every missing part gives the placeholder.
-    df = spark.createDataFrame(
-        [(1, "John", "Doe"), (2, "Ana", None), (3, None, "Ruiz"), (4, None, None)],
-        "order_id long, contact_name string, contact_surname string",
-    )
-    got = {r.order_id: r.contact_full_name for r in contact_full_names(df).collect()}
-    assert got == {1: "John Doe", 2: "John Doe", 3: "John Doe", 4: "John Doe"}
+# Orders with the contact details that reports show of them, one pair per contact.
+SHOWN_DETAILS = {
+    # Empty text and white space are given values.
+    '[{"contact_name":"","contact_surname":" ","city":"","cp":" "}]': [("  ", "  ")],
+    # A name that is spelled like a placeholder stays one.
+    '[{"contact_name":"Doe","contact_surname":"John","city":"UNK00","cp":"Unknown"}]': [("Doe John", "UNK00 Unknown")],
+    # Each contact of an order is shown on its own.
+    '[{"contact_surname":"Okafor","cp":"90-210"},{"city":"Łódź","contact_name":"Wiktoria  Anna"},{"cp":5}]': [
+        ("John Okafor", "Unknown 90-210"),
+        ("Wiktoria  Anna Doe", "Łódź UNK00"),
+        ("John Doe", "Unknown 5"),
+    ],
+}
 
 
-def test_direct_address_defaults_each_part(spark):
-    df = spark.createDataFrame(
-        [(1, "Vigo", "36201"), (2, None, "36201"), (3, "Vigo", None), (4, None, None)],
-        "order_id long, city string, cp string",
-    )
-    got = {r.order_id: r.contact_address for r in contact_addresses(df).collect()}
-    assert got == {1: "Vigo 36201", 2: "Unknown 36201", 3: "Vigo UNK00", 4: "Unknown UNK00"}
+def test_contact_details_of_whole_orders(spark):
+    texts = list(SHOWN_DETAILS)
+    clean = clean_orders(orders(spark, [{"order_id": str(i), "contact_data": quoted(t)} for i, t in enumerate(texts)]))
+    names = sorted((r.order_id, r.contact_full_name) for r in contact_full_names(clean).collect())
+    places = sorted((r.order_id, r.contact_address) for r in contact_addresses(clean).collect())
+    assert names == sorted((str(i), n) for i, t in enumerate(texts) for n, _ in SHOWN_DETAILS[t])
+    assert places == sorted((str(i), a) for i, t in enumerate(texts) for _, a in SHOWN_DETAILS[t])
+
+
+def test_details_of_tables_with_missing_values(spark):
+    """The reports also take tables whose fields were never filled in."""
+    table = spark.createDataFrame([("k", None, "", None, "")], "order_id string, contact_name string, contact_surname string, city string, cp string")
+    assert contact_full_names(table).first().contact_full_name == "John Doe"
+    assert contact_addresses(table).first().contact_address == "Unknown "
 
 
 @pytest.mark.parametrize(
