@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.json_text import single_value
+from orderlens.functions.json_text import objects_in_array
 
 # Placeholders for contact fields that are missing or JSON null.
 DEFAULT_CONTACT_NAME = "John"
@@ -24,9 +24,6 @@ DEFAULT_FULL_NAME = "John Doe"
 BAD_FORMAT = "Bad format"
 NULL_CONTACT = "Null contact_data"
 
-# Starts with '[' and has a ']' somewhere after it.
-ARRAY_SHAPE_PATTERN = r"(?s)^\[.*\]"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,20 +31,27 @@ def _col(c: str | Column) -> Column:
 
 def repair_quotes(c: str | Column) -> Column:
     """Undo CSV quoting: drop one leading and one trailing '"', then '""' -> '"'."""
-    unwrapped = F.regexp_replace(_col(c), r'^"|"\z', "")
+    s = _col(c)
+    headless = F.when(s.startswith('"'), F.substr(s, F.lit(2))).otherwise(s)
+    unwrapped = F.when(headless.endswith('"'), F.left(headless, F.length(headless) - 1)).otherwise(headless)
     return F.replace(unwrapped, F.lit('""'), F.lit('"'))
 
 
+def _has_array_shape(s: Column) -> Column:
+    """Starts with '[' and has a ']' somewhere after it."""
+    return s.startswith("[") & s.contains("]")
+
+
 def shape_flag(c: str | Column) -> Column:
     """1 when the text looks like a JSON array, else 0 (also for NULL)."""
-    return F.coalesce(_col(c).rlike(ARRAY_SHAPE_PATTERN).cast("int"), F.lit(0))
+    return F.coalesce(_has_array_shape(_col(c)).cast("int"), F.lit(0))
 
 
 def reject_reason(c: str | Column) -> Column:
     """'Bad format', 'Null contact_data' or '', first match wins."""
     s = _col(c)
     return (
-        F.when(s.isNotNull() & ~s.rlike(ARRAY_SHAPE_PATTERN), F.lit(BAD_FORMAT))
+        F.when(s.isNotNull() & ~_has_array_shape(s), F.lit(BAD_FORMAT))
         .when(s.contains("NULL") | s.isNull(), F.lit(NULL_CONTACT))
         .otherwise(F.lit(""))
     )
@@ -55,11 +59,11 @@ def reject_reason(c: str | Column) -> Column:
 
 def parse_contacts(text: str | Column, flag: str | Column) -> Column:
     """The contact array for well-shaped text; NULL when flag is 0 or the text is not one valid array of objects."""
-    value = single_value(_col(text), schemas.CONTACT.fieldNames())
-    read = F.array(F.from_json(value, schemas.CONTACTS))
-    # An element that is no object reads as NULL.
-    objects = F.transform(read, lambda r: F.when(~F.exists(r, lambda c: c.isNull()), r))[0]
-    return F.when(_col(flag) == 1, objects)
+    fields = schemas.CONTACT.fieldNames()
+    contacts = F.transform(
+        objects_in_array(_col(text), fields), lambda o: F.struct(*[F.try_element_at(o, F.lit(f)).alias(f) for f in fields])
+    )
+    return F.when(_col(flag) == 1, contacts)
 
 
 def full_name(name: str | Column, surname: str | Column) -> Column:

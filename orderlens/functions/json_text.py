@@ -1,11 +1,13 @@
 """Strict reading of JSON text.
 
 Spark's JSON reader is lenient: it accepts single quotes, stops after the first value, and skips what it cannot read inside
-an object. Reading the value as plain text first, as an element of an array, makes any fault show; what comes out is valid JSON.
+an object with declared fields. Texts and maps, read as elements of an array, make any fault show.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +23,28 @@ def keep_literals(text: Column, fields: list[str]) -> Column:
     return F.when(text.rlike(REWRITTEN_NUMBER), quoted).otherwise(text)
 
 
-def single_value(text: Column, fields: list[str]) -> Column:
-    """The JSON value that ``text`` consists of, as text; NULL if it is not exactly one valid value.
+def _only_value(text: Column, fields: list[str], kind: str, head: str, tail: str, checksum: Callable[[Column], Column]) -> Column:
+    """The value of type ``kind`` that ``text`` consists of; NULL if it is not exactly one valid value.
 
-    Numbers of ``fields`` become strings. The array ends with a checksum of the text, which the text itself cannot hold: a text
-    that closes the array early, or has more than one value, thus never passes.
+    It is read as the first element of an array that ends with a checksum of the text, which the text itself cannot hold: a text that
+    closes the array early, or has more than one value, thus never passes. ``head`` and ``tail`` make the checksum a value of the same type.
     """
     mark = F.xxhash64(text).cast("string")
-    array = F.concat(F.lit("["), keep_literals(text, fields), F.lit(',"'), mark, F.lit('"]'))
+    array = F.concat(F.lit("["), keep_literals(text, fields), F.lit(f",{head}"), mark, F.lit(f"{tail}]"))
     # Within the function the array is read once, however often it is looked at.
-    read = F.array(F.from_json(array, "array<string>", STRICT))
-    return F.transform(read, lambda r: F.when((F.size(r) == 2) & (r[1] == mark), r[0]))[0]
+    read = F.array(F.from_json(array, f"array<{kind}>", STRICT))
+    return F.transform(read, lambda r: F.when((F.size(r) == 2) & (checksum(r[1]) == mark), r[0]))[0]
+
+
+def single_value(text: Column, fields: list[str]) -> Column:
+    """The JSON value that ``text`` consists of, as text; NULL if it is not exactly one valid value. Numbers of ``fields`` become strings."""
+    return _only_value(text, fields, "string", '"', '"', lambda last: last)
+
+
+def objects_in_array(text: Column, fields: list[str]) -> Column:
+    """The objects of the JSON array that ``text`` consists of, each a map of texts; NULL if it is anything else.
+
+    Bare numbers of ``fields`` keep their digits.
+    """
+    objects = _only_value(text, fields, "array<map<string, string>>", '[{"checksum":"', '"}]', lambda last: F.try_element_at(last[0], F.lit("checksum")))
+    return F.transform(F.array(objects), lambda r: F.when(~F.exists(r, lambda o: o.isNull()), r))[0]

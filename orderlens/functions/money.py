@@ -11,8 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed decimal number: digits, then optionally '.' and digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# An optionally signed decimal number: digits, then optionally '.' and digits; white space around it is ignored.
+AMOUNT_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 # Type of a readable amount in cents; wide enough for any realistic invoice
 # and narrow enough that amount x rate stays exact in 38 digits.
@@ -29,15 +29,9 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_blanks(c: str | Column) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def amount_cents(c: str | Column) -> Column:
     """The gross value in cents as a decimal, NULL when it is not a number."""
-    s = strip_blanks(c)
-    return F.when(s.rlike(AMOUNT_PATTERN), s.try_cast(AMOUNT_TYPE))
+    return F.when(_col(c).rlike(AMOUNT_PATTERN), _col(c).try_cast(AMOUNT_TYPE))
 
 
 def commission_rate(rank: str | Column, rates=COMMISSION_RATES) -> Column:

@@ -25,30 +25,21 @@ def orders_invoices(clean: DataFrame, invoices: DataFrame, keep: list[str] | Non
     """
     keep = keep or []
     left = clean.select("order_id", *keep)
-    right = invoices.select(F.col("orderId"), F.col("id").alias("invoice_id"), "grossValue")
-    joined = left.join(right, left["order_id"] == right["orderId"], "inner")
-    return joined.select("order_id", "invoice_id", "grossValue", *keep)
+    right = invoices.select("orderId", F.col("id").alias("invoice_id"), "grossValue")
+    return left.join(right, left["order_id"] == right["orderId"], "inner").select("order_id", "invoice_id", "grossValue", *keep)
 
 
 def commission_lines(clean: DataFrame, invoices: DataFrame, keep: list[str] | None = None, rates=COMMISSION_RATES) -> DataFrame:
     """One row per invoiced clean row and listed owner with its commission in euros."""
     keep = keep or []
-    paired = orders_invoices(clean, invoices, ["salesowners", *keep])
-    listed = paired.select(
-        "order_id", "invoice_id", "grossValue", *keep, split_owners("salesowners").alias("_owners")
-    )
-    exploded = listed.select(
-        "order_id", "invoice_id", "grossValue", *keep, "_owners", F.explode("_owners").alias("salesowner")
-    )
+    left = clean.select("order_id", split_owners("salesowners").alias("_owners"), *keep)
+    # Amounts are read once per invoice, before the join repeats them.
+    right = invoices.select("orderId", F.col("id").alias("invoice_id"), amount_cents("grossValue").alias("_amount"))
+    paired = left.join(right, left["order_id"] == right["orderId"], "inner")
+    exploded = paired.select("order_id", "invoice_id", "_amount", *keep, "_owners", F.explode("_owners").alias("salesowner"))
     ranked = exploded.withColumn("rank", owner_rank("_owners", "salesowner"))
-    return ranked.select(
-        "order_id",
-        "invoice_id",
-        "salesowner",
-        "rank",
-        commission_euros(amount_cents("grossValue"), "rank", rates).alias("commission"),
-        *keep,
-    )
+    commission = commission_euros("_amount", "rank", rates).alias("commission")
+    return ranked.select("order_id", "invoice_id", "salesowner", "rank", commission, *keep)
 
 
 def _total(col: str = "commission"):

@@ -4,7 +4,7 @@ A window over a whole group sends all its rows to one task. Here a group is firs
 into parts along its order: ``part`` is a column that never decreases in that order, such
 as a month or the first characters of an id. A window numbers the rows of each part, and a
 second one runs over a table with one row per part, which carries counts and last values from
-part to part.
+part to part. The rows are written once and read twice, so pass only the columns needed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import stored
+
 
 def _ordered(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
@@ -26,7 +28,7 @@ def _with_parts(df: DataFrame, parts: DataFrame, keys: list[str]) -> DataFrame:
 
 def number_within_groups(df: DataFrame, group: list[str], order: list[str], part: Column, out: str) -> DataFrame:
     """Add ``out``: 1 to n within each group, by ``order`` with nulls first."""
-    rows, keys = df.withColumn("_part", part), [*group, "_part"]
+    rows, keys = stored(df.withColumn("_part", part), "ordered-rows"), [*group, "_part"]
     earlier = Window.partitionBy(*group).orderBy(*_ordered(["_part"]))
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     before = counts.select(*keys, (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
@@ -39,7 +41,7 @@ def previous_within_groups(
     df: DataFrame, group: list[str], order: list[str], part: Column, value: str, out: str
 ) -> DataFrame:
     """Add ``out``: ``value`` of the row before in the group, by ``order`` with nulls first; null for the first."""
-    rows, keys = df.withColumn("_part", part), [*group, "_part"]
+    rows, keys = stored(df.withColumn("_part", part), "ordered-rows"), [*group, "_part"]
     last = F.max_by(F.struct(value), F.struct(*order)).alias("_last")
     earlier = Window.partitionBy(*group).orderBy(*_ordered(["_part"]))
     before = rows.groupBy(*keys).agg(last).select(*keys, F.lag("_last").over(earlier).alias("_before"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.dates import month_start, parse_order_date
 from orderlens.functions.owners import main_owner, owner_rank, split_owners
+from orderlens.session import stored
 
 PLASTIC = "Plastic"
 
@@ -36,43 +37,38 @@ def with_order_date(df: DataFrame, name: str = "order_date") -> DataFrame:
     return df.withColumn(name, parse_order_date("date"))
 
 
-def plastic_counts(clean: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
-    """Occurrences per owner on plastic rows with a valid date, optionally in a date range."""
+def plastic_counts(clean: DataFrame) -> DataFrame:
+    """Occurrences per owner on plastic rows with a valid date."""
     dated = with_order_date(clean.where(F.col("crate_type") == PLASTIC).select("date", "salesowners"))
-    dated = dated.where(F.col("order_date").isNotNull())
-    if since is not None:
-        dated = dated.where(F.col("order_date").between(since, until))
-    owners = dated.select(F.explode(split_owners("salesowners")).alias("salesowner"))
+    owners = dated.where(F.col("order_date").isNotNull()).select(F.explode(split_owners("salesowners")).alias("salesowner"))
     return owners.groupBy("salesowner").agg(F.count(F.lit(1)).alias("plastic_order_count"))
 
 
-def latest_valid_date(clean: DataFrame) -> Column:
-    """Scalar subquery: the latest valid order date over all rows."""
-    return clean.select(parse_order_date("date").alias("d")).agg(F.max("d")).scalar()
-
+def counts_in_window(clean: DataFrame, as_of=None, days: int = 365) -> DataFrame:
+    """``plastic_order_count`` of every owner listed in [as_of - days, as_of], zero included.
 
-def window_bounds(clean: DataFrame, as_of=None, days: int = 365) -> tuple[Column, Column]:
-    """[as_of - days, as_of]; as_of defaults to the latest valid order date."""
-    end = latest_valid_date(clean) if as_of is None else F.lit(as_of).cast("date")
-    return F.date_sub(end, days), end
+    ``as_of`` defaults to the latest valid order date. Rows are first counted per day and owner, which leaves a small table; the
+    latest date and the window are then read from that.
+    """
+    dated = with_order_date(clean.select("date", "crate_type", "salesowners")).where(F.col("order_date").isNotNull())
+    listed = dated.select("order_date", "crate_type", F.explode_outer(split_owners("salesowners")).alias("salesowner"))
+    plastic = F.count_if(F.col("crate_type") == PLASTIC).alias("plastic_rows")
+    # Owners are never null, so a null one stands for the rows without owners.
+    daily = stored(listed.groupBy("order_date", "salesowner").agg(plastic), "daily-owner-counts")
+    end = daily.agg(F.max("order_date")).first()[0] if as_of is None else as_of
+    last = F.lit(end).cast("date")
+    window = daily.where(F.col("order_date").between(F.date_sub(last, days), last) & F.col("salesowner").isNotNull())
+    return window.groupBy("salesowner").agg(F.sum("plastic_rows").alias("plastic_order_count"))
 
 
 def plastic_counts_trailing(clean: DataFrame, as_of=None, days: int = 365) -> DataFrame:
     """Plastic occurrences per owner in the trailing window, both ends inclusive."""
-    start, end = window_bounds(clean, as_of, days)
-    return plastic_counts(clean, start, end)
+    return counts_in_window(clean, as_of, days).where(F.col("plastic_order_count") > 0)
 
 
 def training_candidates(clean: DataFrame, as_of=None, days: int = 365, n: int = 5) -> DataFrame:
     """The n owners active in the window with the fewest plastic occurrences (zero included)."""
-    start, end = window_bounds(clean, as_of, days)
-    dated = with_order_date(clean.select("date", "crate_type", "salesowners"))
-    in_window = dated.where(F.col("order_date").between(start, end))
-    owners = in_window.select("crate_type", F.explode(split_owners("salesowners")).alias("salesowner"))
-    counts = owners.groupBy("salesowner").agg(
-        F.count_if(F.col("crate_type") == PLASTIC).alias("plastic_order_count")
-    )
-    return counts.orderBy("plastic_order_count", "salesowner").limit(n)
+    return counts_in_window(clean, as_of, days).orderBy("plastic_order_count", "salesowner").limit(n)
 
 
 def top_owners_by_month(clean: DataFrame, k: int = 5) -> DataFrame:
