@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import commissions, payouts
+from orderlens.operators import commissions, holds, payouts
+from orderlens.operators.invoice_reports import unique_invoices
+from orderlens.operators.versions import latest_versions
 from orderlens.plans.loading import load_clean_orders, load_invoices
 from orderlens.plans.sql_common import INVOICES_CTE, amount_sql, order_date_sql, owners_cte
 from orderlens.plans.standard import COMMISSION_LINES_CTE
-from orderlens.session import new_work_dir
+from orderlens.session import new_work_dir, stored
+from orderlens.sources.sinks import write_table
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
 
 
@@ -157,3 +161,48 @@ SELECT salesowner, coalesce(r.total, 0) AS reported_commission, coalesce(p.total
     coalesce(r.total, 0) - coalesce(p.total, 0) AS difference
 FROM reported r FULL JOIN paid p USING (salesowner)
 """
+
+
+def commission_holds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each owner can be paid now, and what is held back until doubtful invoices are checked.
+
+    The doubtful invoices, with the reasons, are written to ``out_dir`` (a fresh folder in the shared checkpoint folder by default).
+    """
+    invoices = stored(unique_invoices(read_invoice_docs(spark, data_dir)), "unique-invoices")
+    latest = latest_versions(read_crate_orders(spark, data_dir), ["company_id", "salesowners"])
+    judged = stored(holds.doubtful_invoices(invoices, latest), "judged-invoices")
+    write_table(judged.where(F.col("reasons") != "").drop("salesowners"), out_dir or new_work_dir(spark, "doubtful-invoices"))
+    return holds.commission_holds(judged)
+
+
+COMMISSION_HOLDS_SQL = f"""
+WITH {INVOICES_CTE},
+single_invoices AS (
+    SELECT *, {amount_sql('grossValue')} AS amount FROM invoices
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY received_at, doc_id, position) = 1
+),
+of_company AS (
+    SELECT companyId, median(abs(amount)) AS usual FROM single_invoices WHERE amount <> 0 AND companyId IS NOT NULL
+    GROUP BY companyId HAVING count(*) >= 10
+),
+current_lines AS (
+    SELECT * FROM crate_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, source_file DESC) = 1
+),
+judged AS (
+    SELECT o.salesowners, i.amount, coalesce(i.companyId <> o.company_id, false) OR coalesce(abs(i.amount) >= 100 * coalesce(c.usual,
+        (SELECT median(abs(amount)) FROM single_invoices WHERE amount <> 0)), false) AS doubtful
+    FROM single_invoices i JOIN current_lines o ON i.orderId = o.order_id LEFT JOIN of_company c ON i.companyId = c.companyId
+),
+{owners_cte("judged", "judged_owners")},
+paid AS (
+    SELECT salesowner, doubtful, CAST(round(amount * (CASE rank WHEN 1 THEN 0.06 WHEN 2 THEN 0.025 WHEN 3 THEN 0.0095 ELSE 0 END) * 0.01, 2)
+        AS DECIMAL(20,2)) AS commission
+    FROM judged_owners
+),
+totals AS (
+    SELECT salesowner, coalesce(sum(commission) FILTER (WHERE NOT doubtful), 0) AS payable_commission,
+        coalesce(sum(commission) FILTER (WHERE doubtful), 0) AS held_commission
+    FROM paid GROUP BY salesowner
+)
+SELECT * FROM totals WHERE payable_commission <> 0 OR held_commission <> 0
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import billed_versions
 from orderlens.operators import invoice_reports as R
-from orderlens.operators.versions import latest_versions
+from orderlens.operators.versions import DATA_COLUMNS, latest_versions
 from orderlens.plans.loading import load_invoices
 from orderlens.plans.sql_common import INVOICES_CTE, amount_sql
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
@@ -116,3 +117,28 @@ SELECT i.id AS invoice_id, i.orderId, i.doc_id, i.companyId AS invoice_company_i
 FROM invoices i JOIN latest l ON i.orderId = l.order_id
 WHERE i.companyId IS NOT NULL AND l.company_id IS NOT NULL AND i.companyId <> l.company_id
 """
+
+
+def invoice_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version of its order that each invoice was billed on, and the fields corrected since."""
+    return billed_versions.invoice_order_as_of(read_invoice_docs(spark, data_dir), read_crate_orders(spark, data_dir))
+
+
+_CHANGED = ", ".join(f"CASE WHEN v.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in DATA_COLUMNS)
+
+INVOICE_ORDER_AS_OF_SQL = f"""
+WITH {INVOICES_CTE},
+single_invoices AS (
+    SELECT *, row_number() OVER () AS n FROM invoices
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY received_at, doc_id, position) = 1
+),
+versions AS (SELECT DISTINCT * FROM crate_orders),
+latest AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, source_file DESC) = 1),
+in_force AS (
+    SELECT i.n, v.* FROM single_invoices i JOIN versions v ON i.orderId = v.order_id AND v.received_at <= i.received_at
+    QUALIFY row_number() OVER (PARTITION BY i.n ORDER BY v.received_at DESC, v.source_file DESC) = 1
+)
+SELECT i.id AS invoice_id, l.order_id, i.doc_id, v.source_file,
+    CASE WHEN v.source_file IS NOT NULL THEN concat_ws(',', {_CHANGED}) END AS changed_columns
+FROM single_invoices i JOIN latest l ON i.orderId = l.order_id LEFT JOIN in_force v ON i.n = v.n
+"""

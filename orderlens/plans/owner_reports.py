@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import owners
+from orderlens.operators import owners, training_need
 from orderlens.operators.ordered import previous_within_groups
 from orderlens.operators.versions import latest_versions
 from orderlens.plans.loading import load_clean_orders
@@ -44,6 +44,15 @@ FROM owner_rows GROUP BY salesowner ORDER BY plastic_order_count, salesowner LIM
 """
 
 
+def owner_training_priority(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
+    """Each owner's expected share of plastic crates in the trailing year; the lowest needs training first.
+
+    An owner with few orders is expected to be much like the others, so a handful of orders is no weakness.
+    """
+    latest = latest_versions(read_crate_orders(spark, data_dir), ["date", "crate_type", "salesowners"])
+    return training_need.training_priority(latest, as_of, days)
+
+
 def top_owners_by_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k owners with most plastic-crate rows in each month of order date."""
     return owners.top_owners_by_month(load_clean_orders(spark, data_dir), k)

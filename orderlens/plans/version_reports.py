@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start, parse_order_date
-from orderlens.operators import demand
+from orderlens.operators import demand, demand_levels, next_order
 from orderlens.operators.upsert import merge_order_files
 from orderlens.operators.versions import change_log, latest_versions
 from orderlens.plans.owner_reports import _LATEST_CTE
@@ -131,3 +131,13 @@ def crate_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = dated.where(F.col("month").isNotNull() & F.col("crate_type").isin(*demand.CRATE_TYPES))
     counts = dated.groupBy("month", "crate_type").agg(F.count(F.lit(1)).alias("orders"))
     return demand.demand_forecast(stored(counts, "monthly-demand"))
+
+
+def company_demand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose monthly orders moved to a new level, since when, and both levels."""
+    return demand_levels.demand_changes(company_monthly_orders(spark, data_dir))
+
+
+def company_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to order within 90 days, now and, as a test, 90 days ago."""
+    return next_order.next_orders(latest_versions(read_crate_orders(spark, data_dir), ["date", "company_id"]))
