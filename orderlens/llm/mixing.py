@@ -6,15 +6,16 @@ start before slot j / w (its release) and must be placed before slot (j + 1) / w
 slot keeps every source, at every point of the mix, less than one block away from
 its weight.
 
-Weights are whole shares of a period, so the schedule repeats: one period is
-planned, and every block's slot follows from its number. No document is dropped or
-repeated. When a source runs out, its slots stay empty and the other sources keep
-their proportions.
+Weights become whole shares of a period. The period is as long as the mix, so rounding them moves no source by a block. Only a mix
+of more than MOST_SLOTS blocks repeats its plan; a source then drifts by at most half a block per period. Every block's slot follows from
+its number. No document is dropped or repeated. When a source runs out, its slots stay empty and the other
+sources keep their proportions.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,19 +25,23 @@ from orderlens.llm.storage import lookup, read_table
 from orderlens.session import stored
 
 BLOCK_ROWS = 16
-# Slots of a period; more if there are more sources than that.
-PERIOD = 1000
+# Slots that are planned at most, unless there are more sources than that.
+MOST_SLOTS = 100_000
 # Default weights are the sources' sizes to this power, which lifts small sources.
 TEMPERING = 0.7
 # Rows that are numbered together; a large source has many such parts.
 PART_ROWS = 2_000
 
 
-def shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots per period of every source, one at least."""
+def shares(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
+    """Slots per period of every source: its exact share rounded up or down, one at least."""
     total = sum(weights.values())
-    slots = max(period, len(weights))
-    return {source: max(1, round(slots * w / total)) for source, w in weights.items()}
+    exact = {source: max(1.0, slots * w / total) for source, w in weights.items()}
+    quota = {source: int(share) for source, share in exact.items()}
+    left = max(0, slots - sum(quota.values()))
+    for source in sorted(exact, key=lambda s: quota[s] - exact[s])[:left]:
+        quota[source] += 1
+    return quota
 
 
 def plan_period(quota: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
@@ -77,7 +82,10 @@ def mix_sources(
         return documents.select("*", *[F.lit(None).cast("long").alias(p) for p in places])
     tempered = {source: float(n) ** TEMPERING for source, n in counts.items()}
     chosen = {source: (weights or {}).get(source, tempered[source]) for source in counts}
-    quota = shares(dict(sorted(chosen.items(), key=lambda x: (x[0] is None, str(x[0])))))
+    total = sum(chosen.values())
+    length = max(math.ceil(n / block_rows) * total / chosen[source] for source, n in counts.items())
+    slots = max(len(counts), min(MOST_SLOTS, math.ceil(length)))
+    quota = shares(dict(sorted(chosen.items(), key=lambda x: (x[0] is None, str(x[0])))), slots)
     period = sum(quota.values())
     plan = spark.createDataFrame(
         [(s, j, quota[s], r, d, t) for s, j, r, d, t in plan_period(quota)],

@@ -1,8 +1,8 @@
 """Remove passages of 20 or more words that also start earlier in the corpus.
 
-Windows that share a minimiser travel as one packed string (a super-k-mer) to its bucket. There the strings lie in
-corpus order, and each window's words are looked up among all earlier windows of the bucket, as text,
-so the count is exact. See ``repeats`` for how the strings are found.
+Windows that share a minimiser travel as one packed string (a super-k-mer) to its bucket. There all windows are sorted by
+their words, and among equal ones by place in the corpus: each that equals its neighbour before repeats it.
+See ``repeats`` for how the strings are found.
 
 Words are runs of signs other than ASCII white space. Null and empty texts have none.
 """
@@ -10,6 +10,7 @@ Words are runs of signs other than ASCII white space. Null and empty texts have
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,30 +40,31 @@ def word_units(data: np.ndarray, bounds: np.ndarray) -> Units:
     return Units(span_hash(running_hash(BYTE_VALUES[data]), first, end), np.searchsorted(first, bounds), first, end)
 
 
-def repeated_windows(keys: list[int], pieces: list[bytes], counts: list[int], window: int = WINDOW_WORDS) -> Iterator[np.ndarray | None]:
-    """Windows of each packed string that an earlier string of its bucket has; None for all of them."""
-    bucket, strings, seen = None, set(), set()
-    for key, piece, count in zip(keys, pieces, counts):
-        if key != bucket:
-            bucket, strings, seen = key, set(), set()
-        words = piece.split()
-        packed = b" ".join(words)
-        if packed in strings:
-            yield None
-            continue
-        strings.add(packed)
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        starts = [0, *(ends[:-1] + 1).tolist()]
-        windows = [packed[a:b] for a, b in zip(starts, ends[window - 1 :].tolist())]
-        yield np.array([i for i, w in enumerate(windows) if w in seen], np.int64)
-        seen.update(windows)
+def _cut(piece: bytes, window: int) -> list[bytes]:
+    """Every ``window`` neighbouring words of a packed string, joined by one space."""
+    words = piece.split()
+    packed = b" ".join(words)
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    return [packed[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends[window - 1 :].tolist())]
+
+
+def repeated_windows(keys: list[int], pieces: list[bytes], counts: list[int], window: int = WINDOW_WORDS) -> Iterator[np.ndarray]:
+    """Windows of each packed string that also stand earlier in its bucket."""
+    bounds = [0, *(np.flatnonzero(np.diff(np.array(keys, np.int64))) + 1).tolist(), len(keys)]
+    for low, high in pairwise(bounds):
+        cut = [_cut(piece, window) for piece in pieces[low:high]]
+        windows = [w for found in cut for w in found]
+        order = sorted(range(len(windows)), key=windows.__getitem__)  # equal windows stay in corpus order
+        repeats = np.zeros(len(windows), bool)
+        repeats[[b for a, b in pairwise(order) if windows[a] == windows[b]]] = True
+        yield from map(np.flatnonzero, np.split(repeats, np.cumsum([len(found) for found in cut])[:-1]))
 
 
 def remove_repeated_words(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (remaining words, joined by one space) of every document."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def find(keys: list[int], pieces: list[bytes], counts: list[int]) -> Iterator[np.ndarray | None]:
+    def find(keys: list[int], pieces: list[bytes], counts: list[int]) -> Iterator[np.ndarray]:
         return repeated_windows(keys, pieces, counts, window)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

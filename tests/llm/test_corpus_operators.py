@@ -171,13 +171,24 @@ def test_quality_of_held_out_documents(spark):
     assert quality.quality_scores(_docs(spark, texts), labels.limit(0)).select("score").distinct().count() == 1
 
 
-def test_mix_stays_within_a_block_of_the_weights():
-    quota = mixing.shares({"a": 5, "b": 3, "c": 1.7, None: 0.001}, 97)
-    plan, done = mixing.plan_period(quota), dict.fromkeys(quota, 0)
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1.7, None: 0.01}, {"a": 0.6999, "b": 0.3, "c": 0.0001}])
+def test_mix_stays_within_a_block_of_the_weights(weights):
+    slots = 10_000
+    plan, done = mixing.plan_period(mixing.shares(weights, slots)), dict.fromkeys(weights, 0)
+    assert len(plan) == slots
+    quota, total = mixing.shares(weights, slots), sum(weights.values())
     for source, _, release, deadline, slot in plan:
         done[source] += 1
         assert release <= slot < deadline
-        assert all(abs(n - (slot + 1) * quota[s] / len(plan)) < 1 for s, n in done.items())
+        assert all(abs(n - (slot + 1) * quota[s] / slots) < 1 for s, n in done.items())
+    assert all(abs(n - slots * weights[s] / total) < 1 for s, n in done.items())
+
+
+def test_rare_source_gets_its_weight_in_a_mix(spark):
+    docs = _docs(spark, ["t"] * 30_000, ["a"] * 99 + ["rare"])
+    mixed = mixing.mix_sources(docs, {"a": 0.9999, "rare": 0.0001}, block_rows=1)
+    slots = sorted(r.mix_slot for r in mixed.where("source = 'rare'").collect())
+    assert len(slots) == 300 and all(i * 10_000 <= s < (i + 1) * 10_000 for i, s in enumerate(slots))
 
 
 def test_mix_keeps_every_row(spark):
