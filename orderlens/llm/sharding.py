@@ -1,10 +1,9 @@
 """Put documents into shards of nearly equal bytes with sampled splitters.
 
 Rows are ordered by a key. Keys drawn with a chance proportional to their row's
-size give quantile boundaries, which cut the order into many small ranges. The true
-size of every range is then summed; a range over twice the intended size is cut
-again, by a sample of its own, down to single rows if need be. Consecutive ranges
-of nearly equal total size make a shard.
+size give quantile boundaries, which cut the order into many small ranges; a row larger than a range
+gets one of its own. The true size of every range is then summed, and any range over twice the
+intended size is cut again in the same way. Consecutive ranges of nearly equal total size make a shard.
 
 The default key is a hash of the text, so equal texts stand side by side and are
 split only where their range is overfull or a cut falls between two of its parts.
@@ -25,7 +24,7 @@ from orderlens.session import stored
 SHARDS = 16
 # Ranges per shard, which sets how evenly the shards can be filled, and sampled keys per range.
 RANGES_PER_SHARD = 128
-KEYS_PER_RANGE = 8
+KEYS_PER_RANGE = 32
 
 Bounds = list[tuple[int, int]]
 
@@ -49,6 +48,24 @@ def _range_of(bounds: Bounds):
     return find(F.col("shard_key"), F.col("shard_tie"))
 
 
+def quantile_bounds(drawn: list[tuple[int, int, int, int]], wanted: float) -> set[tuple[int, int]]:
+    """Bounds that cut ranges into parts of about ``wanted`` bytes, from their drawn rows (range, key, tie, size) in order."""
+    bounds, inside, filled = set(), None, 0.0
+    for number, key, tie, size in drawn:
+        if number != inside:
+            inside, filled = number, 0.0
+        # A small row stands for all those between it and the next one drawn.
+        stands_for = max(size, wanted / KEYS_PER_RANGE)
+        if filled and filled + stands_for > wanted:
+            bounds.add((key, tie))
+            filled = 0.0
+        filled += stands_for
+        if size > wanted:
+            bounds.add((key, min(tie + 1, (1 << 63) - 1)))
+            filled = 0.0
+    return bounds
+
+
 def choose_ranges(sizes: DataFrame, shards: int = SHARDS) -> tuple[Bounds, list[tuple[int, int, int]]]:
     """Boundaries of the ranges, and (range, bytes, rows) of each.
 
@@ -58,19 +75,17 @@ def choose_ranges(sizes: DataFrame, shards: int = SHARDS) -> tuple[Bounds, list[
     total = sizes.agg(F.sum("shard_size")).first()[0] or 0
     wanted = max(1.0, total / (shards * RANGES_PER_SHARD))
     luck = (F.pmod(F.xxhash64("shard_key", "shard_tie", F.lit(1)), F.lit(1 << 30)) + 0.5) / (1 << 30)
-    drawn = sizes.where(luck < F.col("shard_size") * KEYS_PER_RANGE / wanted)
-    keys = sorted(r[0] for r in drawn.select("shard_key").collect())
-    lowest = -(1 << 63)
-    bounds: Bounds = [(k, lowest) for k in sorted({*keys[KEYS_PER_RANGE::KEYS_PER_RANGE]})]
+    drawn = luck < F.col("shard_size") * KEYS_PER_RANGE / wanted
+    bounds: Bounds = []
     while True:
-        ranged = sizes.withColumn("shard_range", _range_of(bounds))
+        ranged = sizes.withColumn("shard_range", _range_of(bounds) if bounds else F.lit(0))
         found = sorted(
             tuple(r) for r in ranged.groupBy("shard_range").agg(F.sum("shard_size"), F.count(F.lit(1))).collect()
         )
-        overfull = {r for r, size, rows in found if size > 2 * wanted and rows > 1}
-        inside = ranged.where(F.col("shard_range").isin(*overfull)).where(luck < F.col("shard_size") * KEYS_PER_RANGE / wanted)
-        more = sorted(tuple(r) for r in inside.select("shard_key", "shard_tie").distinct().collect()) if overfull else []
-        finer = sorted({*bounds, *(more[KEYS_PER_RANGE // 2 :: KEYS_PER_RANGE] or more[:1])})
+        overfull = [r for r, size, rows in found if size > 2 * wanted and rows > 1]
+        inside = ranged.where(F.col("shard_range").isin(overfull) & drawn) if overfull else ranged.limit(0)
+        rows = sorted(tuple(r) for r in inside.select("shard_range", "shard_key", "shard_tie", "shard_size").collect())
+        finer = sorted({*bounds, *quantile_bounds(rows, wanted)})
         if len(finer) == len(bounds):
             return bounds, found
         bounds = finer
