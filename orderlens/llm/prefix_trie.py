@@ -25,7 +25,7 @@ from orderlens.llm.text_arrays import scrambled
 from orderlens.session import stored
 
 # A branch has at most so many conversations, or more if the trunk would otherwise have over TRUNK_NODES nodes.
-BRANCH_CONVERSATIONS = 20_000
+BRANCH_CONVERSATIONS = 1_000
 TRUNK_NODES = 50_000
 # Conversations whose ids are joined to one text before they are hashed.
 ENDS_TOGETHER = 4096
