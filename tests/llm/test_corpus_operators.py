@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,6 +133,49 @@ def test_benchmark_passages(spark):
     assert decontamination.find_passages(_docs(spark, texts), bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def _passages(words, items, window, slack):
+    """Words inside exact windows, items with one, and the number of items with a near one whose rarest word is in its place."""
+    hit, exact, near = set(), set(), set()
+    for name, (item, rarity) in items.items():
+        size = min(window, len(item))
+        for start in range(len(item) - size + 1 if item else 0):
+            part = item[start : start + size]
+            anchor = min(range(size), key=lambda i: (rarity[part[i]], i))
+            for begin in range(-anchor, len(words) - anchor):
+                if begin >= 0 and words[begin : begin + size] == part:
+                    hit.update(range(begin, begin + size))
+                    exact.add(name)
+                if words[begin + anchor] == part[anchor] and all(
+                    w in words[max(0, begin + i - slack) : max(0, begin + i + slack + 1)] for i, w in enumerate(part)
+                ):
+                    near.add(name)
+    return len(words), len(hit), sorted(exact), len(near)
+
+
+@pytest.mark.parametrize("window, slack", [(10, 2), (4, 0), (3, 20)])
+def test_benchmark_passages_against_brute_force(spark, window, slack):
+    rng = random.Random(window)
+    vocabulary = ["a", "B", "b", "É", "é", "\u212a", "k", *(f"w{i}" for i in range(40))]
+    bench = [" ".join(rng.choices(vocabulary, k=k)) for k in (0, 1, 2, 9, 10, 11, 30, 60)]
+    texts = [None, "", "..."]
+    for _ in range(60):
+        before, item, after = rng.choices(vocabulary, k=rng.randint(0, 30)), rng.choice(bench).split(), rng.choices(vocabulary, k=rng.randint(0, 9))
+        if len(item) > 1 and rng.random() < 0.5:
+            i = rng.randrange(len(item) - 1)
+            item[i], item[i + 1] = item[i + 1], item[i]
+        texts.append(rng.choice([" ", ", ", "\n("]).join(before + item[rng.randint(0, 5) :] + after + item))
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    rarity = Counter(w for t in texts for w in split(t))
+    items = {str(i): (split(b), rarity) for i, b in enumerate(bench)}
+    expected = {i: _passages(split(t), items, window, slack) for i, t in enumerate(texts)}
+    found = decontamination.find_passages(_docs(spark, texts), spark.createDataFrame(list(enumerate(bench)), "item_id long, text string"), window, slack)
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.near_items) for r in found.collect()}
+    assert got == expected
+
+
 def test_personal_data(spark):
     texts = ["mail a.b+c@d.org, ip 10.0.0.256 or 10.0.0.25", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "é +1 (017) 555-7713!", "Call me on 0171 555 0177 today.", None, "", "version 2.0.1 of 2019"]
     found = personal_data.find_personal_data(_docs(spark, texts)).collect()
