@@ -1,8 +1,8 @@
 """Allow or block web pages by their URL: listed rules first, then gradient-boosted trees.
 
 A rule names a host (with all its subdomains) and the beginning of a path; the longest rule
-that fits decides. URLs without a rule are judged by trees that were trained on labelled URLs and see
-lexical features only: lengths, depth, share of digits, character entropy, numbers of
+that fits decides. URLs without a rule are judged by trees that were trained on labelled URLs (those of
+``url_examples``, if the caller has none) and see lexical features only: lengths, depth, hyphens of the host, share of digits, character entropy, numbers of
 parameters, and how often labelled URLs with the same host suffix were blocked.
 
 A null URL, or one without ``://``, has an empty host and path and is judged by
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from orderlens.llm.storage import lookup, read_table
+from orderlens.llm.url_examples import labelled_urls
 from orderlens.session import stored
 
 Rule = tuple[str, str]
@@ -85,6 +86,7 @@ def with_features(urls: DataFrame, suffix_rates: DataFrame, overall: float) -> D
         F.length("host"),
         F.length("path"),
         F.size(F.split("host", r"\.")),
+        F.size(F.split("host", "-")),
         F.size(F.split("path", "/")),
         F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(F.length(url), F.lit(1)),
         F.length(F.regexp_replace(url, "[A-Za-z0-9]", "")),
@@ -134,8 +136,10 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, training_rows: int = TRAINI
 def filter_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    ``labelled`` has ``url`` and ``verdict``. Without it, the pages that a rule decides teach the trees.
+    ``labelled`` has ``url`` and ``verdict``. Without it, the made-up examples of ``url_examples`` teach the trees.
     """
+    if labelled is None:
+        labelled = pages.sparkSession.createDataFrame(labelled_urls(), "url string, verdict string")
 
     def parsed(table: DataFrame) -> DataFrame:
         host, path = url_parts(F.coalesce("url", F.lit("")))
@@ -143,8 +147,7 @@ def filter_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, labelled: Data
 
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = parsed(pages.select("page_id", "url")).withColumns({"rule": rule, "verdict": verdict})
-    taught = ruled.where(F.col("verdict").isNotNull()) if labelled is None else parsed(labelled.select("url", "verdict"))
-    judged = judge_urls(ruled, taught)
+    judged = judge_urls(ruled, parsed(labelled.select("url", "verdict")))
     return judged.select(
         "page_id", "url", "host", "path", "rule", F.coalesce("verdict", "judged").alias("verdict")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import byte_repeats, decontamination, embedding_groups, mixing, personal_data, quality, repeats, sharding, simhash, url_filter, word_repeats
+from orderlens.llm.url_examples import labelled_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -205,6 +206,17 @@ def test_url_trees_learn_lexical_features(spark):
     assert np.mean([(r.verdict == "block") == (r.page_id % 2 == 1) for r in judged]) > 0.95
 
 
+def test_url_trees_judge_examples_they_have_not_seen(spark):
+    rows = [(i, url, verdict) for i, (url, verdict) in enumerate(labelled_urls())]
+    examples = spark.createDataFrame(rows, "page_id long, url string, verdict string")
+    right = 0
+    for fold in range(3):
+        taught, unseen = examples.where(F.col("page_id") % 3 != fold), examples.where(F.col("page_id") % 3 == fold)
+        judged = url_filter.filter_pages(unseen, rules=(), labelled=taught).collect()
+        right += sum(r.verdict == rows[r.page_id][2] for r in judged)
+    assert right / len(rows) >= 0.9
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choice(["the", "cat", "sat", "on", "mats"]) + ("%%%" if i % 3 == 0 else "") for _ in range(30)) for i in range(300)] + [None, ""]
