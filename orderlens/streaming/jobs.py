@@ -9,10 +9,9 @@ adding to it.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -191,6 +190,9 @@ def read_commission_totals(spark, out_dir: str) -> DataFrame:
 
 # Weekly counts with a late-line cut-off ---------------------------------------------
 
+# What a batch leaves for the next: its last arrival, and the latest event time before that arrival and up to the batch's end.
+MARKS = "received_at timestamp_ntz, earlier_event_date date, max_event_date date"
+
 
 def weekly_counts_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, delay_days: int = 30, trigger: dict | None = None
@@ -198,38 +200,47 @@ def weekly_counts_stream(
     """Count lines per (order week, crate type), dropping lines too far behind the stream.
 
     The event time is the valid order date; lines without one are ignored.
-    The watermark of a batch is the latest event time of all earlier
-    batches minus ``delay_days``; a line older than its batch's watermark is
-    dropped. Every batch records the latest event time so far and its counts
-    under its batch id, so a replayed batch sees the same watermark and
-    rewrites the same counts.
+    The watermark of an arrival (all lines of a ``received_at``) is the latest
+    event time of all earlier arrivals minus ``delay_days``; a line older than
+    its arrival's watermark is dropped. A batch may hold many arrivals, or part of one. Every
+    batch records the latest event time so far and its counts under its
+    batch id, so a replayed batch sees the same watermarks and rewrites the
+    same counts.
     """
     spark = lines.sparkSession
-    dated = lines.select(parse_order_date("date").alias("event_date"), "crate_type").where("event_date IS NOT NULL")
+    dated = lines.select("received_at", parse_order_date("date").alias("event_date"), "crate_type").where("event_date IS NOT NULL")
     marks_dir = os.path.join(out_dir, "event_time")
     counts_dir = os.path.join(out_dir, "counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        previous = None
+        if batch_id > 0:
+            previous = spark.read.schema(MARKS).parquet(_batch_dir(marks_dir, batch_id - 1)).first()
+        last_arrival, earlier, latest = previous or (None, None, None)
+        # A batch may go on with the last arrival of the one before, which is not behind itself.
+        carried = F.when(F.col("received_at") == F.lit(last_arrival).cast("timestamp_ntz"), F.lit(earlier).cast("date")).otherwise(
+            F.lit(latest).cast("date")
+        )
+        daily = batch.groupBy("received_at", "event_date", "crate_type").agg(F.count(F.lit(1)).alias("n"))
+        daily = daily.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            latest_before = None
-            if batch_id > 0:
-                previous = spark.read.parquet(_batch_dir(marks_dir, batch_id - 1))
-                latest_before = previous.first()["max_event_date"]
-            watermark = None if latest_before is None else latest_before - timedelta(days=delay_days)
-            kept = batch if watermark is None else batch.where(F.col("event_date") >= F.lit(watermark))
-            counts = kept.groupBy(week_start("event_date").alias("week"), "crate_type").agg(
-                F.count(F.lit(1)).alias("order_count")
-            )
+            # One row per arrival of the batch.
+            arrivals = daily.groupBy("received_at").agg(F.max("event_date").alias("newest"))
+            before = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+            marks = arrivals.withColumn("earlier_event_date", F.greatest(carried, F.max("newest").over(before)))
+            cut_off = marks.select("received_at", F.date_sub("earlier_event_date", delay_days).alias("watermark"))
+            kept = daily.join(cut_off, "received_at").where("watermark IS NULL OR event_date >= watermark")
+            counts = kept.groupBy(week_start("event_date").alias("week"), "crate_type").agg(F.sum("n").alias("order_count"))
             counts.write.mode("overwrite").parquet(_batch_dir(counts_dir, batch_id))
-            # The running maximum over this and all earlier batches, so the
-            # next batch reads one row instead of the whole history.
-            running = batch.agg(F.max("event_date").alias("m")).select(
-                F.greatest(F.col("m"), F.lit(latest_before).cast("date")).alias("max_event_date")
+            # One row, so that the next batch need not read the whole history.
+            last = marks.agg(
+                F.max("received_at").alias("received_at"),
+                F.max_by("earlier_event_date", "received_at").alias("earlier_event_date"),
+                F.greatest(F.max("newest"), F.lit(latest).cast("date")).alias("max_event_date"),
             )
-            running.write.mode("overwrite").parquet(_batch_dir(marks_dir, batch_id))
+            last.write.mode("overwrite").parquet(_batch_dir(marks_dir, batch_id))
         finally:
-            batch.unpersist()
+            daily.unpersist()
 
     writer = dated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)

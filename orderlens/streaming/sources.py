@@ -1,4 +1,9 @@
-"""File stream sources of the two feeds."""
+"""File stream sources of the two feeds.
+
+A micro-batch takes files up to a size, not a number of files: a backlog of
+small deliveries is then worked off in few batches, each of which has a
+fixed cost, and a batch stays small enough for its tasks.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schemas
 
+BATCH_BYTES = 1 << 30
+
 
 def _reader(spark: SparkSession, schema, files_per_trigger: int | None):
     r = spark.readStream.schema(schema)
     if files_per_trigger:
-        r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r
+        return r.option("maxFilesPerTrigger", files_per_trigger)
+    return r.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def order_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -147,3 +147,25 @@ def test_invoices_and_commissions_streams(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(d["inv_out"], "unreadable")).count() == 1
     expected = sales_commissions(commission_lines(clean_orders(_all_orders(spark, frames)), flatten_invoices(all_docs)))
     assert _same(jobs.read_commission_totals(spark, d["com_out"]), expected)
+
+
+def _dated_lines(arrivals):
+    """One table of made-up plastic crate lines: per arrival, a day later each, the order days given."""
+    rows = [
+        {"order_id": f"o{a}{i}", "date": dt.date.fromisoformat(d).strftime("%d.%m.%y"), "crate_type": "Plastic",
+         "received_at": T0 + dt.timedelta(days=a), "source_file": f"f{a}"}
+        for a, days in enumerate(arrivals) for i, d in enumerate(days)
+    ]
+    return pd.DataFrame(rows).reindex(columns=[f.name for f in schemas.CRATE_ORDERS.fields], fill_value="")
+
+
+def test_weekly_counts_judge_each_arrival_of_a_batch(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    lines = _dated_lines([["2024-03-01"], ["2024-01-31", "2024-01-30"], ["2024-04-10", "2024-01-31"], ["2024-03-11", "2024-03-10"]])
+    # The first file ends within the third arrival.
+    for i, part in enumerate((lines[:4], lines[4:])):
+        _land(landing, [part], i)
+        jobs.run_to_end(jobs.weekly_counts_stream(order_line_stream(spark, landing), out, ckpt))
+    got = {(r.week, r.order_count) for r in jobs.read_weekly_counts(spark, out).collect()}
+    # Watermarks: none, 2024-01-31, 2024-01-31 again (also for the rest of that arrival), 2024-03-11.
+    assert got == {(dt.date(2024, 2, 26), 1), (dt.date(2024, 1, 29), 2), (dt.date(2024, 4, 8), 1), (dt.date(2024, 3, 11), 1)}
