@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,11 +25,31 @@ from orderlens.operators.versions import ORDER_COLUMNS
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# State grows with the orders seen and can outgrow the memory of the executors; RocksDB keeps it on their disks.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def _start_with_state(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query that keeps state. It copies the session's settings as it starts; the session gets its own back."""
+    own = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    try:
+        for k, v in STATE_STORE.items():
+            spark.conf.set(k, v)
+        return _start(writer, trigger)
+    finally:
+        for k, v in own.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
@@ -122,18 +142,32 @@ def read_first_arrivals(spark, out_dir: str) -> DataFrame:
 
 
 def crate_counts_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running clean-row counts per (company_name, crate_type), published after every batch.
+    """Running clean-row counts per (company_name, crate_type), published for every arrival.
 
-    The counts live in the state store; each batch writes the keys it
-    changed with their new totals under its own batch id.
+    The counts live in the state store: the total of each key, and its count
+    in each arrival (``received_at``). A batch may hold many arrivals. For each
+    of them it writes, under the batch id, the keys the arrival changed with
+    their totals after it: the total after the batch less what later arrivals added.
     """
-    counts = clean_orders(lines).groupBy("company_name", "crate_type").agg(F.count(F.lit(1)).alias("order_count"))
+    scopes = F.array(
+        F.struct(F.lit(True).alias("overall"), F.lit(None).cast("timestamp_ntz").alias("received_at")),
+        F.struct(F.lit(False).alias("overall"), F.col("received_at")),
+    )
+    rows = clean_orders(lines, extra=["received_at"]).select("company_name", "crate_type", F.inline(scopes))
+    counts = rows.groupBy("company_name", "crate_type", "overall", "received_at").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        key = Window.partitionBy("company_name", "crate_type")
+        total = F.max(F.when(F.col("overall"), F.col("n"))).over(key)
+        # The overall row comes first and, like the arrival itself, is not among the later ones.
+        later = key.orderBy(F.desc("overall"), F.desc("received_at")).rowsBetween(Window.unboundedPreceding, -1)
+        added_later = F.sum(F.when(~F.col("overall"), F.col("n"))).over(later)
+        running = batch.withColumn("order_count", total - F.coalesce(added_later, F.lit(0))).where(~F.col("overall"))
+        published = running.select("company_name", "crate_type", "received_at", "order_count")
+        published.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return _start(writer, trigger)
+    return _start_with_state(lines.sparkSession, writer, trigger)
 
 
 def read_crate_counts(spark, out_dir: str) -> DataFrame:

@@ -169,3 +169,15 @@ def test_weekly_counts_judge_each_arrival_of_a_batch(spark, scratch_dir):
     got = {(r.week, r.order_count) for r in jobs.read_weekly_counts(spark, out).collect()}
     # Watermarks: none, 2024-01-31, 2024-01-31 again (also for the rest of that arrival), 2024-03-11.
     assert got == {(dt.date(2024, 2, 26), 1), (dt.date(2024, 1, 29), 2), (dt.date(2024, 4, 8), 1), (dt.date(2024, 3, 11), 1)}
+
+
+def test_crate_counts_are_published_for_each_arrival_of_a_batch(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    lines = _dated_lines([["2024-03-01"] * 2, ["2024-03-01"], ["2024-03-01"] * 3])
+    # The first file ends within the third arrival.
+    for i, part in enumerate((lines[:4], lines[4:])):
+        _land(landing, [part], i)
+        jobs.run_to_end(jobs.crate_counts_stream(order_line_stream(spark, landing), out, ckpt))
+    published = [(r.batch_id, r.received_at, r.order_count) for r in spark.read.parquet(out).collect()]
+    days = [T0 + dt.timedelta(days=a) for a in range(3)]
+    assert sorted(published) == [(0, days[0], 2), (0, days[1], 3), (0, days[2], 4), (1, days[2], 6)]
