@@ -14,40 +14,26 @@ from pyspark.sql import functions as F
 from orderlens.operators.invoices import flatten_invoices, invoice_counts
 
 
-def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the zero-length files under ``folder``.
+def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file: file_name and body (the whole text, '' for an empty file, NULL if it is not UTF-8).
 
-    Spark's file scans skip empty files, yet an empty delivery must still be
-    reported. The Hadoop listing below is the same one Spark runs to plan a
-    scan; only the names of empty files are kept.
+    Spark lists empty files but its scans skip them, so the listed files that no scan returns are added.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith((".", "_")):
-            names.append(name)
-    return names
-
-
-def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: file_name and body (the whole text, '' for an empty file, NULL if it is not UTF-8)."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     text = F.col("content").cast("string")
     docs = raw.select(
         F.col("_metadata.file_name").alias("file_name"), F.when(F.is_valid_utf8(text), text).alias("body")
     )
-    empty = empty_file_names(spark, folder)
-    if empty:
-        blank = spark.createDataFrame([(n, "") for n in empty], "file_name string, body string")
-        docs = docs.unionByName(blank)
-    return docs
+
+    def path(c: str):
+        # The listing writes file:///x where a scan writes file:/x.
+        return F.regexp_replace(c, "^([^:/]+):///", "$1:/").alias("path")
+
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "listed string").select(path("listed"))
+    skipped = listed.join(raw.select(path("_metadata.file_path")), "path", "left_anti")
+    # Paths are listed percent-encoded; a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return docs.unionByName(skipped.select(name.alias("file_name"), F.lit("").alias("body")))
 
 
 def scan_invoice_files(spark: SparkSession, folder: str) -> DataFrame:

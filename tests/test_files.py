@@ -11,7 +11,7 @@ from orderlens.operators.invoices import flatten_invoices
 from orderlens.operators.upsert import merge_order_files, recorded_runs
 from orderlens.operators.versions import latest_versions
 from orderlens.plans.file_jobs import export_clean_orders, reports_from_folders, run_standard_reports, write_reports
-from orderlens.sources.invoice_files import invoices_from_files, scan_invoice_files
+from orderlens.sources.invoice_files import invoices_from_files, read_invoice_files, scan_invoice_files
 from orderlens.sources.order_files import read_order_files
 from orderlens.sources.sinks import CSV_OPTIONS
 from orderlens.sources.tables import read_crate_orders, read_invoice_docs
@@ -197,3 +197,23 @@ def test_loading_and_quarantine_jobs_write_their_tables(spark, sf0001, scratch_d
     clean_out = os.path.join(scratch_dir, "clean")
     clean = loading.orders_clean(spark, sf0001, clean_out)
     assert clean.count() == loading.load_clean_orders(spark, sf0001).count()
+
+
+def test_invoice_files_are_not_asked_for_one_by_one(spark, scratch_dir, monkeypatch):
+    client = spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+    needed = {}
+    for n in (10, 210):
+        folder = os.path.join(scratch_dir, str(n))
+        os.makedirs(folder)
+        for i in range(n):
+            with open(os.path.join(folder, f"made up + {i}.json"), "w") as fh:
+                fh.write("" if i < 2 else "{}")
+        calls.clear()
+        docs = read_invoice_files(spark, folder)
+        needed[n] = len(calls)
+        assert {r.file_name for r in docs.where("body = ''").collect()} == {"made up + 0.json", "made up + 1.json"}
+        assert docs.count() == n
+    # Only the name of a file comes to the driver, in one call.
+    assert needed[210] - needed[10] <= 200 * 2
