@@ -83,7 +83,7 @@ def invoices_stream(docs: DataFrame, out_dir: str, checkpoint_dir: str, trigger:
     """Flatten arriving documents into ``out_dir/invoices``; unreadable ones go to ``out_dir/unreadable``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_documents(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             invoices = flatten_parsed(parsed)
             invoices.write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "invoices"), batch_id))
