@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,22 @@ def build_session(app_name: str = "orderlens", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Split the file scans of the jobs run meanwhile into about four tasks per core.
+
+    By default Spark aims at one task per core. One more than that then waits
+    for a second wave, which can double the time of the scan.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    own = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if own is None else spark.conf.set(setting, own)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
