op3_repeated_bytes: search repeated windows in bulk and hash texts in small blocks

Symptom: Removing repeated byte strings took 594 CPU seconds per GB of documents, most of it in Python.
Evidence: Over 0.51 GB Python took 455 of the seconds per GB. A profile shows three causes: a Python loop with several numpy calls for every piece of text, a mergesort that compared and moved windows whose groups were already in order or differ early, and hashing of 1 MB blocks through index arrays, whose temporaries do not fit a processor's cache.
Fix: Repeated windows are marked in one array for all pieces of a batch. The suffix sort groups windows by their first half, leaves out groups that are done, and compares bytes only where hashes agree. Windows are hashed from slices in 256 KB blocks.
Effect: at 0.6 GB of input CPU 1164 -> 822 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 238 -> 238 MB; at 6 GB of input CPU 11711 -> 6599 s, shuffle 25.80 -> 25.80 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 176 -> 93 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 603 -> 540 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -42,102 +42,102 @@ class Suffixes:
         self.running = running_hash(BYTE_VALUES[data])
         self.inverse = powers(pow(BASE, -1, 1 << 64), len(self.running))
 
+    def begin(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of the windows at ``at``."""
+        return (self.running[at + size] - self.running[at]) * self.inverse[at]
+
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Number of bytes in which the windows at ``a`` and ``b`` agree, by binary search."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.window)
+        """Number of bytes in which the windows at ``a`` and ``b`` agree, by binary search; whole windows are compared first."""
+        agreed = np.full(len(a), self.window)
+        other = np.flatnonzero(self.begin(a, self.window) != self.begin(b, self.window))
+        a, b = a[other], b[other]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.window - 1)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = (self.running[a + middle] - self.running[a]) * self.inverse[a] == (
-                self.running[b + middle] - self.running[b]
-            ) * self.inverse[b]
+            same = self.begin(a, middle) == self.begin(b, middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
+        agreed[other] = low
+        return agreed
 
     def order(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Stable order of the windows at ``at`` within each ``group`` (sorted), by bottom-up mergesort.
 
         All runs of a level are merged at once: a window's new place is its own rank plus
-        its rank in the neighbouring run, found by binary search.
+        its rank in the neighbouring run, found by binary search. Groups of a single run are done.
         """
-        first = np.searchsorted(group, group, "left")
-        last = np.searchsorted(group, group, "right")
         order, run = np.arange(len(at)), 1
-        while run < (last - first).max(initial=0):
-            place = np.arange(len(at)) - first
+        bounds = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(at)]
+        sizes = np.diff(bounds)
+        while (sizes > run).any():
+            wide = sizes > run
+            first, last = (np.repeat(x[wide], sizes[wide]) for x in (bounds[:-1], bounds[1:]))
+            place = np.arange(len(first)) - np.searchsorted(first, first, "left")
             left = place // run % 2 == 0
             low = first + (place // run + np.where(left, 1, -1)) * run
             low, high = np.minimum(low, last), np.minimum(low + run, last)
-            begin, mine = low.copy(), at[order]
+            begin, of = low.copy(), order[first + place]
             while len(open_ := np.flatnonzero(low < high)):
                 middle = (low[open_] + high[open_]) // 2
-                a, b = mine[open_], mine[middle]
+                a, b = at[of[open_]], at[order[middle]]
                 same = self.agree(a, b)
                 end = same == self.window
                 step = np.minimum(same, self.window - 1)
                 before = np.where(end, ~left[open_], self.data[b + step] < self.data[a + step])
                 low[open_] = np.where(before, middle + 1, low[open_])
                 high[open_] = np.where(before, high[open_], middle)
-            target = first + place // (2 * run) * 2 * run + place % run + low - begin
-            merged = np.empty_like(order)
-            merged[target] = order
-            order, run = merged, 2 * run
+            order[first + place // (2 * run) * 2 * run + place % run + low - begin] = of
+            run *= 2
         return order
 
 
-def repeated_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, window: int) -> np.ndarray:
+def repeated_suffixes(suffixes: Suffixes, at: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Which of the windows at ``at`` equal an earlier one of their (sorted) ``group``."""
-    order = Suffixes(data, window).order(at, group)
-    a, b, alike = at[order[1:]], at[order[:-1]], group[1:] == group[:-1]
+    order = suffixes.order(at, group)
+    a, b, window = at[order[1:]], at[order[:-1]], suffixes.window
+    alike = np.flatnonzero((group[1:] == group[:-1]) & (suffixes.begin(a, window) == suffixes.begin(b, window)))
     equal = np.zeros(len(at), bool)
     span = np.arange(window)
-    for low in range(0, len(a), 1 << 13):
-        part = np.flatnonzero(alike[low : low + (1 << 13)]) + low
-        equal[order[1:][part]] = (data[a[part, None] + span] == data[b[part, None] + span]).all(1)
+    for low in range(0, len(alike), 1 << 13):
+        part = alike[low : low + (1 << 13)]
+        equal[order[1:][part]] = (suffixes.data[a[part, None] + span] == suffixes.data[b[part, None] + span]).all(1)
     return equal
 
 
-def repeated_windows(keys: list[int], pieces: list[bytes], counts: list[int], window: int = WINDOW_BYTES) -> Iterator[np.ndarray | None]:
-    """Windows of each piece that an earlier piece of its bucket has; None for all of them."""
+def repeated_windows(keys: np.ndarray, pieces: list[bytes], counts: np.ndarray, window: int = WINDOW_BYTES) -> np.ndarray:
+    """For all windows of all pieces, whether an earlier piece of the bucket has the window."""
+    bucket = np.cumsum(np.r_[False, keys[1:] != keys[:-1]][: len(keys)])
+    # A copy of an earlier piece repeats all its windows, and a piece alone in its bucket none.
+    copy, seen, last = np.zeros(len(pieces), bool), set(), -1
+    for i, (key, piece) in enumerate(zip(bucket.tolist(), pieces)):
+        if key != last:
+            seen, last = set(), key
+        copy[i] = piece in seen
+        seen.add(piece)
+    repeated = np.repeat(copy, counts)
+    rivals = np.flatnonzero(~copy & (np.bincount(bucket[~copy])[bucket] > 1))
+    begin, of, total = np.cumsum(counts) - counts, bucket[rivals], np.cumsum(counts[rivals])
     at = 0
-    while at < len(keys):
-        stop, size, copies, own = at, 0, set(), []
-        while stop < len(keys) and (size < SUFFIXES or keys[stop] == keys[stop - 1]):
-            known = (keys[stop], pieces[stop]) in copies
-            own.append(known)
-            if not known:
-                copies.add((keys[stop], pieces[stop]))
-                size += counts[stop]
-            stop += 1
-        fresh = [i for i in range(at, stop) if not own[i - at]]
-        yield from _search(at, own, fresh, keys, pieces, counts, window)
+    while at < len(rivals):
+        enough = min(np.searchsorted(total, total[at] + SUFFIXES), len(of) - 1)
+        stop = np.searchsorted(of, of[enough], "right")
+        part = rivals[at:stop]
+        size = counts[part]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        repeated[np.repeat(begin[part], size) + inside] = _search([pieces[i] for i in part.tolist()], size, inside, bucket[part], window)
         at = stop
+    return repeated
 
 
-def _search(at: int, known: list[bool], fresh: list[int], keys: list[int], pieces: list[bytes], counts: list[int], window: int) -> Iterator[np.ndarray | None]:
-    key = np.array([keys[i] for i in fresh])
-    shared = np.r_[False, key[1:] == key[:-1]]
-    shared |= np.r_[shared[1:], False]
-    rivals = [i for i, s in zip(fresh, shared) if s]  # pieces alone in their bucket repeat nothing
-    hits: dict[int, np.ndarray] = {}
-    if rivals:
-        data = np.frombuffer(b"".join(pieces[i] for i in rivals), np.uint8)
-        size = np.array([counts[i] for i in rivals])
-        base = np.cumsum([0, *(len(pieces[i]) for i in rivals[:-1])])
-        piece = np.repeat(np.arange(len(rivals)), size)
-        inside = np.arange(len(piece)) - np.repeat(np.cumsum(size) - size, size)
-        start = base[piece] + inside
-        # Equal windows also begin alike: eight bytes and the bucket make small groups.
-        begin = sum(data[start + k].astype(np.uint64) << np.uint64(8 * k) for k in range(8))
-        bucket = np.unique([keys[i] for i in rivals], return_inverse=True)[1][piece]
-        order = np.lexsort((begin, bucket))
-        group = np.cumsum(np.r_[0, (np.diff(bucket[order]) != 0) | (begin[order][1:] != begin[order][:-1])])
-        repeated = np.zeros(len(piece), bool)
-        repeated[order] = repeated_suffixes(data, start[order], group, window)
-        for i, part in zip(rivals, np.split(repeated, np.cumsum(size)[:-1])):
-            hits[i] = np.flatnonzero(part)
-    nothing = np.zeros(0, np.int64)
-    for i, copy in enumerate(known, at):
-        yield None if copy else hits.get(i, nothing)
+def _search(pieces: list[bytes], size: np.ndarray, inside: np.ndarray, bucket: np.ndarray, window: int) -> np.ndarray:
+    suffixes = Suffixes(np.frombuffer(b"".join(pieces), np.uint8), window)
+    start = np.repeat(np.cumsum([0, *map(len, pieces[:-1])]), size) + inside
+    # Equal windows also begin alike: their first half and the bucket make small groups.
+    begin, bucket = suffixes.begin(start, window // 2), np.repeat(bucket, size)
+    order = np.lexsort((begin, bucket))
+    group = np.cumsum(np.r_[0, (np.diff(bucket[order]) != 0) | (begin[order][1:] != begin[order][:-1])])
+    repeated = np.zeros(len(start), bool)
+    repeated[order] = repeated_suffixes(suffixes, start[order], group)
+    return repeated
 
 
 def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -145,7 +145,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW_BYTES) -> D
     kind = documents.schema["doc_id"].dataType.simpleString()
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def find(keys: list[int], pieces: list[bytes], counts: list[int]) -> Iterator[np.ndarray | None]:
+    def find(keys: np.ndarray, pieces: list[bytes], counts: np.ndarray) -> np.ndarray:
         return repeated_windows(keys, pieces, counts, window)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

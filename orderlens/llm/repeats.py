@@ -26,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.text_arrays import running_hash, scrambled, span_hash, text_blocks
+from orderlens.llm.text_arrays import neighbour_hashes, running_hash, scrambled, text_blocks
 
 
+# Bytes of text that are hashed at once: few enough that their arrays stay in a processor's cache.
+HASHED_BYTES = 1 << 18
 # Bytes of pieces that a task remembers to spot copies; it then forgets them and sends the next copy of each again.
 REMEMBERED_BYTES = 1 << 25
 # Windows of a row that repeats another one: more than any text has.
@@ -72,14 +74,17 @@ def window_runs(units: Units, window: int, anchor: int) -> Runs:
     n = len(units.values)
     if n < window:
         return Runs(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
-    at = np.arange(n - anchor + 1)
-    hashes = span_hash(running_hash(units.values), at, at + anchor)
+    hashes = neighbour_hashes(running_hash(units.values), anchor)
     place = first_minimum(hashes, window - anchor + 1)
-    text = np.repeat(np.arange(len(units.bounds) - 1), np.diff(units.bounds))[: len(place)]
-    start = np.flatnonzero(np.arange(len(place)) + window <= units.bounds[text + 1])
-    new = np.flatnonzero(np.r_[True, (place[start[1:]] != place[start[:-1]]) | (np.diff(start) != 1)]) if len(start) else start
-    first = start[new]
-    return Runs(hashes[place[first]], text[first], first, np.diff(np.r_[new, len(start)]))
+    # A run ends where the minimiser changes, or with the last window of its text.
+    new = np.r_[True, place[1:] != place[:-1]]
+    new[units.bounds[units.bounds < len(new)]] = True
+    first = np.flatnonzero(new)
+    text = np.searchsorted(units.bounds, first, "right") - 1
+    count = np.minimum(np.r_[first[1:], len(new)], units.bounds[text + 1] - window + 1) - first
+    some = count > 0
+    first, text, count = first[some], text[some], count[some]
+    return Runs(hashes[place[first]], text, first, count)
 
 
 class Sent:
@@ -103,9 +108,22 @@ class Sent:
         return out
 
 
-#: Given pieces of text in order of (bucket, document, position) as lists, with each piece's number of windows,
-#: yields for each piece the windows that repeat an earlier one of its bucket: an array of their places, or None for all.
-FindRepeats = Callable[[list[int], list[bytes], list[int]], Iterator[np.ndarray | None]]
+#: Given buckets, pieces of text in order of (bucket, document, position) and each piece's number of windows,
+#: tells of every window of every piece, in this order, whether it repeats an earlier one of its bucket.
+FindRepeats = Callable[[np.ndarray, list[bytes], np.ndarray], np.ndarray]
+
+
+def repeated_runs(repeated: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``repeated`` windows, none beyond its piece of ``counts`` windows: the piece, first window in it, and number."""
+    end = np.cumsum(counts)
+    begin = end - counts
+    first, last = repeated.copy(), repeated.copy()
+    first[1:] &= ~repeated[:-1]
+    last[:-1] &= ~repeated[1:]
+    first[begin], last[end - 1] = repeated[begin], repeated[end - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    piece = np.searchsorted(end, starts, "right")
+    return piece, starts - begin[piece], ends - starts
 
 
 def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndarray], Units], window: int, anchor: int, find: FindRepeats) -> DataFrame:
@@ -122,7 +140,7 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, stop, data, bounds in text_blocks(batch["text"]):
+            for first, stop, data, bounds in text_blocks(batch["text"], HASHED_BYTES):
                 runs = window_runs(read_units(data, bounds), window, anchor)
                 # Two rows tell that a minimiser repeats; a text that has it more often adds no more.
                 order = np.lexsort((runs.keys, runs.text))
@@ -139,7 +157,7 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
         sent = Sent()
         for batch in batches:
             batch = batch.filter(batch["keys"].is_valid())
-            for low, stop, data, bounds in text_blocks(batch["text"]):
+            for low, stop, data, bounds in text_blocks(batch["text"], HASHED_BYTES):
                 units = read_units(data, bounds)
                 runs, wanted = window_runs(units, window, anchor), batch["keys"][low:stop]
                 sizes = np.array([len(x) for x in wanted], np.int64)
@@ -175,21 +193,14 @@ def with_repeats(documents: DataFrame, read_units: Callable[[np.ndarray, np.ndar
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
-            first, count = table["first"].to_numpy(), table["count"].to_numpy()
-            rows, starts, sizes = [], [], []
-            whole = table.filter(table["piece"].is_valid())
-            hits = iter(find(whole["key"].to_pylist(), whole["piece"].to_pylist(), whole["count"].to_pylist()))
-            for i, copy in enumerate(table["piece"].is_null().to_pylist()):
-                hit = None if copy else next(hits)
-                if hit is None:
-                    rows.append(i), starts.append(first[i]), sizes.append(count[i])
-                elif len(hit):
-                    new = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
-                    rows += [i] * len(new)
-                    starts += (first[i] + hit[new]).tolist()
-                    sizes += np.diff(np.r_[new, len(hit)]).tolist()
-            of, ids = (table[c].combine_chunks().take(pa.array(rows, pa.int64())) for c in ("row", "doc_id"))
-            yield pa.RecordBatch.from_arrays([of, ids, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["of", "of_id", "first", "count"])
+            first, count, sent = table["first"].to_numpy(), table["count"].to_numpy(), table["piece"].is_valid().to_numpy()
+            whole, copies = np.flatnonzero(sent), np.flatnonzero(~sent)
+            repeated = find(table["key"].to_numpy()[whole], table["piece"].drop_null().to_pylist(), count[whole])
+            piece, starts, sizes = repeated_runs(repeated, count[whole])
+            rows = np.r_[copies, whole[piece]]
+            starts, sizes = np.r_[first[copies], first[whole[piece]] + starts], np.r_[count[copies], sizes]
+            of, ids = (table[c].combine_chunks().take(pa.array(rows)) for c in ("row", "doc_id"))
+            yield pa.RecordBatch.from_arrays([of, ids, pa.array(starts), pa.array(sizes)], ["of", "of_id", "first", "count"])
 
     dealt = cut.repartition("key").sortWithinPartitions("key", "doc_id", "row", "first")
     repeats = dealt.mapInArrow(search, f"of long, of_id {kind}, first long, count long")

@@ -63,6 +63,12 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return scrambled((running[end] - running[start]) * inverse[start])
 
 
+def neighbour_hashes(running: np.ndarray, width: int) -> np.ndarray:
+    """:func:`span_hash` of every ``width`` neighbouring values."""
+    spans = running[width:] - running[:-width]
+    return scrambled(spans * powers(pow(BASE, -1, 1 << 64), len(spans)))
+
+
 def scrambled(x: np.ndarray) -> np.ndarray:
     """Mix all bits of each hash into all others (one to one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

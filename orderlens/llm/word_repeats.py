@@ -48,23 +48,24 @@ def _cut(piece: bytes, window: int) -> list[bytes]:
     return [packed[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends[window - 1 :].tolist())]
 
 
-def repeated_windows(keys: list[int], pieces: list[bytes], counts: list[int], window: int = WINDOW_WORDS) -> Iterator[np.ndarray]:
-    """Windows of each packed string that also stand earlier in its bucket."""
-    bounds = [0, *(np.flatnonzero(np.diff(np.array(keys, np.int64))) + 1).tolist(), len(keys)]
+def repeated_windows(keys: np.ndarray, pieces: list[bytes], counts: np.ndarray, window: int = WINDOW_WORDS) -> np.ndarray:
+    """For all windows of all packed strings, whether the window also stands earlier in its bucket."""
+    bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    found = []
     for low, high in pairwise(bounds):
-        cut = [_cut(piece, window) for piece in pieces[low:high]]
-        windows = [w for found in cut for w in found]
+        windows = [w for piece in pieces[low:high] for w in _cut(piece, window)]
         order = sorted(range(len(windows)), key=windows.__getitem__)  # equal windows stay in corpus order
         repeats = np.zeros(len(windows), bool)
         repeats[[b for a, b in pairwise(order) if windows[a] == windows[b]]] = True
-        yield from map(np.flatnonzero, np.split(repeats, np.cumsum([len(found) for found in cut])[:-1]))
+        found.append(repeats)
+    return np.concatenate(found)
 
 
 def remove_repeated_words(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (remaining words, joined by one space) of every document."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def find(keys: list[int], pieces: list[bytes], counts: list[int]) -> Iterator[np.ndarray]:
+    def find(keys: np.ndarray, pieces: list[bytes], counts: np.ndarray) -> np.ndarray:
         return repeated_windows(keys, pieces, counts, window)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

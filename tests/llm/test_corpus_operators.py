@@ -5,6 +5,7 @@ Personal data, URLs and texts here are invented for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import byte_repeats, decontamination, embedding_groups, mixing, personal_data, quality, repeats, sharding, simhash, url_filter, word_repeats
+from orderlens.llm.text_arrays import running_hash, span_hash
 from orderlens.llm.url_examples import labelled_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -98,6 +100,34 @@ def test_suffix_order_equals_sorting():
     assert order.tolist() == sorted(range(380), key=lambda i: (group[i], data[at[i] : at[i] + 20].tobytes(), i))
 
 
+def test_runs_of_windows_with_one_minimiser():
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.integers(97, 100, n).astype(np.uint8)) for n in (0, 40, 9, 10, 0, 0, 25, 3, 60, 0)]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    expected = []
+    for i, text in enumerate(texts):
+        values = byte_repeats.BYTE_VALUES[np.frombuffer(text, np.uint8)]
+        hashes = [int(span_hash(running_hash(values), np.array([k]), np.array([k + 4]))[0]) for k in range(len(text) - 3)]
+        least = [min(range(k, k + 7), key=lambda j: (hashes[j] >> 32, j)) for k in range(len(text) - 9)]
+        for place, run in itertools.groupby(range(len(least)), key=least.__getitem__):
+            run = list(run)
+            expected.append((hashes[place], i, bounds[i] + run[0], len(run)))
+    runs = repeats.window_runs(byte_repeats.byte_units(data, bounds), 10, 4)
+    assert list(zip(runs.keys.tolist(), runs.text.tolist(), runs.first.tolist(), runs.count.tolist())) == expected
+
+
+def test_windows_that_soon_differ_are_not_compared(monkeypatch):
+    agree, compared = byte_repeats.Suffixes.agree, []
+    monkeypatch.setattr(byte_repeats.Suffixes, "agree", lambda self, a, b: compared.append(len(a)) or agree(self, a, b))
+    pieces = [b"the same beginning, then " + bytes([65 + i]) * 90 for i in range(9)]
+    keys, counts = np.zeros(11, np.int64), np.full(11, 16)
+    assert not byte_repeats.repeated_windows(keys[:9], pieces, counts[:9]).any() and not compared
+    # A copy of a piece, and a piece that shares its last ten windows with an earlier one.
+    got = byte_repeats.repeated_windows(keys, [*pieces, pieces[3], b"??????" + pieces[5][6:]], counts)
+    assert [r.tolist() for r in np.split(got, 11)[9:]] == [[True] * 16, [False] * 6 + [True] * 10] and not got[:144].any()
+    assert [x.tolist() for x in repeats.repeated_runs(got, counts)] == [[9, 10], [0, 6], [16, 10]]
+
+
 def test_simhash_groups(spark, texts):
     def bits(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
