@@ -6,7 +6,7 @@ cents were entered as euros. Medians are exact: amounts are numbered in order, i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import COMMISSION_TYPE, amount_cents, commission_euros
@@ -20,12 +20,23 @@ ENOUGH_AMOUNTS = 10
 
 
 def medians(amounts: DataFrame, group: str) -> DataFrame:
-    """``group``, ``amount_count`` and ``median`` of the positive ``size`` of each group; the mean of the middle two if even."""
+    """``group``, ``amount_count`` and ``median`` of the positive ``size`` of each group; the mean of the middle two if even.
+
+    Sizes are first counted in parts; only those of the parts that hold the middle are put in order.
+    """
     # Sizes of one part are within an eighth of a power of e.
-    numbered = number_within_groups(amounts.select(group, "size"), [group], ["size"], F.floor(F.ln(F.col("size").cast("double")) * 8), "place")
-    counts = amounts.groupBy(group).agg(F.count(F.lit(1)).alias("amount_count"))
-    middle = F.col("place").between(F.floor((F.col("amount_count") + 1) / 2), F.ceil((F.col("amount_count") + 1) / 2))
-    return numbered.join(counts, group).where(middle).groupBy(group, "amount_count").agg(F.avg("size").alias("median"))
+    rows = amounts.select(group, "size", F.floor(F.ln(F.col("size").cast("double")) * 8).alias("part"))
+    of_group = Window.partitionBy(group)
+    up_to = F.sum("count").over(of_group.orderBy("part"))
+    parts = rows.groupBy(group, "part").count()
+    parts = parts.select(group, "part", "count", up_to.alias("up_to"), F.sum("count").over(of_group).alias("amount_count"))
+    low, high = F.floor((F.col("amount_count") + 1) / 2), F.ceil((F.col("amount_count") + 1) / 2)
+    parts = parts.where((F.col("up_to") >= low) & (F.col("up_to") - F.col("count") < high))
+    parts = parts.select(group, "part", "amount_count", F.min(F.col("up_to") - F.col("count")).over(of_group).alias("smaller"))
+
+    numbered = number_within_groups(rows.join(parts, [group, "part"]), [group], ["size"], F.col("part"), "place")
+    middle = (F.col("smaller") + F.col("place")).between(low, high)
+    return numbered.where(middle).groupBy(group, "amount_count").agg(F.avg("size").alias("median"))
 
 
 def doubtful_invoices(invoices: DataFrame, latest: DataFrame, unusual: int = UNUSUAL) -> DataFrame:

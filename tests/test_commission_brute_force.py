@@ -9,8 +9,9 @@ import random
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from statistics import median
 
-from orderlens.operators import commissions
+from orderlens.operators import commissions, holds
 
 RATES = {1: Decimal("0.06"), 2: Decimal("0.025"), 3: Decimal("0.0095")}
 AMOUNT = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
@@ -82,3 +83,18 @@ def test_commissions_match_python(spark):
             assert got[name] is None
         else:
             assert got[name] is not None and abs(got[name] - value) < 1e-6, name
+
+
+def test_medians_put_only_the_middle_in_order(spark, monkeypatch):
+    number, ordered = holds.number_within_groups, []
+    monkeypatch.setattr(holds, "number_within_groups", lambda df, *a: ordered.append(df.count()) or number(df, *a))
+    rng = random.Random(8)
+    # One company has most amounts; others have one, two far apart, equal ones, or no id.
+    sizes = {"hot": [rng.randint(1, 10**6) for _ in range(2000)], "one": [7], "two": [3, 90_000], "same": [50] * 6, None: [1, 2]}
+    sizes |= {f"c{n}": [rng.randint(1, 500) for _ in range(n)] for n in range(3, 12)}
+    rows = [(company, Decimal(size)) for company, listed in sizes.items() for size in listed]
+    amounts = spark.createDataFrame(rows, "companyId string, size decimal(20,2)").repartition(3)
+    got = {r.companyId: (r.amount_count, float(r.median)) for r in holds.medians(amounts, "companyId").collect()}
+    assert got == {company: (len(listed), median(listed)) for company, listed in sizes.items() if company}
+    assert ordered[0] < len(rows) / 3
+    assert holds.medians(amounts.where("false"), "companyId").count() == 0
